@@ -9,9 +9,17 @@ of the library and return a DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.plans import reports, star
+from playmart.operators import identity
+from playmart.operators.warehouse import Warehouse
+from playmart.plans import activity, audits, catalog, etl, reports, star
+from playmart.schemas import SONGS, STAGING_EVENTS, STAGING_SONGS
+from playmart.session import scratch_path
+from playmart.sources import inventory
+from playmart.sources import json_load as jl
 from playmart.sources import tables as src
 
 
@@ -102,3 +110,252 @@ def top_artists(spark: SparkSession, source_dir: str) -> DataFrame:
 def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five rows of the loaded log, all columns."""
     return reports.preview_rows(src.staging_events(spark, source_dir), n=5)
+
+
+# Stored-warehouse helpers ------------------------------------------------------
+
+
+def scratch_warehouse(spark: SparkSession, purpose: str = "warehouse") -> Warehouse:
+    """An empty warehouse in a new folder under the shared checkpoint folder."""
+    return Warehouse(spark, scratch_path(spark, purpose), database=f"playmart_{uuid.uuid4().hex[:10]}")
+
+
+def staged_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
+    """A warehouse whose staging tables are the source folder's loaded tables.
+
+    The two staging tables are registered over the stored files (no copy);
+    the star tables do not exist yet.
+    """
+    wh = scratch_warehouse(spark)
+    wh.attach(STAGING_EVENTS, src.table_path(source_dir, "log_events"))
+    wh.attach(STAGING_SONGS, src.table_path(source_dir, "song_catalog"))
+    return wh
+
+
+def _star_frames(spark: SparkSession, source_dir: str, numbered: bool = True) -> dict[str, DataFrame]:
+    events, catalog = _staging(spark, source_dir)
+    fact = star.build_songplay(events, catalog) if numbered else star.songplay_rows(events, catalog)
+    return {
+        "songplay": fact,
+        "users": star.build_users(events),
+        "songs": star.build_songs(catalog),
+        "artists": star.build_artists(catalog),
+        "times": star.build_times(events),
+    }
+
+
+# Jobs on a stored warehouse ------------------------------------------------------
+
+
+def load_log_staging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All-or-nothing load of the raw log lines; fails when any line is rejected."""
+    wh = scratch_warehouse(spark)
+    return etl.load_log_staging(wh, src.log_lines(spark, source_dir), src.jsonpaths(spark, source_dir))
+
+
+def load_song_staging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All-or-nothing load of the raw catalog lines; fails when any line is rejected."""
+    wh = scratch_warehouse(spark)
+    return etl.load_song_staging(wh, src.song_lines(spark, source_dir))
+
+
+def load_log_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted log lines appended to staging; rejected ones quarantined."""
+    wh = scratch_warehouse(spark)
+    return etl.load_log_quarantine(wh, src.log_lines(spark, source_dir), src.jsonpaths(spark, source_dir))
+
+
+def load_song_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted catalog lines appended to staging; rejected ones quarantined."""
+    wh = scratch_warehouse(spark)
+    return etl.load_song_quarantine(wh, src.song_lines(spark, source_dir))
+
+
+def load_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw log or catalog line the staging loads reject, with the reason."""
+    paths = jl.mapping_paths(src.jsonpaths(spark, source_dir))
+    return jl.load_rejects(src.log_lines(spark, source_dir), paths, src.song_lines(spark, source_dir))
+
+
+def build_star(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append the five star tables from the loaded staging tables."""
+    return etl.build_star(staged_warehouse(spark, source_dir))
+
+
+def warehouse_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts of the seven tables after one build from the loaded staging."""
+    wh = staged_warehouse(spark, source_dir)
+    etl.build_star(wh)
+    return etl.warehouse_summary(wh)
+
+
+def run_etl(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw files to star tables in an empty warehouse, recording failed steps."""
+    wh = scratch_warehouse(spark)
+    etl.reset_warehouse(wh)
+    out = etl.run_etl(
+        wh,
+        src.log_lines(spark, source_dir),
+        src.jsonpaths(spark, source_dir),
+        src.song_lines(spark, source_dir),
+        on_error="continue",
+    )
+    return out.select("step", "status", "n_rows_added")
+
+
+def create_missing_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Create the missing warehouse tables next to an existing staging_events."""
+    wh = scratch_warehouse(spark)
+    wh.attach(STAGING_EVENTS, src.table_path(source_dir, "log_events"))
+    return etl.create_missing_tables(wh)
+
+
+# Audits -----------------------------------------------------------------------
+
+
+def key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    frames = {"staging_events": src.staging_events(spark, source_dir), **_star_frames(spark, source_dir)}
+    return audits.key_audit(frames)
+
+
+def not_null_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    frames = {
+        "staging_events": src.staging_events(spark, source_dir),
+        "staging_songs": src.staging_songs(spark, source_dir),
+        **_star_frames(spark, source_dir),
+    }
+    return audits.not_null_audit(frames)
+
+
+def star_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    frames = _star_frames(spark, source_dir, numbered=False)
+    return audits.star_integrity_check(frames.pop("songplay"), frames)
+
+
+def dedupe_staging_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.dedupe_staging_events(src.staging_events(spark, source_dir))
+
+
+def source_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inventory.source_inventory(src.log_lines(spark, source_dir), src.song_lines(spark, source_dir))
+
+
+def json_key_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inventory.json_key_drift(src.log_lines(spark, source_dir), src.jsonpaths(spark, source_dir))
+
+
+def late_log_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inventory.late_log_records(src.log_lines(spark, source_dir), src.jsonpaths(spark, source_dir))
+
+
+# Catalog matching ----------------------------------------------------------------
+
+
+def artist_fanout_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalog.artist_fanout_report(*_staging(spark, source_dir))
+
+
+def unmatched_plays(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalog.unmatched_plays(*_staging(spark, source_dir))
+
+
+def artist_name_near_misses(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalog.artist_name_near_misses(*_staging(spark, source_dir))
+
+
+def exact_song_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalog.exact_song_matches(*_staging(spark, source_dir))
+
+
+def catalog_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalog.catalog_duplicates(src.staging_songs(spark, source_dir))
+
+
+def artist_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalog.artist_name_variants(src.staging_songs(spark, source_dir))
+
+
+def _accepted_song_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    parsed = jl.parse_song_lines(src.song_lines(spark, source_dir))
+    return parsed.where("reason IS NULL")
+
+
+def catalog_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalog.catalog_corrections(src.staging_songs(spark, source_dir), _accepted_song_lines(spark, source_dir))
+
+
+def merge_new_songs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge accepted new catalog lines into a stored songs table built from the catalog."""
+    wh = scratch_warehouse(spark)
+    wh.create(SONGS)
+    wh.append(star.build_songs(src.staging_songs(spark, source_dir)), SONGS)
+    fresh = catalog.merge_song_tuples(wh.table(SONGS.name), _accepted_song_lines(spark, source_dir))
+    wh.append(identity.stabilize(fresh), SONGS)
+    return wh.table(SONGS.name)
+
+
+# Activity ------------------------------------------------------------------------
+
+
+def _events(spark: SparkSession, source_dir: str) -> DataFrame:
+    return src.staging_events(spark, source_dir)
+
+
+def daily_active_users(spark, source_dir):
+    return activity.daily_active_users(_events(spark, source_dir))
+
+
+def hourly_plays(spark, source_dir):
+    return activity.hourly_plays(_events(spark, source_dir))
+
+
+def level_share_by_day(spark, source_dir):
+    return activity.level_share_by_day(_events(spark, source_dir))
+
+
+def user_listening_stats(spark, source_dir):
+    return activity.user_listening_stats(_events(spark, source_dir))
+
+
+def session_summary(spark, source_dir):
+    return activity.session_summary(_events(spark, source_dir))
+
+
+def gap_sessions(spark, source_dir):
+    return activity.gap_sessions(_events(spark, source_dir))
+
+
+def level_changes(spark, source_dir):
+    return activity.level_changes(_events(spark, source_dir))
+
+
+def upgrade_funnel(spark, source_dir):
+    return activity.upgrade_funnel(_events(spark, source_dir))
+
+
+def cancelled_users(spark, source_dir):
+    return activity.cancelled_users(_events(spark, source_dir))
+
+
+def error_rate_by_day(spark, source_dir):
+    return activity.error_rate_by_day(_events(spark, source_dir))
+
+
+def plays_by_state_rollup(spark, source_dir):
+    return activity.plays_by_state_rollup(_events(spark, source_dir))
+
+
+def weekly_retention_cohorts(spark, source_dir):
+    return activity.weekly_retention_cohorts(_events(spark, source_dir))
+
+
+def top_artists_per_month(spark, source_dir):
+    return activity.top_artists_per_month(_events(spark, source_dir))
+
+
+def plays_by_platform(spark, source_dir):
+    return activity.plays_by_platform(_events(spark, source_dir))
+
+
+def listener_moves(spark, source_dir):
+    return activity.listener_moves(_events(spark, source_dir))

@@ -32,7 +32,7 @@ _INT_RANGE = {
 }
 
 # String literals, then everything that is not a bracket.
-_JSON_STRING = r'"(?:[^"\\]|\\.)*"'
+_JSON_STRING = r'"[^"\\]*(?:\\.[^"\\]*)*"'
 _NOT_BRACKET = r"[^\[\]{}]"
 _INNER_PAIR = r"\{\}|\[\]"
 _MAX_DEPTH = 8
@@ -62,6 +62,8 @@ def single_object_reason(line: Column, doc: Column) -> Column:
     inner = F.substring(skeleton, F.lit(2), F.greatest(F.length(skeleton) - 2, F.lit(0)))
     for _ in range(_MAX_DEPTH):
         inner = F.regexp_replace(inner, _INNER_PAIR, "")
+    # Flat objects, the common case, skip the reduction.
+    inner = F.when(skeleton == "{}", F.lit("")).otherwise(inner)
     wrapped = stripped.rlike(r"^[ \t\r\n]*\{.*\}[ \t\r\n]*$")
     return (
         F.when(line.isNull(), F.lit("empty line"))

@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Java regex: (?U) makes \s match Unicode white space as well.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
@@ -52,7 +53,7 @@ def _normalize_one(s: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFC", s).casefold().split())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normalize_name(names: pd.Series) -> pd.Series:
     """NFC composition, full case folding, trimmed, inner white space collapsed."""
     return names.map(_normalize_one)
