@@ -13,9 +13,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart import streaming
 from playmart.operators import identity
+from playmart.operators.ledger import Ledger
 from playmart.operators.warehouse import Warehouse
-from playmart.plans import activity, audits, catalog, etl, reports, star
+from playmart.plans import activity, approx, audits, catalog, etl, graph, incremental, models, reports, star
 from playmart.schemas import SONGS, STAGING_EVENTS, STAGING_SONGS
 from playmart.session import scratch_path
 from playmart.sources import inventory
@@ -359,3 +361,146 @@ def plays_by_platform(spark, source_dir):
 
 def listener_moves(spark, source_dir):
     return activity.listener_moves(_events(spark, source_dir))
+
+
+# Approximate reports and samples ---------------------------------------------------
+
+
+def approx_daily_listeners(spark, source_dir):
+    return approx.approx_daily_listeners(_events(spark, source_dir))
+
+
+def approx_listeners_per_artist(spark, source_dir):
+    events, catalog_rows = _staging(spark, source_dir)
+    return approx.approx_listeners_per_artist(star.songplay_rows(events, catalog_rows))
+
+
+def approx_top_artists(spark, source_dir):
+    return approx.approx_top_artists(_events(spark, source_dir))
+
+
+def approx_session_length_quantiles(spark, source_dir):
+    return approx.approx_session_length_quantiles(_events(spark, source_dir))
+
+
+def sample_plays(spark, source_dir):
+    return approx.sample_plays(_events(spark, source_dir), fraction=0.01, seed=42)
+
+
+# Graphs -----------------------------------------------------------------------------
+
+
+def co_played_artist_pairs(spark, source_dir):
+    return graph.co_played_artist_pairs(_events(spark, source_dir))
+
+
+def similar_artists(spark, source_dir):
+    return graph.similar_artists(_events(spark, source_dir))
+
+
+def artist_co_listen_components(spark, source_dir):
+    events, catalog_rows = _staging(spark, source_dir)
+    return graph.artist_co_listen_components(star.songplay_rows(events, catalog_rows))
+
+
+def artist_rank(spark, source_dir):
+    return graph.artist_rank(_events(spark, source_dir))
+
+
+# Models -----------------------------------------------------------------------------
+
+
+def upgrade_propensity(spark, source_dir):
+    return models.upgrade_propensity(_events(spark, source_dir))
+
+
+def churn_prediction(spark, source_dir):
+    return models.churn_prediction(_events(spark, source_dir))
+
+
+def listener_segments(spark, source_dir):
+    return models.listener_segments(_events(spark, source_dir))
+
+
+def song_recommendations(spark, source_dir):
+    return models.song_recommendations(*_staging(spark, source_dir))
+
+
+# Stored-table updates ---------------------------------------------------------------
+
+
+def users_level_history(spark, source_dir):
+    """Merge listener level runs into a stored type-2 history table."""
+    return incremental.merge_level_history(scratch_warehouse(spark), _events(spark, source_dir))
+
+
+def latest_user_profile(spark, source_dir):
+    """Upsert each listener's latest attributes into a stored table."""
+    return incremental.merge_latest_profiles(scratch_warehouse(spark), _events(spark, source_dir))
+
+
+def layout_star_tables(spark, source_dir):
+    """Store the star tables bucketed and sorted; report rows and buckets."""
+    events, catalog_rows = _staging(spark, source_dir)
+    return incremental.layout_star_tables(scratch_warehouse(spark), events, catalog_rows)
+
+
+def _warehouse_with_staging_copy(spark, source_dir) -> Warehouse:
+    wh = scratch_warehouse(spark)
+    wh.create(STAGING_EVENTS)
+    wh.create(STAGING_SONGS)
+    wh.append(src.staging_events(spark, source_dir), STAGING_EVENTS)
+    wh.append(src.staging_songs(spark, source_dir), STAGING_SONGS)
+    return wh
+
+
+def incremental_log_load(spark, source_dir):
+    """Append the raw log files not loaded before to a staging that holds the loaded log."""
+    wh = _warehouse_with_staging_copy(spark, source_dir)
+    ledger = Ledger(spark, f"{wh.root}/incremental")
+    return incremental.incremental_log_load(wh, src.log_lines(spark, source_dir), src.jsonpaths(spark, source_dir), ledger)
+
+
+def incremental_star_refresh(spark, source_dir):
+    """Build the star, stage the raw log lines, then insert only the missing star rows."""
+    wh = _warehouse_with_staging_copy(spark, source_dir)
+    etl.build_star(wh)
+    etl.load_log_quarantine(wh, src.log_lines(spark, source_dir), src.jsonpaths(spark, source_dir))
+    return incremental.incremental_star_refresh(wh)
+
+
+def resume_etl_after_stop(spark, source_dir):
+    """The restartable full run from raw files; reports final row counts."""
+    ledger = Ledger(spark, scratch_path(spark, "resume"))
+    return incremental.resume_etl(
+        ledger, src.log_lines(spark, source_dir), src.jsonpaths(spark, source_dir), src.song_lines(spark, source_dir)
+    )
+
+
+# Streaming ----------------------------------------------------------------------------
+
+
+def stream_log_ingest(spark, source_dir):
+    """Stream the raw log lines into staging exactly once; return the staged rows."""
+    root = scratch_path(spark, "stream")
+    return streaming.ingest_log_stream(
+        spark, source_dir, src.jsonpaths(spark, source_dir), root, pattern="log_lines.parquet"
+    )
+
+
+def stream_play_counts(spark, source_dir):
+    return streaming.play_counts_stream(spark, source_dir, scratch_path(spark, "stream"), pattern="log_events.parquet")
+
+
+def stream_windowed_plays(spark, source_dir):
+    return streaming.windowed_plays_stream(
+        spark, source_dir, scratch_path(spark, "stream"), pattern="log_events.parquet"
+    )
+
+
+def stream_sessionize(spark, source_dir):
+    return streaming.sessionize_stream(spark, source_dir, scratch_path(spark, "stream"), pattern="log_events.parquet")
+
+
+def stream_dedup_lines(spark, source_dir):
+    return streaming.dedup_lines_stream(spark, source_dir, scratch_path(spark, "stream"), pattern="log_lines.parquet")

@@ -78,57 +78,77 @@ def value_at(doc: Column, path: str) -> Column:
     return F.variant_get(doc, path, "variant")
 
 
-def _kind(v: Column) -> Column:
-    return F.schema_of_variant(v)
-
-
 def _is_number(kind: Column) -> Column:
     return kind.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)")
 
 
-def to_column(v: Column, name: str, data_type: T.DataType) -> Converted:
-    """Convert the VARIANT ``v`` for column ``name`` of type ``data_type``."""
-    kind = _kind(v)
-    is_null = v.isNull() | (kind == "VOID")
+def kind_of(v: Column) -> Column:
+    """The JSON type of VARIANT ``v``: BIGINT, DECIMAL(p,s), DOUBLE, STRING, VOID, OBJECT<...>, ..."""
+    return F.schema_of_variant(v)
+
+
+def extract_parts(v: Column, kind: Column, data_type: T.DataType) -> dict[str, Column]:
+    """The typed readings of VARIANT ``v`` (of JSON type ``kind``) for ``data_type``.
+
+    Numeric readings are taken only from JSON numbers: a failed variant
+    cast costs an exception per value, so values that cannot fit are never
+    cast.  Computed once per row as plain columns, so the rules can refer
+    to them many times without repeating the variant decoding.
+    """
+    number = _is_number(kind)
+    parts = {"kind": kind, "isnull": v.isNull()}
+    if isinstance(data_type, T.StringType):
+        parts["text"] = F.when(number | kind.isin("STRING", "BOOLEAN"), F.try_variant_get(v, "$", "string"))
+        parts["dec"] = F.when(kind.isin("DOUBLE", "FLOAT"), F.try_variant_get(v, "$", "decimal(38,9)"))
+    elif isinstance(data_type, (T.LongType, T.IntegerType, T.ShortType)):
+        # Integer literals, the common case, avoid decimal arithmetic.
+        parts["int"] = F.when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.try_variant_get(v, "$", "bigint"))
+        parts["dec"] = F.when(number & ~kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"),
+                              F.try_variant_get(v, "$", "decimal(38,9)"))
+    elif isinstance(data_type, T.DoubleType):
+        parts["dbl"] = F.when(number, F.try_variant_get(v, "$", "double"))
+    else:
+        raise TypeError(f"no JSON conversion for {data_type}")
+    return parts
+
+
+def convert(parts: dict[str, Column], name: str, data_type: T.DataType) -> Converted:
+    """Value and rejection reason of column ``name`` from its extracted parts."""
+    kind = parts["kind"]
+    is_null = parts["isnull"] | (kind == "VOID")
     is_number = _is_number(kind)
     if isinstance(data_type, T.StringType):
-        as_decimal_text = F.try_variant_get(v, "$", "string")
-        integral_double = F.try_variant_get(v, "$", "decimal(38,9)")
-        number_text = F.when(
-            kind.isin("DOUBLE", "FLOAT"),
-            F.when(
-                integral_double.isNotNull() & (integral_double == F.floor(integral_double)),
-                integral_double.cast("decimal(38,0)").cast("string"),
-            ).otherwise(as_decimal_text),
-        ).otherwise(as_decimal_text)
+        dec = parts["dec"]
+        integral_double = kind.isin("DOUBLE", "FLOAT") & dec.isNotNull() & (dec == F.floor(dec))
         value = (
             F.when(is_null, F.lit(None).cast("string"))
-            .when(kind == "STRING", F.try_variant_get(v, "$", "string"))
-            .when(is_number, number_text)
-            .when(kind == "BOOLEAN", F.try_variant_get(v, "$", "string"))
+            .when(integral_double, dec.cast("decimal(38,0)").cast("string"))
+            .when(is_number | kind.isin("STRING", "BOOLEAN"), parts["text"])
         )
         fits = is_null | kind.isin("STRING", "BOOLEAN") | is_number
-        reason = F.when(~fits, F.lit(f"{name}: not a scalar"))
-        return Converted(value, reason)
+        return Converted(value, F.when(~fits, F.lit(f"{name}: not a scalar")))
     if isinstance(data_type, (T.LongType, T.IntegerType, T.ShortType)):
         sql_type = data_type.simpleString()
         lo, hi = _INT_RANGE[sql_type]
-        dec = F.try_variant_get(v, "$", "decimal(38,9)")
-        integral = dec.isNotNull() & (dec == F.floor(dec))
-        in_range = (dec >= F.lit(lo)) & (dec <= F.lit(hi))
-        ok = is_number & integral & in_range
-        value = F.when(is_null, F.lit(None).cast(sql_type)).when(ok, dec.cast(sql_type))
+        whole, dec = parts["int"], parts["dec"]
+        dec_integral = dec.isNotNull() & (dec == F.floor(dec))
+        integral = whole.isNotNull() | dec_integral
+        as_long = F.coalesce(whole, F.when(dec_integral & (dec >= F.lit(-(2**63))) & (dec <= F.lit(2**63 - 1)), dec.cast("bigint")))
+        in_range = F.when(
+            whole.isNotNull(), (whole >= F.lit(lo)) & (whole <= F.lit(hi))
+        ).otherwise((dec >= F.lit(lo)) & (dec <= F.lit(hi)))
+        value = F.when(is_null, F.lit(None).cast(sql_type)).when(is_number & integral & in_range, as_long.cast(sql_type))
         reason = (
             F.when(is_null, F.lit(None).cast("string"))
             .when(~is_number, F.lit(f"{name}: not a number"))
-            .when(dec.isNull() | ~in_range, F.lit(f"{name}: out of range for {sql_type}"))
+            .when((whole.isNull() & dec.isNull()) | ~in_range, F.lit(f"{name}: out of range for {sql_type}"))
             .when(~integral, F.lit(f"{name}: has a fraction"))
         )
         return Converted(value, reason)
-    if isinstance(data_type, T.DoubleType):
-        value = F.when(is_null, F.lit(None).cast("double")).when(
-            is_number, F.try_variant_get(v, "$", "double")
-        )
-        reason = F.when(~is_null & ~is_number, F.lit(f"{name}: not a number"))
-        return Converted(value, reason)
-    raise TypeError(f"no JSON conversion for {data_type}")
+    value = F.when(is_null, F.lit(None).cast("double")).when(is_number, parts["dbl"])
+    return Converted(value, F.when(~is_null & ~is_number, F.lit(f"{name}: not a number")))
+
+
+def to_column(v: Column, name: str, data_type: T.DataType) -> Converted:
+    """Convert the VARIANT ``v`` for column ``name`` of type ``data_type`` in one expression."""
+    return convert(extract_parts(v, kind_of(v), data_type), name, data_type)

@@ -8,8 +8,6 @@ distinct names only, never to every log row.
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,13 +45,24 @@ def platform_of_agent(user_agent: Column | str) -> Column:
     return F.when(F.instr(ua, "(") > 0, strip_space(F.regexp_extract(ua, r"\(([^;)]*)", 1)))
 
 
-def _normalize_one(s: str | None) -> str | None:
-    if s is None:
-        return None
-    return " ".join(unicodedata.normalize("NFC", s).casefold().split())
+def _name_normalizer():
+    """Build the UDF as a closure, so executors receive its code with it.
+
+    Workers then need no copy of this package to run it.
+    """
+
+    def normalize(names: pd.Series) -> pd.Series:
+        import unicodedata
+
+        def one(s):
+            if s is None:
+                return None
+            return " ".join(unicodedata.normalize("NFC", s).casefold().split())
+
+        return names.map(one)
+
+    return F.pandas_udf(normalize, T.StringType())
 
 
-@F.pandas_udf(T.StringType())
-def normalize_name(names: pd.Series) -> pd.Series:
-    """NFC composition, full case folding, trimmed, inner white space collapsed."""
-    return names.map(_normalize_one)
+normalize_name = _name_normalizer()
+normalize_name.__doc__ = "NFC composition, full case folding, trimmed, inner white space collapsed."

@@ -37,7 +37,7 @@ class Warehouse:
         return f"`{self.database}`.`{table}`"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def new_location(self, table: str) -> str:
         return f"{self.root}/{table}/v-{uuid.uuid4().hex[:12]}"
@@ -99,6 +99,20 @@ class Warehouse:
 
     # Writes -------------------------------------------------------------------
 
+    def replace(self, table: str, df: DataFrame) -> None:
+        """Store ``df`` as a new version of ``table`` and point the table at it.
+
+        The previous version's files stay where they are; readers switch
+        from the old complete version to the new complete one.
+        """
+        location = self.new_location(table)
+        df.write.parquet(location)
+        if self.exists(table):
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION '{location}'")
+            self.spark.catalog.refreshTable(self.qualified(table))
+        else:
+            self.spark.sql(f"CREATE TABLE {self.qualified(table)} USING parquet LOCATION '{location}'")
+
     def append(self, df: DataFrame, spec: TableSpec) -> int:
         """Append rows (checked against the spec); returns the number added."""
         if spec.name in self._read_only:

@@ -22,7 +22,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.json_values import parse_document, single_object_reason, to_column, value_at
+from playmart.functions.json_values import convert, extract_parts, kind_of, parse_document, single_object_reason, value_at
 from playmart.schemas import LOG_FIELDS, SONG_FIELDS
 
 LINE_COLUMNS = ["file_path", "line_no", "line"]
@@ -60,19 +60,56 @@ def key_of_path(path: str) -> str | None:
     return m.group(1) if m.group(1) is not None else m.group(2)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core on inputs that arrive in fewer splits than cores.
+
+    Parsing is CPU-bound per line.  A few large files (or one row group)
+    would otherwise parse in a handful of tasks; many input files, the
+    usual case at scale, already give enough splits and are left as read.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _parse(lines: DataFrame, fields, paths: list[str], required: tuple[str, ...]) -> DataFrame:
+    """Parse in stages: document, values by path, typed readings, then rules.
+
+    Each stage is its own projection holding plain columns, so every
+    variant decoding runs once per row and the generated code of the last
+    stage stays small enough for whole-stage codegen.
+    """
     doc = F.col("__doc")
-    staged = lines.select(*LINE_COLUMNS, parse_document(F.col("line")).alias("__doc"))
-    values, reasons = [], [single_object_reason(F.col("line"), doc)]
+    staged = spread(lines).select(*LINE_COLUMNS, parse_document(F.col("line")).alias("__doc"))
+    staged = staged.select(
+        *LINE_COLUMNS,
+        single_object_reason(F.col("line"), doc).alias("__why"),
+        *[value_at(doc, path).alias(f"__v{i}") for i, path in enumerate(paths)],
+    )
+    staged = staged.select(
+        *LINE_COLUMNS, "__why", *[c for i in range(len(paths)) for c in (F.col(f"__v{i}"), kind_of(F.col(f"__v{i}")).alias(f"__k{i}"))]
+    )
+    part_cols, part_refs = [], []
+    for i, (name, data_type) in enumerate(fields):
+        parts = extract_parts(F.col(f"__v{i}"), F.col(f"__k{i}"), data_type)
+        refs = {}
+        for key, expr in parts.items():
+            part_cols.append(expr.alias(f"__{key}{i}"))
+            refs[key] = F.col(f"__{key}{i}")
+        part_refs.append(refs)
+    staged = staged.select(*LINE_COLUMNS, "__why", *part_cols)
+    values, reasons = [], [F.col("__why")]
     by_name = {}
-    for (name, data_type), path in zip(fields, paths):
-        conv = to_column(value_at(doc, path), name, data_type)
+    for i, (name, data_type) in enumerate(fields):
+        conv = convert(part_refs[i], name, data_type)
         values.append(conv.value.alias(name))
         reasons.append(conv.reason)
-        by_name[name] = conv.value
-    for name in required:
-        reasons.append(F.when(by_name[name].isNull(), F.lit(f"{name}: missing or null")))
-    return staged.select(*LINE_COLUMNS, *values, F.coalesce(*reasons).alias("reason"))
+        by_name[name] = F.col(name)
+    typed = staged.select(*LINE_COLUMNS, *values, *[r.alias(f"__r{j}") for j, r in enumerate(reasons)])
+    required_reasons = [F.when(by_name[name].isNull(), F.lit(f"{name}: missing or null")) for name in required]
+    reason = F.coalesce(*[F.col(f"__r{j}") for j in range(len(reasons))], *required_reasons)
+    return typed.select(*LINE_COLUMNS, *[name for name, _ in fields], reason.alias("reason"))
 
 
 def parse_log_lines(lines: DataFrame, paths: list[str]) -> DataFrame:

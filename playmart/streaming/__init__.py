@@ -1,0 +1,17 @@
+"""Structured Streaming jobs over arriving log files."""
+
+from playmart.streaming.jobs import (
+    dedup_lines_stream,
+    ingest_log_stream,
+    play_counts_stream,
+    sessionize_stream,
+    windowed_plays_stream,
+)
+
+__all__ = [
+    "dedup_lines_stream",
+    "ingest_log_stream",
+    "play_counts_stream",
+    "sessionize_stream",
+    "windowed_plays_stream",
+]
