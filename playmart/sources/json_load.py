@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.json_values import convert, extract_parts, kind_of, parse_document, single_object_reason, value_at
 from playmart.schemas import LOG_FIELDS, SONG_FIELDS
+from playmart.sources.tables import spread
 
 LINE_COLUMNS = ["file_path", "line_no", "line"]
 LOG_REQUIRED = ("sessionId", "userId")
@@ -60,19 +61,6 @@ def key_of_path(path: str) -> str | None:
     return m.group(1) if m.group(1) is not None else m.group(2)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Use every core on inputs that arrive in fewer splits than cores.
-
-    Parsing is CPU-bound per line.  A few large files (or one row group)
-    would otherwise parse in a handful of tasks; many input files, the
-    usual case at scale, already give enough splits and are left as read.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def _parse(lines: DataFrame, fields, paths: list[str], required: tuple[str, ...]) -> DataFrame:
     """Parse in stages: document, values by path, typed readings, then rules.
 

@@ -21,9 +21,24 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core on inputs stored in fewer splits than there are cores.
+
+    A table held in one large row group is read by one task, and every
+    operator up to the first shuffle (filters, the fan-out join, partial
+    aggregation) would run in it.  A round-robin repartition spreads such
+    input; tables stored in many files, the usual case at scale, already
+    have enough splits and are left as read.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """A stored table of the source folder."""
-    return spark.read.parquet(table_path(source_dir, name))
+    """A stored table of the source folder, spread over the cores when small."""
+    return spread(spark.read.parquet(table_path(source_dir, name)))
 
 
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
