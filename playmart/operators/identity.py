@@ -2,8 +2,9 @@
 
 A global ``row_number()`` would pull every row into one task, and
 ``monotonically_increasing_id`` alone leaves gaps of 2**33 between
-partitions.  Instead the rows are first made stable with a reliable
-checkpoint (so a lost executor recomputes exactly the same partitions),
+partitions.  Instead the rows are first made stable by writing them to
+the shared checkpoint folder (so a lost executor rereads exactly the same
+partitions),
 each partition is counted, and the running total of earlier partitions'
 counts is added to the position within the partition.  The per-partition
 offsets table has one row per partition, so it is broadcast with a size
@@ -15,15 +16,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.session import ensure_checkpoint_dir
+from playmart.session import scratch_path
 
 _POS_BITS = 33
 
 
 def stabilize(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder and cut its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder.
+
+    Reading the written files back cuts the lineage: later jobs, and tasks
+    retried after a lost executor, see exactly these rows in the same
+    splits.  Parquet keeps it columnar and compressed, which makes it
+    cheaper to write and read than a serialized RDD checkpoint.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, "stable")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def with_identity(df: DataFrame, column: str, start: int = 0, stable: bool = False) -> DataFrame:

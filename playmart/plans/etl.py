@@ -12,8 +12,8 @@ Loads:
   lines and set the rejected ones aside in the ``quarantine`` table.
 
 Every load parses each line once, materialises the parse with a reliable
-checkpoint (so the reject check, the numbering and the write see the
-same rows even if an executor is lost), and numbers ``event_id`` above
+written table in the shared checkpoint folder (so the reject check, the
+numbering and the write see the same rows even if an executor is lost), and numbers ``event_id`` above
 the table's current maximum.
 """
 
@@ -85,8 +85,9 @@ def create_missing_tables(wh: Warehouse) -> DataFrame:
 
 
 def _append_numbered(wh: Warehouse, rows: DataFrame) -> DataFrame:
+    # Numbering a stable input is deterministic, so the written rows and
+    # the returned rows are the same without materialising them again.
     numbered = with_identity(rows, STAGING_EVENTS.identity, start=wh.next_id(STAGING_EVENTS), stable=True)
-    numbered = stabilize(numbered)
     wh.append(numbered, STAGING_EVENTS)
     return numbered
 
