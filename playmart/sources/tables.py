@@ -81,8 +81,7 @@ def read_json_lines(spark: SparkSession, prefix: str) -> DataFrame:
     """
     files = (
         spark.read.option("recursiveFileLookup", "true")
-        .option("wholetext", "true")
-        .text(prefix)
+        .text(prefix, wholetext=True)
         .select(F.col("_metadata.file_path").alias("file_path"), F.col("value"))
     )
     # A final newline ends the last line; it does not start an empty one.
