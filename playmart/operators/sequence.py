@@ -22,6 +22,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _join_back(rows: DataFrame, summary: DataFrame, cols: list[str]) -> DataFrame:
+    """Join per-(key, bucket) summaries back to rows; NULL keys match NULL keys."""
+    renamed = summary.select(*[F.col(c).alias(f"__s_{c}") for c in cols], *[c for c in summary.columns if c not in cols])
+    cond = None
+    for c in cols:
+        e = rows[c].eqNullSafe(renamed[f"__s_{c}"])
+        cond = e if cond is None else cond & e
+    return rows.join(renamed, cond).drop(*[f"__s_{c}" for c in cols])
+
+
 def with_previous(
     df: DataFrame,
     keys: list[str],
@@ -41,7 +51,7 @@ def with_previous(
     summary = rows.groupBy(*keys, b).agg(last.alias("__last"))
     sum_w = Window.partitionBy(*keys).orderBy(b)
     summary = summary.select(*keys, b, F.lag("__last").over(sum_w).alias("__carry"))
-    joined = rows.join(summary, [*keys, b])
+    joined = _join_back(rows, summary, [*keys, b])
     for c in columns:
         joined = joined.withColumn(
             f"{prefix}{c}",
@@ -67,5 +77,5 @@ def with_running_count(
     summary = rows.groupBy(*keys, b).agg(F.sum(flag).alias("__flags"))
     before_w = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(*keys, b, F.coalesce(F.sum("__flags").over(before_w), F.lit(0)).alias("__before"))
-    joined = rows.join(summary, [*keys, b])
+    joined = _join_back(rows, summary, [*keys, b])
     return joined.withColumn(out, (F.col("__before") + F.col("__local")).cast("int")).drop("__local", "__before", b)

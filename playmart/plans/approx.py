@@ -46,8 +46,10 @@ def merge_sketches(sketches: DataFrame, *keys) -> DataFrame:
 
 def approx_listeners_per_artist(songplay: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct user_id values per artist id of the fact ('' counts)."""
+    # The sketch skips empty strings, so every id gets a prefix and '' counts.
+    listener = F.concat(F.lit("u:"), F.col("user_id"))
     return songplay.groupBy("artist_id").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("approx_listeners")
+        F.hll_sketch_estimate(F.hll_sketch_agg(listener, lg_k)).cast("double").alias("approx_listeners")
     )
 
 
