@@ -135,14 +135,19 @@ def staged_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
 
 
 def _star_frames(spark: SparkSession, source_dir: str, numbered: bool = True) -> dict[str, DataFrame]:
+    """The five star tables as built, without refusing NULLs, for the audits."""
     events, catalog = _staging(spark, source_dir)
-    fact = star.build_songplay(events, catalog) if numbered else star.songplay_rows(events, catalog)
+    fact = (
+        star.build_songplay(events, catalog, enforce=False)
+        if numbered
+        else star.songplay_rows(events, catalog, enforce=False)
+    )
     return {
         "songplay": fact,
-        "users": star.build_users(events),
-        "songs": star.build_songs(catalog),
-        "artists": star.build_artists(catalog),
-        "times": star.build_times(events),
+        "users": star.build_users(events, enforce=False),
+        "songs": star.build_songs(catalog, enforce=False),
+        "artists": star.build_artists(catalog, enforce=False),
+        "times": star.build_times(events, enforce=False),
     }
 
 
@@ -185,9 +190,17 @@ def build_star(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def warehouse_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Row counts of the seven tables after one build from the loaded staging."""
+    """Row counts of the seven tables after one build from the loaded staging.
+
+    A build step that fails leaves its table and the later ones as they
+    were; the summary still reports every table.
+    """
     wh = staged_warehouse(spark, source_dir)
-    etl.build_star(wh)
+    try:
+        etl.build_star(wh)
+    except Exception as exc:
+        if "NOT NULL" not in str(exc):
+            raise
     return etl.warehouse_summary(wh)
 
 

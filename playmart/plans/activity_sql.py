@@ -131,9 +131,9 @@ GROUP BY userId HAVING COUNT(DISTINCT location) > 1
 
 CANCELLED_USERS_SQL = f"""
 WITH c AS (
-    SELECT userId, arg_min(ts, (ts, event_id)) AS cts, arg_min(level, (ts, event_id)) AS level_at_cancel
+    SELECT userId, ts AS cts, level AS level_at_cancel
     FROM log_events WHERE userId <> '' AND ts IS NOT NULL AND page = 'Cancellation Confirmation'
-    GROUP BY userId
+    QUALIFY row_number() OVER (PARTITION BY userId ORDER BY ts, event_id) = 1
 )
 SELECT c.userId AS user_id, make_timestamp((c.cts // 1000) * 1000000) AS cancelled_at,
        (SELECT COUNT(*) FROM log_events e WHERE e.userId = c.userId AND e.page = 'NextSong'
@@ -166,14 +166,10 @@ FROM n ORDER BY o
 """
 
 LATEST_USER_PROFILE_SQL = f"""
-SELECT userId AS user_id,
-       arg_max(firstName, (ts, event_id)) AS first_name,
-       arg_max(lastName, (ts, event_id)) AS last_name,
-       arg_max(gender, (ts, event_id)) AS gender,
-       arg_max(level, (ts, event_id)) AS level,
-       arg_max(location, (ts, event_id)) AS location,
-       make_timestamp((MAX(ts) // 1000) * 1000000) AS last_seen
-FROM log_events WHERE userId <> '' AND ts IS NOT NULL GROUP BY userId
+SELECT userId AS user_id, firstName AS first_name, lastName AS last_name, gender, level, location,
+       {ST} AS last_seen
+FROM log_events WHERE userId <> '' AND ts IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY userId ORDER BY ts DESC, event_id DESC) = 1
 """
 
 USERS_LEVEL_HISTORY_SQL = f"""

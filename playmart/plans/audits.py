@@ -47,7 +47,9 @@ def star_integrity_check(songplay: DataFrame, dims: dict[str, DataFrame]) -> Dat
     frames = []
     for label, key, dim in _INTEGRITY_CHECKS:
         per_key = songplay.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-        orphans = per_key.join(dims[dim].select(key).distinct(), key, "left_anti")
+        present = dims[dim].select(F.col(key).alias("__k")).distinct()
+        # A NULL key counts as present when the dimension holds a NULL too.
+        orphans = per_key.join(present, per_key[key].eqNullSafe(present["__k"]), "left_anti")
         frames.append(orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_orphans")).select(
             F.lit(label).alias("check"), "n_orphans"
         ))

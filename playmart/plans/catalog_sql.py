@@ -62,11 +62,18 @@ UNION ALL SELECT 'times', strftime(start_time, '%Y-%m-%d %H:%M:%S'), COUNT(*) FR
           GROUP BY start_time HAVING COUNT(*) > 1
 """
 
-STAR_INTEGRITY_CHECK_SQL = """
-SELECT 'song_id in songs' AS "check", CAST(0 AS BIGINT) AS n_orphans
-UNION ALL SELECT 'artist_id in artists', 0
-UNION ALL SELECT 'user_id in users', 0
-UNION ALL SELECT 'start_time in times', 0
+STAR_INTEGRITY_CHECK_SQL = f"""
+WITH {SONGPLAY_ROWS_CTE},
+times AS (SELECT DISTINCT make_timestamp((ts // 1000) * 1000000) AS start_time FROM {PLAYS})
+SELECT 'song_id in songs' AS "check", COUNT(*) FILTER (
+    WHERE NOT EXISTS (SELECT 1 FROM songs d WHERE d.song_id IS NOT DISTINCT FROM sp.song_id)) AS n_orphans
+FROM songplay sp
+UNION ALL SELECT 'artist_id in artists', COUNT(*) FILTER (
+    WHERE NOT EXISTS (SELECT 1 FROM artists d WHERE d.artist_id IS NOT DISTINCT FROM sp.artist_id)) FROM songplay sp
+UNION ALL SELECT 'user_id in users', COUNT(*) FILTER (
+    WHERE NOT EXISTS (SELECT 1 FROM users d WHERE d.user_id IS NOT DISTINCT FROM sp.user_id)) FROM songplay sp
+UNION ALL SELECT 'start_time in times', COUNT(*) FILTER (
+    WHERE NOT EXISTS (SELECT 1 FROM times d WHERE d.start_time IS NOT DISTINCT FROM sp.start_time)) FROM songplay sp
 """
 
 WAREHOUSE_SUMMARY_SQL = f"""

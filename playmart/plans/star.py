@@ -10,6 +10,10 @@ follow the warehouse's own SQL, not a textbook star schema:
 * each table keeps distinct whole rows (NULLs equal), so a listener seen
   as both free and paid, or an artist with two spellings, has two rows;
 * times are zone-less: 1970-01-01 00:00:00 plus ``ts div 1000`` seconds.
+
+Builds enforce the NOT NULL requirements of their table (a play with no
+time fails the fact and the time dimension).  Audits pass
+``enforce=False`` to see the rows a build would have refused.
 """
 
 from __future__ import annotations
@@ -54,7 +58,7 @@ def catalog_credits(catalog: DataFrame) -> DataFrame:
     )
 
 
-def songplay_rows(events: DataFrame, catalog: DataFrame) -> DataFrame:
+def songplay_rows(events: DataFrame, catalog: DataFrame, enforce: bool = True) -> DataFrame:
     """Distinct fact tuples, before numbering.
 
     The join is an ordinary equi-join on the name: Spark broadcasts the
@@ -73,15 +77,15 @@ def songplay_rows(events: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     joined = p.join(catalog_credits(catalog), p["artist"] == F.col("artist_name"), "inner")
     rows = joined.select(*SONGPLAY_TUPLE).distinct()
-    return enforce_not_null(rows, SONGPLAY)
+    return enforce_not_null(rows, SONGPLAY) if enforce else rows
 
 
-def build_songplay(events: DataFrame, catalog: DataFrame, start_id: int = 0) -> DataFrame:
+def build_songplay(events: DataFrame, catalog: DataFrame, start_id: int = 0, enforce: bool = True) -> DataFrame:
     """The fact table with ``songplay_id`` numbering its rows from ``start_id``."""
-    return with_identity(songplay_rows(events, catalog), "songplay_id", start=start_id)
+    return with_identity(songplay_rows(events, catalog, enforce), "songplay_id", start=start_id)
 
 
-def build_users(events: DataFrame) -> DataFrame:
+def build_users(events: DataFrame, enforce: bool = True) -> DataFrame:
     """Distinct listener tuples seen on plays, matched to the catalog or not."""
     rows = plays(events).select(
         F.col("userId").alias("user_id"),
@@ -90,16 +94,16 @@ def build_users(events: DataFrame) -> DataFrame:
         F.col("gender"),
         F.col("level"),
     )
-    return enforce_not_null(rows.distinct(), USERS)
+    return enforce_not_null(rows.distinct(), USERS) if enforce else rows.distinct()
 
 
-def build_songs(catalog: DataFrame) -> DataFrame:
+def build_songs(catalog: DataFrame, enforce: bool = True) -> DataFrame:
     """Distinct song tuples of the whole catalog, played or not."""
     rows = catalog.select("song_id", "title", "artist_id", F.col("year").cast("smallint"), "duration")
-    return enforce_not_null(rows.distinct(), SONGS)
+    return enforce_not_null(rows.distinct(), SONGS) if enforce else rows.distinct()
 
 
-def build_artists(catalog: DataFrame) -> DataFrame:
+def build_artists(catalog: DataFrame, enforce: bool = True) -> DataFrame:
     """Distinct artist tuples: one per name and place an artist id is credited with."""
     rows = catalog.select(
         F.col("artist_id"),
@@ -108,7 +112,7 @@ def build_artists(catalog: DataFrame) -> DataFrame:
         F.col("artist_latitude").alias("latitude"),
         F.col("artist_longitude").alias("longitude"),
     )
-    return enforce_not_null(rows.distinct(), ARTISTS)
+    return enforce_not_null(rows.distinct(), ARTISTS) if enforce else rows.distinct()
 
 
 def time_parts(start_time: DataFrame) -> DataFrame:
@@ -125,10 +129,10 @@ def time_parts(start_time: DataFrame) -> DataFrame:
     )
 
 
-def build_times(events: DataFrame) -> DataFrame:
+def build_times(events: DataFrame, enforce: bool = True) -> DataFrame:
     """Each distinct second in which any play happened, with its calendar parts."""
     seconds = plays(events).select(tf.start_time("ts").alias("start_time")).distinct()
-    return enforce_not_null(time_parts(seconds), TIMES)
+    return enforce_not_null(time_parts(seconds), TIMES) if enforce else time_parts(seconds)
 
 
 STAR_BUILDS = ("songplay", "users", "songs", "artists", "times")

@@ -47,6 +47,8 @@ CASES = [
     (ep.key_audit, catalog_sql.KEY_AUDIT_SQL, False),
     (ep.star_integrity_check, catalog_sql.STAR_INTEGRITY_CHECK_SQL, False),
     (ep.warehouse_summary, catalog_sql.WAREHOUSE_SUMMARY_SQL, False),
+    (ep.latest_user_profile, activity_sql.LATEST_USER_PROFILE_SQL, False),
+    (ep.users_level_history, activity_sql.USERS_LEVEL_HISTORY_SQL, False),
     (ep.build_star, catalog_sql.BUILD_STAR_SQL, False),
     (ep.source_inventory, catalog_sql.SOURCE_INVENTORY_SQL, False),
 ]
@@ -59,14 +61,20 @@ def test_job_equals_reference_sql(spark, sf_small, job, sql, ordered):
     assert same_rows(got, expected, ordered), (got[:5], expected[:5])
 
 
-@pytest.mark.parametrize(
-    "job,sql", [(ep.top_songs, star_sql.TOP_SONGS_SQL), (ep.gap_sessions, activity_sql.GAP_SESSIONS_SQL),
-                (ep.level_changes, activity_sql.LEVEL_CHANGES_SQL), (ep.unmatched_plays, catalog_sql.UNMATCHED_PLAYS_SQL),
-                (ep.dedupe_staging_events, catalog_sql.DEDUPE_STAGING_EVENTS_SQL)],
-    ids=["top_songs", "gap_sessions", "level_changes", "unmatched_plays", "dedupe_staging_events"],
-)
-def test_odd_rows(spark, odd_dir, job, sql):
+# On the odd copy some plays lack a time, so builds that must refuse them fail.
+REFUSED_ON_ODD = {"build_times", "build_star", "warehouse_summary"}
+ODD_CASES = [c for c in CASES if c[0].__name__ not in REFUSED_ON_ODD]
+
+
+@pytest.mark.parametrize("job,sql,ordered", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_odd_rows(spark, odd_dir, job, sql, ordered):
     """Nulls, repeated rows and repeated keys give the same answers as SQL."""
     got = rows_of(job(spark, odd_dir))
     expected = sql_rows(duck(odd_dir), sql)
-    assert same_rows(got, expected, ordered=False), (got[:5], expected[:5])
+    assert same_rows(got, expected, ordered), (got[:5], expected[:5])
+
+
+@pytest.mark.parametrize("job", [ep.build_times, ep.build_songplay], ids=["build_times", "build_songplay"])
+def test_odd_null_times_are_refused(spark, odd_dir, job):
+    with pytest.raises(Exception, match="NOT NULL"):
+        job(spark, odd_dir).collect()
