@@ -83,6 +83,30 @@ class Warehouse:
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.qualified(table))
 
+    def size_in_bytes(self, table: str) -> int | None:
+        """The table's size from catalog statistics (``ANALYZE TABLE``), if known."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)}").collect()
+        for r in rows:
+            if r["col_name"] == "Statistics" and r["data_type"]:
+                return int(r["data_type"].split(" bytes")[0].replace(",", ""))
+        return None
+
+    def dimension(self, table: str, max_bytes: int | None = None) -> DataFrame:
+        """A dimension marked for copying to every worker while it stays small.
+
+        The broadcast hint is added only when the table's measured size is
+        at most ``max_bytes`` (default: the session's broadcast threshold);
+        otherwise the table is returned plain and joins shuffle as usual.
+        """
+        limit = max_bytes
+        if limit is None:
+            limit = int(self.spark.conf.get("spark.sql.autoBroadcastJoinThreshold").rstrip("b") or 0)
+        size = self.size_in_bytes(table)
+        df = self.table(table)
+        if size is not None and 0 <= size <= limit:
+            return F.broadcast(df)
+        return df
+
     def count(self, table: str) -> int:
         """Row count; Parquet answers it from file footers."""
         return self.table(table).count() if self.exists(table) else 0

@@ -24,9 +24,14 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "playmart", conf: dict | None = None) -> SparkSession:
-    """A session with adaptive execution and skew-join splitting on."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = "local[*]", app_name: str = "playmart", conf: dict | None = None) -> SparkSession:
+    """A session with adaptive execution and skew-join splitting on.
+
+    ``master=None`` leaves the master to the environment (spark-submit).
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     for k, v in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()

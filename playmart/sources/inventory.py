@@ -35,6 +35,27 @@ def source_inventory(*line_tables: DataFrame) -> DataFrame:
     )
 
 
+def files_under(spark, prefixes: dict[str, str]) -> DataFrame:
+    """Files and bytes under each named prefix of raw storage, nested folders included.
+
+    Uses the binary-file source with only ``path`` and ``length`` selected,
+    so file contents are never read.  Empty files are skipped by the source.
+    Returns prefix, n_files, n_bytes.
+    """
+    frames = None
+    for name, path in prefixes.items():
+        listed = (
+            spark.read.format("binaryFile")
+            .option("recursiveFileLookup", "true")
+            .load(path)
+            .select(F.lit(name).alias("prefix"), "path", "length")
+        )
+        frames = listed if frames is None else frames.unionByName(listed)
+    return frames.groupBy("prefix").agg(
+        F.count(F.lit(1)).alias("n_files"), F.sum("length").cast("bigint").alias("n_bytes")
+    )
+
+
 def json_key_drift(lines: DataFrame, jsonpaths: DataFrame) -> DataFrame:
     """Mapped keys that lines leave out, and keys the mapping does not know.
 

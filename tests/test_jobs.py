@@ -160,3 +160,32 @@ def test_layout_bucketed_join_needs_no_exchange(spark, sf_tiny, tmp_path):
     stored = sorted(tuple(r)[1:] for r in wh.table("songplay").collect())
     built = sorted(tuple(r) for r in star.songplay_rows(events, catalog).collect())
     assert stored == built
+
+
+def test_files_under_counts_nested_files_without_reading_them(spark, tmp_path):
+    from playmart.sources.inventory import files_under
+
+    (tmp_path / "log_data" / "2018").mkdir(parents=True)
+    (tmp_path / "log_data" / "2018" / "a.json").write_text("{}\n")
+    (tmp_path / "log_data" / "retry").mkdir()
+    (tmp_path / "log_data" / "retry" / "a.json").write_text("{}\n")
+    (tmp_path / "song_data").mkdir()
+    (tmp_path / "song_data" / "s.json").write_text("{}")
+    got = {
+        r.prefix: (r.n_files, r.n_bytes)
+        for r in files_under(
+            spark, {"log_data": str(tmp_path / "log_data"), "song_data": str(tmp_path / "song_data")}
+        ).collect()
+    }
+    assert got == {"log_data": (2, 6), "song_data": (1, 2)}
+
+
+def test_dimension_broadcast_only_while_small(spark, sf_tiny, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    events, catalog = src.staging_events(spark, sf_tiny), src.staging_songs(spark, sf_tiny)
+    incremental.layout_star_tables(wh, events, catalog, buckets=2)
+    assert wh.size_in_bytes("users") > 0
+    small = wh.dimension("users")
+    assert "ResolvedHint" in small._jdf.queryExecution().analyzed().toString()
+    big = wh.dimension("users", max_bytes=1)
+    assert "ResolvedHint" not in big._jdf.queryExecution().analyzed().toString()
