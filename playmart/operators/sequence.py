@@ -10,26 +10,67 @@ the job.  These helpers split each key's rows into order buckets
    (its last values, its count of flags);
 3. a window over the summaries (one row per key and bucket, bounded by the
    time span rather than by the data) passes that state forward;
-4. the summaries join back on (key, bucket), which the rows are already
-   partitioned by.
+4. the summaries join back on (key, bucket).
 
 Results equal those of the single whole-key window.
+
+Rows are partitioned once, on non-NULL stand-ins of the key and bucket
+columns (a value with NULL replaced, plus an is-NULL flag), and every step
+reuses those columns: the windows, the summary aggregation and the
+join-back all keep the same partitioning, so only the small summaries
+move again, and a second helper applied to the result adds no shuffle.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_BUCKET = "__seq_b"
+
+
+def _filler(data_type: T.DataType) -> Column:
+    if isinstance(data_type, T.StringType):
+        return F.lit("")
+    if isinstance(data_type, T.BooleanType):
+        return F.lit(False)
+    if isinstance(data_type, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+        return F.lit(0).cast(data_type)
+    return F.lit(0).cast(data_type)
+
+
+def prepare(df: DataFrame, keys: list[str], bucket: Column) -> DataFrame:
+    """Add the non-NULL key and bucket stand-ins the helpers partition on."""
+    if _BUCKET in df.columns:
+        return df
+    out = df.withColumn("__seq_braw", bucket)
+    for k in keys:
+        out = out.withColumn(f"__seq_k_{k}", F.coalesce(F.col(k), _filler(df.schema[k].dataType))).withColumn(
+            f"__seq_z_{k}", F.col(k).isNull()
+        )
+    out = out.withColumn(_BUCKET, F.coalesce(F.col("__seq_braw"), F.lit(0).cast("bigint"))).withColumn(
+        "__seq_bz", F.col("__seq_braw").isNull()
+    )
+    return out.drop("__seq_braw")
 
 
-def _join_back(rows: DataFrame, summary: DataFrame, cols: list[str]) -> DataFrame:
-    """Join per-(key, bucket) summaries back to rows; NULL keys match NULL keys."""
-    renamed = summary.select(*[F.col(c).alias(f"__s_{c}") for c in cols], *[c for c in summary.columns if c not in cols])
-    cond = None
-    for c in cols:
-        e = rows[c].eqNullSafe(renamed[f"__s_{c}"])
-        cond = e if cond is None else cond & e
-    return rows.join(renamed, cond).drop(*[f"__s_{c}" for c in cols])
+def _key_cols(keys: list[str]) -> list[str]:
+    return [c for k in keys for c in (f"__seq_k_{k}", f"__seq_z_{k}")]
+
+
+def _part_cols(keys: list[str]) -> list[str]:
+    return _key_cols(keys) + ["__seq_bz", _BUCKET]
+
+
+def _bucket_order() -> list[Column]:
+    # NULL buckets sort first, as NULLs do in an ascending order.
+    return [F.desc("__seq_bz"), F.asc(_BUCKET)]
+
+
+def drop_prepared(df: DataFrame) -> DataFrame:
+    """Remove the stand-in columns added by :func:`prepare`."""
+    return df.drop(*[c for c in df.columns if c.startswith("__seq_")])
 
 
 def with_previous(
@@ -40,25 +81,28 @@ def with_previous(
     columns: list[str],
     prefix: str = "prev_",
 ) -> DataFrame:
-    """Add ``prev_<c>``: column ``c`` of the previous row of the same key in ``order``."""
-    b = "__bucket"
-    rows = df.withColumn(b, bucket)
-    local_w = Window.partitionBy(*keys, b).orderBy(*order)
-    rows = rows.withColumn("__rn", F.row_number().over(local_w))
+    """Add ``prev_<c>``: column ``c`` of the previous row of the same key in ``order``.
+
+    The result keeps the stand-in columns; select the columns you need, or
+    call :func:`drop_prepared`.
+    """
+    rows = prepare(df, keys, bucket)
+    part = _part_cols(keys)
+    local_w = Window.partitionBy(*part).orderBy(*order)
+    rows = rows.withColumn("__seq_rn", F.row_number().over(local_w))
     for c in columns:
-        rows = rows.withColumn(f"__lag_{c}", F.lag(c).over(local_w))
+        rows = rows.withColumn(f"__seq_lag_{c}", F.lag(c).over(local_w))
     last = F.max_by(F.struct(*[F.col(c) for c in columns]), F.struct(*[F.col(o) for o in order]))
-    summary = rows.groupBy(*keys, b).agg(last.alias("__last"))
-    sum_w = Window.partitionBy(*keys).orderBy(b)
-    summary = summary.select(*keys, b, F.lag("__last").over(sum_w).alias("__carry"))
-    joined = _join_back(rows, summary, [*keys, b])
+    summary = rows.groupBy(*part).agg(last.alias("__seq_last"))
+    sum_w = Window.partitionBy(*_key_cols(keys)).orderBy(*_bucket_order())
+    summary = summary.select(*part, F.lag("__seq_last").over(sum_w).alias("__seq_carry"))
+    joined = rows.join(summary, part)
     for c in columns:
         joined = joined.withColumn(
             f"{prefix}{c}",
-            F.when(F.col("__rn") == 1, F.col(f"__carry.{c}")).otherwise(F.col(f"__lag_{c}")),
+            F.when(F.col("__seq_rn") == 1, F.col(f"__seq_carry.{c}")).otherwise(F.col(f"__seq_lag_{c}")),
         )
-    drop = ["__rn", "__carry", b] + [f"__lag_{c}" for c in columns]
-    return joined.drop(*drop)
+    return joined.drop("__seq_rn", "__seq_carry", *[f"__seq_lag_{c}" for c in columns])
 
 
 def with_running_count(
@@ -70,12 +114,16 @@ def with_running_count(
     out: str,
 ) -> DataFrame:
     """Add ``out``: the number of rows with ``flag`` = 1 up to and including this one."""
-    b = "__bucket"
-    rows = df.withColumn(b, bucket)
-    local_w = Window.partitionBy(*keys, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("__local", F.sum(flag).over(local_w))
-    summary = rows.groupBy(*keys, b).agg(F.sum(flag).alias("__flags"))
-    before_w = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(*keys, b, F.coalesce(F.sum("__flags").over(before_w), F.lit(0)).alias("__before"))
-    joined = _join_back(rows, summary, [*keys, b])
-    return joined.withColumn(out, (F.col("__before") + F.col("__local")).cast("int")).drop("__local", "__before", b)
+    rows = prepare(df, keys, bucket)
+    part = _part_cols(keys)
+    local_w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("__seq_local", F.sum(flag).over(local_w))
+    summary = rows.groupBy(*part).agg(F.sum(flag).alias("__seq_flags"))
+    before_w = Window.partitionBy(*_key_cols(keys)).orderBy(*_bucket_order()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    summary = summary.select(*part, F.coalesce(F.sum("__seq_flags").over(before_w), F.lit(0)).alias("__seq_before"))
+    joined = rows.join(summary, part)
+    return joined.withColumn(out, (F.col("__seq_before") + F.col("__seq_local")).cast("int")).drop(
+        "__seq_local", "__seq_before"
+    )
