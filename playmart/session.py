@@ -21,6 +21,9 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.sources.bucketing.enabled": "true",
+    # Generated methods above the JIT's size limit would run interpreted;
+    # fall back to split per-expression code for those instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
