@@ -16,21 +16,19 @@ crash, resumes from the checkpoint.
   group.  The latest emitted value of each group is the answer.
 * ``dedup_lines_stream`` keeps, per distinct line text, the first
   occurrence in arrival order (batch, file time, file, row).
-* ``sessionize_stream`` stores arriving events and, per batch, recomputes
-  the inactivity sessions of the listeners the batch touched, so late rows
-  can merge or split sessions already reported.
+* ``sessionize_stream`` keeps each listener's session intervals in the
+  streaming state store and merges arriving events into them, so late rows
+  can extend, join or bridge sessions already reported.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from playmart.functions import time as tf
 from playmart.operators.identity import stabilize, with_identity
 from playmart.operators.ledger import Ledger, latest_per_key
-from playmart.plans.activity import gap_sessions
 from playmart.schemas import LOG_FIELDS, QUARANTINE, STAGING_EVENTS
 from playmart.sources import json_load as jl
 from playmart.sources.tables import LINES_SCHEMA
@@ -195,44 +193,96 @@ def dedup_lines_stream(
 
 # Sessions ---------------------------------------------------------------------------
 
-_SESSION_EVENT_SCHEMA = T.StructType(
-    [
-        T.StructField("event_id", T.LongType()),
-        T.StructField("userId", T.StringType()),
-        T.StructField("ts", T.LongType()),
-        T.StructField("page", T.StringType()),
-    ]
-)
+_SESSION_STATE = "first_ts array<bigint>, last_ts array<bigint>, n_events array<bigint>, n_plays array<bigint>"
+_SESSION_OUT = "user_id string, session_no int, first_ts bigint, last_ts bigint, n_events bigint, n_plays bigint"
+
+
+def _session_merger(gap_ms: int):
+    """The per-listener state update, built as a closure so executors get its code.
+
+    State holds the listener's sessions as intervals with counts, never the
+    events.  A new event joins every stored session it lies within
+    ``gap_ms`` of (before its start or after its end); those sessions and
+    the event become one.  Sweeping the sorted intervals once merges all
+    of them, so late events can extend, join or bridge sessions exactly as
+    a recomputation over all events would.
+    """
+
+    def update(key, batches, state):
+        import numpy as np
+        import pandas as pd
+
+        firsts, lasts, events, plays = [], [], [], []
+        if state.exists:
+            f, la, e, p = state.get
+            firsts, lasts, events, plays = list(f), list(la), list(e), list(p)
+        for pdf in batches:
+            ts = pdf["ts"].to_numpy(dtype="int64")
+            is_play = (pdf["page"] == "NextSong").to_numpy(dtype="int64")
+            firsts.extend(ts.tolist())
+            lasts.extend(ts.tolist())
+            events.extend([1] * len(ts))
+            plays.extend(is_play.tolist())
+        order = np.lexsort((np.asarray(lasts, dtype="int64"), np.asarray(firsts, dtype="int64")))
+        merged = []
+        for i in order:
+            f, la, e, p = firsts[i], lasts[i], events[i], plays[i]
+            if merged and f - merged[-1][1] <= gap_ms:
+                m = merged[-1]
+                m[1] = max(m[1], la)
+                m[2] += e
+                m[3] += p
+            else:
+                merged.append([f, la, e, p])
+        state.update(tuple(list(col) for col in zip(*merged)) if merged else ([], [], [], []))
+        yield pd.DataFrame(
+            {
+                "user_id": [key[0]] * len(merged),
+                "session_no": list(range(1, len(merged) + 1)),
+                "first_ts": [m[0] for m in merged],
+                "last_ts": [m[1] for m in merged],
+                "n_events": [m[2] for m in merged],
+                "n_plays": [m[3] for m in merged],
+            }
+        )
+
+    return update
 
 
 def sessionize_stream(
-    spark: SparkSession, source: str, root: str, max_files: int | None = None, pattern: str | None = None
+    spark: SparkSession,
+    source: str,
+    root: str,
+    max_files: int | None = None,
+    pattern: str | None = None,
+    gap_ms: int = 30 * 60 * 1000,
 ) -> DataFrame:
-    """Inactivity sessions kept correct while the log arrives, late rows included."""
-    ledger = Ledger(spark, f"{root}/sessions")
+    """Inactivity sessions kept correct while the log arrives, late rows included.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        unit = f"batch-{batch_id:012d}"
-        if ledger.is_committed(unit):
-            return
-        fresh = stabilize(
-            batch.where((F.col("userId") != "") & F.col("ts").isNotNull()).select(
-                *[f.name for f in _SESSION_EVENT_SCHEMA.fields]
-            )
-        )
-        touched = fresh.select("userId").distinct()
-        earlier = ledger.read("events", _SESSION_EVENT_SCHEMA).drop("_unit", "_seq")
-        history = earlier.join(touched, "userId", "left_semi").unionByName(fresh)
-        sessions = stabilize(gap_sessions(history))
-        ledger.commit(unit, batch_id, {"events": fresh, "sessions": sessions})
+    A stateful streaming operator keyed by listener keeps each listener's
+    session intervals in the state store (checkpointed, so restarts resume
+    it) and emits the listener's renumbered sessions whenever they change.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
 
+    ledger = Ledger(spark, f"{root}/sessions")
     events = read_arriving(spark, source, STAGING_EVENTS.schema, max_files, pattern)
-    run_available(events, f"{root}/sessions-checkpoint", handle)
-    sessions = ledger.read(
-        "sessions",
-        "user_id string, session_no int, session_start timestamp_ntz, session_end timestamp_ntz, "
-        "n_events bigint, n_plays bigint",
+    rows = events.where((F.col("userId") != "") & F.col("ts").isNotNull()).select(
+        F.col("userId").alias("user_id"), "ts", "page"
+    )
+    sessions = rows.groupBy("user_id").applyInPandasWithState(
+        _session_merger(gap_ms), _SESSION_OUT, _SESSION_STATE, "update", GroupStateTimeout.NoTimeout
+    )
+    run_available(sessions, f"{root}/sessions-checkpoint", _update_sink(ledger), "update")
+    emitted = ledger.read("updates", _SESSION_OUT)
+    # Each listener's sessions are those of the latest batch that emitted them.
+    newest = emitted.groupBy("user_id").agg(F.max("_seq").alias("_seq"))
+    latest = emitted.join(newest, ["user_id", "_seq"])
+    return latest.select(
+        "user_id",
+        "session_no",
+        tf.start_time("first_ts").alias("session_start"),
+        tf.start_time("last_ts").alias("session_end"),
+        "n_events",
+        "n_plays",
     )
-    # Each listener's sessions are those of the latest batch that touched them.
-    newest = sessions.groupBy("user_id").agg(F.max("_seq").alias("_seq"))
-    return sessions.join(newest, ["user_id", "_seq"]).drop("_unit", "_seq")
