@@ -109,6 +109,17 @@ def top_artists(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.top_artists(star.songplay_rows(events, catalog), star.build_artists(catalog), n=10)
 
 
+def fact_rows_by_weekday_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows per weekday and hour, read through the time dimension."""
+    events, catalog_rows = _staging(spark, source_dir)
+    return reports.fact_rows_by_weekday_hour(star.songplay_rows(events, catalog_rows), star.build_times(events))
+
+
+def song_play_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per artist id: catalog songs, songs ever played by exact match, and the share."""
+    return catalog.song_play_coverage(*_staging(spark, source_dir))
+
+
 def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five rows of the loaded log, all columns."""
     return reports.preview_rows(src.staging_events(spark, source_dir), n=5)

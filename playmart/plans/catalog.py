@@ -151,3 +151,19 @@ def merge_song_tuples(songs: DataFrame, new_rows: DataFrame) -> DataFrame:
         e = fresh[c].eqNullSafe(existing[f"s_{c}"])
         cond = e if cond is None else cond & e
     return fresh.join(existing, cond, "left_anti")
+
+
+def song_play_coverage(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per catalog artist id: its songs, how many were ever played, and the share.
+
+    A song counts as played when some play names it exactly (artist, title
+    and length); catalog songs no play names show what listeners never
+    reach.
+    """
+    songs = catalog.select("artist_id", "song_id").distinct()
+    played = exact_song_matches(events, catalog).select("artist_id", "song_id").distinct()
+    marked = songs.join(played.withColumn("played", F.lit(1)), ["artist_id", "song_id"], "left")
+    per_artist = marked.groupBy("artist_id").agg(
+        F.count(F.lit(1)).alias("n_songs"), F.count("played").alias("n_played")
+    )
+    return per_artist.withColumn("played_share", F.col("n_played") / F.col("n_songs"))

@@ -103,3 +103,16 @@ SELECT split_part(file_path, '/', 1) AS prefix, COUNT(DISTINCT file_path) AS n_f
 FROM (SELECT file_path FROM log_lines UNION ALL SELECT file_path FROM song_lines)
 GROUP BY 1
 """
+
+SONG_PLAY_COVERAGE_SQL = f"""
+WITH s AS (SELECT DISTINCT artist_id, song_id FROM song_catalog),
+p AS (
+    SELECT DISTINCT c.artist_id, c.song_id
+    FROM {PLAYS} e JOIN song_catalog c
+      ON e.artist = c.artist_name AND e.song = c.title AND e.length = c.duration
+)
+SELECT s.artist_id, COUNT(*) AS n_songs, COUNT(p.song_id) AS n_played,
+       COUNT(p.song_id) / COUNT(*) AS played_share
+FROM s LEFT JOIN p ON s.artist_id = p.artist_id AND s.song_id = p.song_id
+GROUP BY s.artist_id
+"""

@@ -126,3 +126,14 @@ SELECT c.artist_id, (SELECT min(name) FROM artists a WHERE a.artist_id = c.artis
 FROM counts c
 ORDER BY c.times_listened DESC, c.artist_id
 """
+
+FACT_ROWS_BY_WEEKDAY_HOUR_SQL = f"""
+WITH {SONGPLAY_ROWS_CTE},
+times AS (
+    SELECT DISTINCT {START_TIME} AS start_time FROM {PLAYS}
+)
+SELECT CAST(dayofweek(t.start_time) AS SMALLINT) AS weekday, CAST(hour(t.start_time) AS SMALLINT) AS hour,
+       COUNT(*) AS n_rows
+FROM songplay sp JOIN times t ON sp.start_time = t.start_time
+GROUP BY 1, 2
+"""

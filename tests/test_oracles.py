@@ -23,6 +23,8 @@ CASES = [
     (ep.location_prefix_song_counts, star_sql.LOCATION_PREFIX_SONG_COUNTS_SQL, False),
     (ep.plays_per_song, star_sql.PLAYS_PER_SONG_SQL, False),
     (ep.top_artists, star_sql.TOP_ARTISTS_SQL, True),
+    (ep.fact_rows_by_weekday_hour, star_sql.FACT_ROWS_BY_WEEKDAY_HOUR_SQL, False),
+    (ep.song_play_coverage, catalog_sql.SONG_PLAY_COVERAGE_SQL, False),
     (ep.daily_active_users, activity_sql.DAILY_ACTIVE_USERS_SQL, False),
     (ep.hourly_plays, activity_sql.HOURLY_PLAYS_SQL, False),
     (ep.level_share_by_day, activity_sql.LEVEL_SHARE_BY_DAY_SQL, False),
@@ -62,7 +64,7 @@ def test_job_equals_reference_sql(spark, sf_small, job, sql, ordered):
 
 
 # On the odd copy some plays lack a time, so builds that must refuse them fail.
-REFUSED_ON_ODD = {"build_times", "build_star", "warehouse_summary"}
+REFUSED_ON_ODD = {"build_times", "build_star", "warehouse_summary", "fact_rows_by_weekday_hour"}
 ODD_CASES = [c for c in CASES if c[0].__name__ not in REFUSED_ON_ODD]
 
 
