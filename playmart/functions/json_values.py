@@ -53,23 +53,27 @@ def single_object_reason(line: Column, doc: Column) -> Column:
     """Reason why a line is not exactly one JSON object, else NULL.
 
     ``try_parse_json`` stops after the first value, so text after it
-    (a second object, stray characters) is found by reducing the line's
-    bracket skeleton: without string literals, the characters after the
-    opening brace must close it exactly once, at the very end.
+    (a second object, stray characters) must be found separately.  A line
+    that starts with ``{``, ends with ``}`` and holds no other ``}`` is one
+    object whenever it parses: the common, flat case needs no regex.
+    Other lines have their bracket skeleton reduced: without string
+    literals, the characters after the opening brace must close it exactly
+    once, at the very end.
     """
+    n_close = F.length(line) - F.length(F.replace(line, F.lit("}"), F.lit("")))
+    flat = line.startswith("{") & line.endswith("}") & (n_close == 1)
     stripped = F.regexp_replace(line, _JSON_STRING, "")
     skeleton = F.regexp_replace(stripped, _NOT_BRACKET, "")
     inner = F.substring(skeleton, F.lit(2), F.greatest(F.length(skeleton) - 2, F.lit(0)))
     for _ in range(_MAX_DEPTH):
         inner = F.regexp_replace(inner, _INNER_PAIR, "")
-    # Flat objects, the common case, skip the reduction.
-    inner = F.when(skeleton == "{}", F.lit("")).otherwise(inner)
     wrapped = stripped.rlike(r"^[ \t\r\n]*\{.*\}[ \t\r\n]*$")
     return (
         F.when(line.isNull(), F.lit("empty line"))
         .when(doc.isNull(), F.lit("not valid JSON"))
+        .when(flat, F.lit(None).cast("string"))
         .when(~wrapped, F.lit("not a JSON object"))
-        .when(inner != "", F.lit("more than one JSON value on the line"))
+        .when((skeleton != "{}") & (inner != ""), F.lit("more than one JSON value on the line"))
     )
 
 
