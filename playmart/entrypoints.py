@@ -254,8 +254,9 @@ def not_null_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def star_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact keys missing from their dimensions; the fact is built once for all four checks."""
     frames = _star_frames(spark, source_dir, numbered=False)
-    return audits.star_integrity_check(frames.pop("songplay"), frames)
+    return audits.star_integrity_check(identity.stabilize(frames.pop("songplay")), frames)
 
 
 def dedupe_staging_events(spark: SparkSession, source_dir: str) -> DataFrame:
