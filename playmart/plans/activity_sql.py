@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the listening-activity reports.
+"""SQL statements (DuckDB dialect) of the listening-activity reports.
 
 Each constant states over ``log_events`` what the DataFrame function of
 the same name in :mod:`playmart.plans.activity` returns.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the catalog-matching reports and audits.
+"""SQL statements (DuckDB dialect) of the catalog-matching reports and audits.
 
 Each constant states over ``log_events`` and ``song_catalog`` what the
 DataFrame function of the same name returns.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the star builds and business reports.
+"""SQL statements (DuckDB dialect) of the star builds and business reports.
 
 Each constant states, over the staging tables ``log_events`` and
 ``song_catalog``, what the matching DataFrame function returns.  The

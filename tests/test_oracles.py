@@ -1,4 +1,4 @@
-"""Each job equals the reference SQL that states its result, at sf0.01."""
+"""Each job equals the SQL statement of its result, at sf0.01."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from playmart.plans import activity_sql, catalog_sql, star_sql
 
 from oracle import duck, rows_of, same_rows, sql_rows
 
-# (job, reference SQL, whether row order is part of the result)
+# (job, SQL statement of its result, whether row order is part of the result)
 CASES = [
     (ep.build_users, star_sql.USERS_SQL, False),
     (ep.build_songs, star_sql.SONGS_SQL, False),
@@ -57,7 +57,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_equals_reference_sql(spark, sf_small, job, sql, ordered):
+def test_job_equals_its_sql(spark, sf_small, job, sql, ordered):
     got = rows_of(job(spark, sf_small))
     expected = sql_rows(duck(sf_small), sql)
     assert same_rows(got, expected, ordered), (got[:5], expected[:5])
