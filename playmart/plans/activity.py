@@ -151,7 +151,11 @@ def level_changes(events: DataFrame, bucket_ms: int = ORDER_BUCKET_MS) -> DataFr
 
 
 def upgrade_funnel(events: DataFrame) -> DataFrame:
-    """Listeners who open the upgrade page, submit an upgrade, then appear as paid."""
+    """Listeners who open the upgrade page, submit an upgrade, then appear as paid.
+
+    One row per listener carries the three stage flags; a single global
+    aggregate sums them and the sums are unpivoted into the three stages.
+    """
     rows = _listeners(events).where(F.col("ts").isNotNull())
     per_user = rows.groupBy("userId").agg(
         F.min(F.when(F.col("page") == "Upgrade", F.col("ts"))).alias("first_upgrade"),
@@ -161,25 +165,32 @@ def upgrade_funnel(events: DataFrame) -> DataFrame:
     visited = per_user.where(F.col("first_upgrade").isNotNull())
     # A submit at or after some Upgrade row exists iff the latest submit is
     # not before the earliest Upgrade row.
-    submitters = visited.where(F.col("last_submit") >= F.col("first_upgrade"))
+    submitted = F.coalesce(F.col("last_submit") >= F.col("first_upgrade"), F.lit(False))
     submits = rows.where(F.col("page") == "Submit Upgrade").select("userId", "ts")
     first_submit = (
-        submits.join(submitters.select("userId", "first_upgrade", "last_paid"), "userId")
+        submits.join(visited.where(submitted).select("userId", "first_upgrade"), "userId")
         .where(F.col("ts") >= F.col("first_upgrade"))
-        .groupBy("userId", "last_paid")
+        .groupBy("userId")
         .agg(F.min("ts").alias("first_submit"))
     )
-    paid = first_submit.where(F.col("last_paid") > F.col("first_submit"))
-    counts = (
-        visited.agg(F.count(F.lit(1)).alias("n")).select(F.lit("visited_upgrade").alias("stage"), "n", F.lit(1).alias("o"))
-        .unionByName(submitters.agg(F.count(F.lit(1)).alias("n")).select(F.lit("submitted_upgrade").alias("stage"), "n", F.lit(2).alias("o")))
-        .unionByName(paid.agg(F.count(F.lit(1)).alias("n")).select(F.lit("paid_after_submit").alias("stage"), "n", F.lit(3).alias("o")))
+    flags = visited.join(first_submit, "userId", "left").select(
+        F.lit(1).alias("v"),
+        submitted.cast("int").alias("s"),
+        F.coalesce(F.col("last_paid") > F.col("first_submit"), F.lit(False)).cast("int").alias("p"),
     )
-    first = F.max(F.when(F.col("o") == 1, F.col("n"))).over(Window.partitionBy(F.lit(1)))
-    return counts.select(
+    totals = flags.agg(
+        F.coalesce(F.sum("v"), F.lit(0)).cast("bigint").alias("v"),
+        F.coalesce(F.sum("s"), F.lit(0)).cast("bigint").alias("s"),
+        F.coalesce(F.sum("p"), F.lit(0)).cast("bigint").alias("p"),
+    )
+    stages = totals.selectExpr(
+        "v AS first",
+        "stack(3, 'visited_upgrade', v, 1, 'submitted_upgrade', s, 2, 'paid_after_submit', p, 3) AS (stage, n_users, o)",
+    )
+    return stages.select(
         "stage",
-        F.col("n").cast("bigint").alias("n_users"),
-        F.when(first > 0, F.col("n") / first).alias("share_of_first"),
+        "n_users",
+        F.when(F.col("first") > 0, F.col("n_users") / F.col("first")).alias("share_of_first"),
         "o",
     ).orderBy("o").drop("o")
 
