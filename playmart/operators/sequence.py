@@ -63,8 +63,10 @@ def _part_cols(keys: list[str]) -> list[str]:
     return _key_cols(keys) + ["__seq_bz", _BUCKET]
 
 
-def _bucket_order() -> list[Column]:
-    # NULL buckets sort first, as NULLs do in an ascending order.
+def _bucket_order(descending: bool = False) -> list[Column]:
+    # NULL buckets sort first in an ascending order and last in a descending one.
+    if descending:
+        return [F.asc("__seq_bz"), F.desc(_BUCKET)]
     return [F.desc("__seq_bz"), F.asc(_BUCKET)]
 
 
@@ -80,21 +82,27 @@ def with_previous(
     order: list[str],
     columns: list[str],
     prefix: str = "prev_",
+    descending: bool = False,
 ) -> DataFrame:
     """Add ``prev_<c>``: column ``c`` of the previous row of the same key in ``order``.
 
-    The result keeps the stand-in columns; select the columns you need, or
-    call :func:`drop_prepared`.
+    With ``descending`` the order runs backwards (largest first), so the
+    previous row is the following one in ascending order; the order
+    columns must then hold no NULLs.  The result keeps the stand-in
+    columns; select the columns you need, or call :func:`drop_prepared`.
     """
     rows = prepare(df, keys, bucket)
     part = _part_cols(keys)
-    local_w = Window.partitionBy(*part).orderBy(*order)
+    sort = [F.desc(o) for o in order] if descending else [F.col(o) for o in order]
+    local_w = Window.partitionBy(*part).orderBy(*sort)
     rows = rows.withColumn("__seq_rn", F.row_number().over(local_w))
     for c in columns:
         rows = rows.withColumn(f"__seq_lag_{c}", F.lag(c).over(local_w))
-    last = F.max_by(F.struct(*[F.col(c) for c in columns]), F.struct(*[F.col(o) for o in order]))
+    value = F.struct(*[F.col(c) for c in columns])
+    position = F.struct(*[F.col(o) for o in order])
+    last = F.min_by(value, position) if descending else F.max_by(value, position)
     summary = rows.groupBy(*part).agg(last.alias("__seq_last"))
-    sum_w = Window.partitionBy(*_key_cols(keys)).orderBy(*_bucket_order())
+    sum_w = Window.partitionBy(*_key_cols(keys)).orderBy(*_bucket_order(descending))
     summary = summary.select(*part, F.lag("__seq_last").over(sum_w).alias("__seq_carry"))
     joined = rows.join(summary, part)
     for c in columns:
@@ -127,3 +135,18 @@ def with_running_count(
     return joined.withColumn(out, (F.col("__seq_before") + F.col("__seq_local")).cast("int")).drop(
         "__seq_local", "__seq_before"
     )
+
+
+def with_next(
+    df: DataFrame,
+    keys: list[str],
+    bucket: Column,
+    order: list[str],
+    columns: list[str],
+    prefix: str = "next_",
+) -> DataFrame:
+    """Add ``next_<c>``: column ``c`` of the following row of the same key in ``order``.
+
+    Order columns must hold no NULLs.
+    """
+    return with_previous(df, keys, bucket, order, columns, prefix, descending=True)

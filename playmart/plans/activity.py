@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions import time as tf
 from playmart.functions.text import platform_of_agent, state_of_location
-from playmart.operators.sequence import with_previous, with_running_count
+from playmart.operators.sequence import drop_prepared, with_next, with_previous, with_running_count
 from playmart.plans.star import plays
 
 SESSION_GAP_MS = 30 * 60 * 1000
@@ -312,12 +312,12 @@ def level_runs(events: DataFrame, bucket_ms: int = ORDER_BUCKET_MS) -> DataFrame
     )
     rows = with_previous(rows, ["user_id"], F.expr(f"ts div {int(bucket_ms)}"), ["ts", "event_id"], ["level"])
     starts = rows.where(F.col("prev_level").isNull() | (F.col("prev_level") != F.col("level")))
-    # Run starts are one row per level change, far fewer than events.
-    w = Window.partitionBy("user_id").orderBy("ts", "event_id")
-    runs = starts.select(
+    starts = drop_prepared(starts).select("user_id", "ts", "event_id", "level")
+    # Each run ends where the listener's next run starts.
+    runs = with_next(starts, ["user_id"], F.expr(f"ts div {int(bucket_ms)}"), ["ts", "event_id"], ["ts"])
+    return runs.select(
         "user_id",
         "level",
         tf.start_time("ts").alias("valid_from"),
-        F.lead(tf.start_time("ts")).over(w).alias("valid_to"),
-    )
-    return runs.withColumn("is_current", F.col("valid_to").isNull())
+        tf.start_time("next_ts").alias("valid_to"),
+    ).withColumn("is_current", F.col("valid_to").isNull())

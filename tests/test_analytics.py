@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.operators.sequence import with_previous, with_running_count
+from playmart.operators.sequence import drop_prepared, with_next, with_previous, with_running_count
 from playmart.plans import activity, approx, graph, models, star
 from playmart.sources import tables as src
 
@@ -42,6 +42,13 @@ def test_sequence_helpers_equal_whole_key_windows(spark):
             expected[i] = (prev, run)
             prev = v
     assert {r.id: (r.prev_v, r.run) for r in got.collect()} == expected
+    nxt = with_next(drop_prepared(got), ["k"], F.expr("t div 7"), ["t", "id"], ["v"])
+    following = {}
+    for k, items in by_key.items():
+        ordered = sorted(items)
+        for (t, i, v), after in zip(ordered, ordered[1:] + [None]):
+            following[i] = after[2] if after else None
+    assert {r.id: r.next_v for r in nxt.collect()} == following
 
 
 def test_co_played_pairs_brute_force(events, plays_py):
