@@ -160,3 +160,26 @@ def test_null_ts_on_a_matching_play_fails(spark):
         star.build_songplay(events.unionByName(bad), _catalog(spark)).collect()
     with pytest.raises(Exception, match="NOT NULL"):
         star.build_times(events.unionByName(bad)).collect()
+
+
+def test_hot_name_split_join_equals_plain_join(spark, sf_small):
+    from playmart.sources import tables as src
+
+    events, catalog = src.staging_events(spark, sf_small), src.staging_songs(spark, sf_small)
+    plain = star.songplay_rows(events, catalog)
+    split = star.songplay_rows(events, catalog, split_hot_names=True)
+    assert sorted(plain.collect()) == sorted(split.collect())
+
+
+def test_hot_key_join_spreads_one_key(spark):
+    from playmart.operators.joins import hot_key_join, hot_keys
+
+    # Made-up rows: one key holds most of the left side; a NULL key joins nothing.
+    left = spark.createDataFrame([("hot", i) for i in range(300)] + [("cold", 1), (None, 2)], "k string, v int")
+    right = spark.createDataFrame([("hot", "a"), ("hot", "b"), ("cold", "c"), (None, "d")], "rk string, w string")
+    assert [r.k for r in hot_keys(left, "k", 4).collect()] == ["hot"]
+    got = sorted(tuple(r) for r in hot_key_join(left, right, "k", "rk", partitions=4).select("k", "v", "w").collect())
+    expected = sorted(
+        (k, v, w) for k, v in [("hot", i) for i in range(300)] + [("cold", 1)] for rk, w in [("hot", "a"), ("hot", "b"), ("cold", "c")] if k == rk
+    )
+    assert got == expected
