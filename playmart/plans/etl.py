@@ -163,27 +163,10 @@ def build_star(wh: Warehouse) -> DataFrame:
     return report(wh.spark, rows, "table string, n_rows_added bigint")
 
 
-def run_etl(
-    wh: Warehouse,
-    log_lines: DataFrame,
-    jsonpaths: DataFrame,
-    song_lines: DataFrame,
-    on_error: str = "raise",
-) -> DataFrame:
-    """Load both staging tables, then append the five star tables; no reset.
-
-    ``on_error="raise"`` stops at the first failed step; ``"continue"``
-    records the failure and runs the next steps.  Returns step, status,
-    n_rows_added (and the error text and elapsed seconds).
-    """
+def _run_steps(wh: Warehouse, steps: list, on_error: str) -> DataFrame:
+    """Run named steps in order; report step, status, rows added, error, seconds."""
     if on_error not in ("raise", "continue"):
         raise ValueError("on_error must be 'raise' or 'continue'")
-    for s in WAREHOUSE_TABLES:
-        wh.create(s)
-    steps = [
-        ("staging_events", lambda: load_log_staging(wh, log_lines, jsonpaths)),
-        ("staging_songs", lambda: load_song_staging(wh, song_lines)),
-    ] + [(name, (lambda n=name: append_star_table(wh, n))) for name in star.STAR_BUILDS]
     results = []
     for name, fn in steps:
         t0 = time.time()
@@ -202,6 +185,41 @@ def run_etl(
     )
 
 
+def _load_steps(wh: Warehouse, log_lines: DataFrame, jsonpaths: DataFrame, song_lines: DataFrame) -> list:
+    return [
+        ("staging_events", lambda: load_log_staging(wh, log_lines, jsonpaths)),
+        ("staging_songs", lambda: load_song_staging(wh, song_lines)),
+    ]
+
+
+def load_staging(
+    wh: Warehouse, log_lines: DataFrame, jsonpaths: DataFrame, song_lines: DataFrame, on_error: str = "raise"
+) -> DataFrame:
+    """Append the raw log, then the raw catalog, to staging; each load all or nothing."""
+    wh.create(STAGING_EVENTS)
+    wh.create(STAGING_SONGS)
+    return _run_steps(wh, _load_steps(wh, log_lines, jsonpaths, song_lines), on_error)
+
+
+def run_etl(
+    wh: Warehouse,
+    log_lines: DataFrame,
+    jsonpaths: DataFrame,
+    song_lines: DataFrame,
+    on_error: str = "raise",
+) -> DataFrame:
+    """Load both staging tables, then append the five star tables; no reset.
+
+    ``on_error="raise"`` stops at the first failed step; ``"continue"``
+    records the failure and runs the next steps.  Returns step, status,
+    n_rows_added (and the error text and elapsed seconds).
+    """
+    for s in WAREHOUSE_TABLES:
+        wh.create(s)
+    build_steps = [(name, (lambda n=name: append_star_table(wh, n))) for name in star.STAR_BUILDS]
+    return _run_steps(wh, _load_steps(wh, log_lines, jsonpaths, song_lines) + build_steps, on_error)
+
+
 def warehouse_summary(wh: Warehouse) -> DataFrame:
     """Row count of each of the seven tables (0 for an empty or missing one)."""
     rows = [(s.name, wh.count(s.name)) for s in WAREHOUSE_TABLES]
