@@ -137,12 +137,16 @@ class Warehouse:
         else:
             self.spark.sql(f"CREATE TABLE {self.qualified(table)} USING parquet LOCATION '{location}'")
 
-    def append(self, df: DataFrame, spec: TableSpec) -> int:
-        """Append rows (checked against the spec); returns the number added."""
+    def append(self, df: DataFrame, spec: TableSpec, count: bool = True) -> int | None:
+        """Append rows (checked against the spec); returns the number added.
+
+        With ``count=False`` the table is not counted before and after, and
+        None is returned.
+        """
         if spec.name in self._read_only:
             raise PermissionError(f"{spec.name} is attached read-only")
-        before = self.count(spec.name)
+        before = self.count(spec.name) if count else 0
         checked = enforce_not_null(df.select(*spec.columns), spec)
         checked.write.insertInto(self.qualified(spec.name))
         self.spark.catalog.refreshTable(self.qualified(spec.name))
-        return self.count(spec.name) - before
+        return self.count(spec.name) - before if count else None

@@ -88,7 +88,7 @@ def _append_numbered(wh: Warehouse, rows: DataFrame) -> DataFrame:
     # Numbering a stable input is deterministic, so the written rows and
     # the returned rows are the same without materialising them again.
     numbered = with_identity(rows, STAGING_EVENTS.identity, start=wh.next_id(STAGING_EVENTS), stable=True)
-    wh.append(numbered, STAGING_EVENTS)
+    wh.append(numbered, STAGING_EVENTS, count=False)
     return numbered
 
 
@@ -116,7 +116,7 @@ def load_song_staging(wh: Warehouse, lines: DataFrame) -> DataFrame:
     if not rejects.isEmpty():
         raise jl.LoadRejected(f"staging_songs: {rejects.count()} {jl.describe_rejects(rejects)}")
     rows = jl.accepted(parsed, SONG_FIELDS)
-    wh.append(rows, STAGING_SONGS)
+    wh.append(rows, STAGING_SONGS, count=False)
     return rows
 
 
@@ -126,7 +126,7 @@ def load_log_quarantine(wh: Warehouse, lines: DataFrame, jsonpaths: DataFrame) -
     wh.create(STAGING_EVENTS)
     wh.create(QUARANTINE)
     parsed = stabilize(jl.parse_log_lines(lines, paths))
-    wh.append(jl.rejected(parsed, STAGING_EVENTS.name), QUARANTINE)
+    wh.append(jl.rejected(parsed, STAGING_EVENTS.name), QUARANTINE, count=False)
     return _append_numbered(wh, jl.accepted(parsed, LOG_FIELDS))
 
 
@@ -135,9 +135,9 @@ def load_song_quarantine(wh: Warehouse, lines: DataFrame) -> DataFrame:
     wh.create(STAGING_SONGS)
     wh.create(QUARANTINE)
     parsed = stabilize(jl.parse_song_lines(lines))
-    wh.append(jl.rejected(parsed, STAGING_SONGS.name), QUARANTINE)
+    wh.append(jl.rejected(parsed, STAGING_SONGS.name), QUARANTINE, count=False)
     rows = jl.accepted(parsed, SONG_FIELDS)
-    wh.append(rows, STAGING_SONGS)
+    wh.append(rows, STAGING_SONGS, count=False)
     return rows
 
 
