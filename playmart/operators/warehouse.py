@@ -29,7 +29,8 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.database = database or "playmart_" + hashlib.sha1(self.root.encode()).hexdigest()[:12]
         self._read_only: set[str] = set()
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+        # The database lives under the warehouse root, not in the working directory.
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_database'")
 
     # Names and existence --------------------------------------------------------
 

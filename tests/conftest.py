@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import sys
+import tempfile
 
 import pytest
 
@@ -25,7 +26,13 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    conf = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # Keep the session's default catalog folder out of the working directory.
+        "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="playmart-test-catalog-"),
+    }
+    session = build_session("local[4]", conf=conf)
     yield session
 
 
