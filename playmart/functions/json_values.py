@@ -82,8 +82,12 @@ def value_at(doc: Column, path: str) -> Column:
     return F.variant_get(doc, path, "variant")
 
 
+_WHOLE_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+
+
 def _is_number(kind: Column) -> Column:
-    return kind.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)")
+    # Plain comparisons: this runs for every value of every line.
+    return kind.isin(*_WHOLE_KINDS, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
 
 
 def kind_of(v: Column) -> Column:
@@ -106,9 +110,8 @@ def extract_parts(v: Column, kind: Column, data_type: T.DataType) -> dict[str, C
         parts["dec"] = F.when(kind.isin("DOUBLE", "FLOAT"), F.try_variant_get(v, "$", "decimal(38,9)"))
     elif isinstance(data_type, (T.LongType, T.IntegerType, T.ShortType)):
         # Integer literals, the common case, avoid decimal arithmetic.
-        parts["int"] = F.when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.try_variant_get(v, "$", "bigint"))
-        parts["dec"] = F.when(number & ~kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"),
-                              F.try_variant_get(v, "$", "decimal(38,9)"))
+        parts["int"] = F.when(kind.isin(*_WHOLE_KINDS), F.try_variant_get(v, "$", "bigint"))
+        parts["dec"] = F.when(number & ~kind.isin(*_WHOLE_KINDS), F.try_variant_get(v, "$", "decimal(38,9)"))
     elif isinstance(data_type, T.DoubleType):
         parts["dbl"] = F.when(number, F.try_variant_get(v, "$", "double"))
     else:
