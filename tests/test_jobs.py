@@ -189,3 +189,30 @@ def test_dimension_broadcast_only_while_small(spark, sf_tiny, tmp_path):
     assert "ResolvedHint" in small._jdf.queryExecution().analyzed().toString()
     big = wh.dimension("users", max_bytes=1)
     assert "ResolvedHint" not in big._jdf.queryExecution().analyzed().toString()
+
+
+def test_load_staging_reports_each_load(spark, sf_tiny, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    out = etl.load_staging(
+        wh, src.log_lines(spark, sf_tiny), src.jsonpaths(spark, sf_tiny), src.song_lines(spark, sf_tiny),
+        on_error="continue",
+    )
+    rows = [(r.step, r.status, r.n_rows_added) for r in out.collect()]
+    # The sample's raw files hold rejected lines, so both strict loads fail and add nothing.
+    assert rows == [("staging_events", "failed", 0), ("staging_songs", "failed", 0)]
+    assert wh.count("staging_events") == 0 and wh.count("staging_songs") == 0
+
+
+def test_command_line_query(sf_tiny, tmp_path):
+    import os
+    import subprocess
+    import sys
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = {**os.environ, "PYTHONPATH": root}
+    out = subprocess.run(
+        [sys.executable, "-m", "playmart", "query", "top_songs", "--source", sf_tiny, "--show", "3", "--master", "local[2]"],
+        cwd=str(tmp_path), env=env, capture_output=True, text=True, timeout=600,
+    )
+    assert out.returncode == 0, out.stderr[-2000:]
+    assert "times_listened" in out.stdout
