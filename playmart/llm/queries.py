@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import decontamination, language, mixing, quality, secret_scan
+from playmart.llm import decontamination, language, mixing, page_text, quality, secret_scan, similarity_join
 from playmart.operators.identity import stabilize
 from playmart.sources.tables import table_path
 
@@ -71,3 +71,14 @@ def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
         (F.col("found.n_hit") > 0).alias("contaminated"),
     )
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of each page: page_id, url, text, n_chars."""
+    found = page_text.extract_main_text(read(spark, source_dir, "pages"))
+    return found.select("row.page_id", "row.url", F.col("found").alias("text"), F.length("found").cast("bigint").alias("n_chars"))
+
+
+def shingle_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that links of 90% shared three-word shingles connect."""
+    return similarity_join.near_duplicate_groups(read(spark, source_dir, "documents"), words=3, percent=90)
