@@ -7,7 +7,7 @@ few large arrays.  This moves about the bytes of the hashes themselves.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ def parts_for(values: int) -> int:
 
 def packed(hashes: np.ndarray, payload: Sequence[np.ndarray], parts: int) -> pa.RecordBatch:
     """One row for each part: ``part``, ``c0`` (the hashes) and ``c1``, ... (what belongs to them)."""
-    part = (hashes >> np.uint64(20)) % np.uint64(parts)
+    part = (hashes >> np.uint64(32)) % np.uint64(parts)
     order = np.argsort(part.astype(np.uint16 if parts < 65_536 else np.uint32), kind="stable")
     edges = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
     full = np.flatnonzero(np.diff(edges))
@@ -34,21 +34,20 @@ def packed(hashes: np.ndarray, payload: Sequence[np.ndarray], parts: int) -> pa.
     return pa.RecordBatch.from_arrays(columns, names=["part", *[f"c{i}" for i in range(len(columns) - 1)]])
 
 
-def by_part(
-    table: DataFrame,
-    pack: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-    types: Sequence[np.dtype],
-    schema: str,
-    function: Callable[..., pa.Table],
-) -> DataFrame:
-    """Apply ``function`` to the arrays of each part.
+def packed_schema(payload: int) -> str:
+    """The DDL schema of ``packed`` rows with so many columns beside the hashes."""
+    return ", ".join(["part int", *[f"c{i} binary" for i in range(payload + 1)]])
 
-    ``pack`` turns batches of ``table`` into rows of ``packed``; ``types``
-    are the types of the hashes and of what belongs to them.
+
+def by_part(rows: DataFrame, types: Sequence[type], schema: str, function: Callable[..., pa.Table | pa.RecordBatch]) -> DataFrame:
+    """Apply ``function`` to the arrays of each part of ``packed`` rows.
+
+    ``types`` are the types of the hashes and of what belongs to them.  The
+    function can return ``packed`` rows again, to bring other hashes together.
     """
-    columns = ", ".join(["part int", *[f"c{i} binary" for i in range(len(types))]])
 
     def unpack(group: pa.Table) -> pa.Table:
-        return function(*[np.frombuffer(b"".join(group.column(f"c{i}").to_pylist()), t) for i, t in enumerate(types)])
+        out = function(*[np.frombuffer(b"".join(group.column(f"c{i}").to_pylist()), t) for i, t in enumerate(types)])
+        return pa.Table.from_batches([out]) if isinstance(out, pa.RecordBatch) else out
 
-    return table.mapInArrow(pack, columns).groupBy("part").applyInArrow(unpack, schema)
+    return rows.groupBy("part").applyInArrow(unpack, schema)

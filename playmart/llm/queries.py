@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import decontamination, language, mixing, page_text, quality, secret_scan, similarity_join
+from playmart.llm import decontamination, language, mixing, page_text, quality, repeated_passages, secret_scan, similarity_join
 from playmart.operators.identity import stabilize
 from playmart.sources.tables import table_path
 
@@ -82,3 +82,10 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 def shingle_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that links of 90% shared three-word shingles connect."""
     return similarity_join.near_duplicate_groups(read(spark, source_dir, "documents"), words=3, percent=90)
+
+
+def unrepeated_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What removing passages of 50 bytes that earlier documents have leaves of each document."""
+    found = repeated_passages.remove_repeats(read(spark, source_dir, "documents"), with_text=False)
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), "kept_sha256")

@@ -28,14 +28,13 @@ from pyspark.sql import functions as F
 
 from playmart.llm.annotate import annotate, quoted
 from playmart.llm.components import connected_components
-from playmart.llm.hash_ranges import by_part, packed, parts_for
+from playmart.llm.hash_ranges import by_part, packed, packed_schema, parts_for
 from playmart.llm.text_arrays import SPACE_SEPARATED, mix, shingle_sets, slices, text_bytes, word_hashes
 from playmart.operators.identity import stabilize
 
 FAMILY_SHINGLES = 4_000_000
 #: The share of the hash space that shows which documents can have a partner.
 SHOWN = np.uint64(1 << 62)
-U8 = np.dtype(np.uint64)
 
 
 def text_sets(texts: pa.Array, words: int):
@@ -57,16 +56,16 @@ def _missing(size: int | np.ndarray, percent: int):
     return size * (100 - percent) // 100
 
 
-def _owners_of_shared(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct (hash, owner) pairs and how many owners each hash has."""
+def _distinct_owners(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct (hash, owner) pairs, as places of their first rows, and how many owners each hash has."""
     order = np.lexsort((owners, hashes))
     hashes, owners = hashes[order], owners[order]
     new = np.ones(len(hashes), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])
-    hashes, owners = hashes[new], owners[new]
+    hashes = hashes[new]
     first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])) if len(hashes) else np.empty(0, int)
     counts = np.diff(np.append(first, len(hashes)))
-    return hashes, owners, np.repeat(counts, counts)
+    return order[new], np.repeat(counts, counts)
 
 
 def possible_partners(docs: DataFrame, sets: DataFrame, text: str, words: int, percent: int) -> DataFrame:
@@ -81,17 +80,21 @@ def possible_partners(docs: DataFrame, sets: DataFrame, text: str, words: int, p
                 if len(own):
                     seen.setdefault(set_key(own), own[: np.searchsorted(own, SHOWN)])
             if seen:
-                owners = np.repeat(np.array(list(seen), np.int64), [len(x) for x in seen.values()])
+                owners = np.repeat(np.array(list(seen), np.int64).view(np.uint64), [len(x) for x in seen.values()])
                 yield packed(np.concatenate(list(seen.values())), [owners], parts)
 
     def count(hashes, owners):
-        _, owners, holders = _owners_of_shared(hashes, owners)
-        key, at = np.unique(owners, return_inverse=True)
-        shared = np.bincount(at, holders > 1, len(key)).astype(np.int64)
-        return pa.table({"key": key, "own": np.bincount(at, minlength=len(key)) - shared})
+        places, holders = _distinct_owners(hashes, owners)
+        owners, alone = np.unique(owners[places[holders == 1]], return_counts=True)
+        return packed(owners, [alone], parts)
 
-    texts = docs.select(F.col(quoted(text)).cast("string").alias("text"))
-    alone = by_part(texts, pack, (U8, np.dtype(np.int64)), "key bigint, own bigint", count).groupBy("key").agg(F.sum("own").alias("own"))
+    def add(owners, alone):
+        keys, at = np.unique(owners, return_inverse=True)
+        return pa.table({"key": keys.view(np.int64), "own": np.bincount(at, alone, len(keys)).astype(np.int64)})
+
+    texts = docs.select(F.col(quoted(text)).cast("string").alias("text")).mapInArrow(pack, packed_schema(1))
+    counts = by_part(texts, (np.uint64, np.uint64), packed_schema(1), count)
+    alone = by_part(counts, (np.uint64, np.int64), "key bigint, own bigint", add)
     # A set that is too small to allow for any difference has equal sets as its only partners.
     least = -(-percent // (100 - percent))
     return sets.where(F.col("size") >= least).join(alone, "key", "left").where(
@@ -106,45 +109,37 @@ def families(full: DataFrame, percent: int) -> DataFrame:
     def pack(batches):
         for batch in batches:
             if batch.num_rows:
-                hashes = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint64)
-                sizes = [len(x) // 8 for x in batch.column(1).to_pylist()]
-                yield packed(hashes, [np.repeat(batch.column(0).to_numpy(), sizes)], parts)
-
-    def shared(hashes, owners):
-        hashes, owners, holders = _owners_of_shared(hashes, owners)
-        keep = holders > 1
-        hashes, owners, holders = hashes[keep], owners[keep], holders[keep].astype(np.uint32)
-        order = np.argsort(owners, kind="stable")
-        hashes, owners, holders = hashes[order], owners[order], holders[order]
-        first = np.flatnonzero(np.diff(owners, prepend=owners[:1] - 1)) if len(owners) else np.empty(0, int)
-        ends = np.append(first[1:], len(owners)).tolist()
-        cut = lambda x: pa.array([x[a:b].tobytes() for a, b in zip(first.tolist(), ends)], pa.binary())
-        return pa.table({"key": owners[first], "hashes": cut(hashes), "holders": cut(holders)})
-
-    found = by_part(full.select("key", "shingles"), pack, (U8, np.dtype(np.int64)), "key bigint, hashes binary, holders binary", shared)
-    gathered = found.groupBy("key").agg(F.collect_list(F.struct("hashes", "holders")).alias("found")).join(full.select("key", "size"), "key")
-
-    def prefixes(batches):
+                sizes = batch.column(1).to_numpy()
+                hashes = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint64)
+                owners = batch.column(0).to_numpy().view(np.uint64)
+                yield packed(hashes, [np.repeat(owners, sizes), np.repeat(sizes.astype(np.uint32), sizes)], parts)
+
+    def shared(hashes, owners, sizes):
+        """The shingles that several sets have, on their way back to these sets."""
+        places, holders = _distinct_owners(hashes, owners)
+        places, holders = places[holders > 1], holders[holders > 1]
+        return packed(owners[places], [hashes[places], holders.astype(np.uint32), sizes[places]], parts)
+
+    def prefixes(owners, hashes, holders, sizes):
         """The first shingles of each set, from rare to common, as far as another set has them."""
-        for batch in batches:
-            keys, sizes, groups, tokens = [], [], [], []
-            for key, found, size in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                hashes = np.frombuffer(b"".join(x["hashes"] for x in found), np.uint64)
-                holders = np.frombuffer(b"".join(x["holders"] for x in found), np.uint32)
-                # The set's own shingles are the rarest, so they come first.
-                length = _missing(size, percent) + 1 - (size - len(hashes))
-                if length > 0:
-                    prefix = hashes[np.lexsort((hashes, holders))[:length]]
-                    keys.append(key)
-                    sizes.append(size)
-                    groups.append(set_key(np.append(prefix, np.uint64(size))))
-                    tokens.append(prefix.view(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), pa.array(groups, pa.int64()), pa.array(tokens, pa.list_(pa.int64()))],
-                names=["key", "size", "prefix", "tokens"],
-            )
-
-    rows = stabilize(gathered.select("key", "found", "size").mapInArrow(prefixes, "key bigint, size bigint, prefix bigint, tokens array<bigint>"))
+        order = np.lexsort((hashes, holders, owners))
+        owners, hashes, sizes = owners[order], hashes[order], sizes[order]
+        first = np.flatnonzero(np.concatenate([[True], owners[1:] != owners[:-1]])) if len(owners) else np.empty(0, int)
+        rows = []
+        for a, b in zip(first.tolist(), [*first[1:].tolist(), len(owners)]):
+            size = int(sizes[a])
+            # The set's own shingles are the rarest, so they come first.
+            length = _missing(size, percent) + 1 - (size - (b - a))
+            if length > 0:
+                prefix = hashes[a:b][:length]
+                rows.append((int(owners[a].view(np.int64)), size, set_key(np.append(prefix, np.uint64(size))), prefix.view(np.int64)))
+        types = {"key": pa.int64(), "size": pa.int64(), "prefix": pa.int64(), "tokens": pa.list_(pa.int64())}
+        return pa.table({name: pa.array([r[i] for r in rows], t) for i, (name, t) in enumerate(types.items())})
+
+    dealt = full.select("key", "size", "shingles").mapInArrow(pack, packed_schema(2))
+    back = by_part(dealt, (np.uint64, np.uint64, np.uint32), packed_schema(3), shared)
+    found = by_part(back, (np.uint64, np.uint64, np.uint32, np.uint32), "key bigint, size bigint, prefix bigint, tokens array<bigint>", prefixes)
+    rows = stabilize(found)
     # One row for each group of sets with the same prefix and size, then one for each shingle and size.
     groups = rows.groupBy("prefix").agg(F.first("size").alias("size"), F.first("tokens").alias("tokens"))
     places = groups.select("prefix", "size", F.explode("tokens").alias("token"))
@@ -154,7 +149,6 @@ def families(full: DataFrame, percent: int) -> DataFrame:
     fits = F.col("last_size") * 100 >= F.col("size") * percent
     links = places.join(sized, ["token", "size"]).select(F.col("prefix").alias("a"), F.col("first").alias("b"))
     links = links.union(chained.where(fits).select("first", "last"))
-    alone = rows.select(F.col("prefix").alias("node"))
     named = connected_components(links)
     return (
         rows.select("key", F.col("prefix").alias("node"))

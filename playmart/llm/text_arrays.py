@@ -89,6 +89,13 @@ def slices(offsets: np.ndarray, most: int = SLICE_BYTES) -> Iterator[tuple[int,
         i = j
 
 
+def byte_sums(raw: np.ndarray, lower: bool = False) -> np.ndarray:
+    """Running sums from which the hash of any run of bytes follows by one subtraction."""
+    sums = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum((_LOWER_VALUES if lower else _VALUES)[raw] * powers(len(raw) + 1)[0][:-1], out=sums[1:])
+    return sums
+
+
 def word_hashes(raw: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray, lower: bool) -> tuple[np.ndarray, ...]:
     """Every word of some documents: hashes, first bytes, ends, and bounds by document.
 
@@ -103,9 +110,7 @@ def word_hashes(raw: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray, lo
     first[edges] = inside[1:-1][edges]
     last[edges - 1] = inside[1:-1][edges - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    up, down = powers(len(raw) + 1)
-    sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum((_LOWER_VALUES if lower else _VALUES)[raw] * up[:-1], out=sums[1:])
+    sums, down = byte_sums(raw, lower), powers(len(raw) + 1)[1]
     hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
     return hashes, starts, ends, np.searchsorted(starts, offsets)
 
