@@ -21,14 +21,18 @@ def parts_for(values: int) -> int:
     return 1 + int(values) // PART_VALUES
 
 
-def packed(hashes: np.ndarray, payload: Sequence[np.ndarray], parts: int) -> pa.RecordBatch:
-    """One row for each part: ``part``, ``c0`` (the hashes) and ``c1``, ... (what belongs to them)."""
+def packed(hashes: np.ndarray, payload: Sequence[np.ndarray], parts: int, kept: type = np.uint64) -> pa.RecordBatch:
+    """One row for each part: ``part``, ``c0`` (the hashes) and ``c1``, ... (what belongs to them).
+
+    The part comes from the upper half of a hash, so ``kept=np.uint32`` still
+    tells hashes of a part apart, but for rare collisions.
+    """
     part = (hashes >> np.uint64(32)) % np.uint64(parts)
     order = np.argsort(part.astype(np.uint16 if parts < 65_536 else np.uint32), kind="stable")
     edges = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
     full = np.flatnonzero(np.diff(edges))
     columns = [pa.array(full.astype(np.int32))]
-    for values in (hashes, *payload):
+    for values in (hashes.astype(kept), *payload):
         values = values[order]
         columns.append(pa.array([values[edges[p] : edges[p + 1]].tobytes() for p in full.tolist()], pa.binary()))
     return pa.RecordBatch.from_arrays(columns, names=["part", *[f"c{i}" for i in range(len(columns) - 1)]])

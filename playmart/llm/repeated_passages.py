@@ -33,6 +33,7 @@ from playmart.llm.text_arrays import byte_sums, mix, powers, slices, text_bytes
 GRAM = 24
 RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start bigint, end bigint>>, kept_sha256 string, kept binary"
 PENDING = np.uint64(1)
+NO_ID = -(1 << 63)
 
 
 @dataclass
@@ -115,10 +116,12 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     Returns ``doc_id``, ``n_bytes``, ``spans`` (the removed runs, in bytes,
     ends exclusive), ``kept_sha256`` and, if ``with_text``, ``kept``: the
     bytes left, which can begin or end inside a character.  A null text is
-    empty.  Rows with equal ids never remove anything from each other, and
-    rows with a null id neither lose nor take anything.
+    empty.  A null id counts as the smallest.  Rows with equal ids never remove
+    anything from each other.
     """
-    texts = docs.select(F.col(quoted(id_column)).cast("bigint").alias("doc_id"), F.coalesce(F.col(quoted(text)).cast("string"), F.lit("")).alias("text"))
+    # Ids that Spark knows to be there let both joins below share one shuffle of the texts.
+    known_id = F.coalesce(F.col(quoted(id_column)).cast("bigint"), F.lit(NO_ID))
+    texts = docs.select(known_id.alias("doc_id"), F.coalesce(F.col(quoted(text)).cast("string"), F.lit("")).alias("text"))
     parts = parts_for((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 14)
 
     def shards(ids, column):
@@ -139,7 +142,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
             if found:
                 digits, codes, ids = (np.concatenate(x) for x in zip(*found))
                 known = settled(codes, ids)
-                yield packed(np.where(known, _home(ids), digits), [codes, ids, known], parts)
+                yield packed(np.where(known, _home(ids), digits), [codes, ids, known], parts, np.uint32)
 
     def sort_runs(digits, codes, ids, known):
         """Runs an earlier document has, and those whose windows the second pass must tell apart."""
@@ -159,8 +162,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
         ids, codes = (np.concatenate(x) for x in zip(*out))
         return packed(_home(ids), [ids, codes], parts)
 
-    entries = texts.where("doc_id IS NOT NULL").mapInArrow(first_pass, packed_schema(3))
-    runs = _by_document(by_part(entries, (np.uint64, np.uint64, np.int64, np.bool_), packed_schema(2), sort_runs), "runs")
+    entries = texts.mapInArrow(first_pass, packed_schema(3))
+    runs = _by_document(by_part(entries, (np.uint32, np.uint64, np.int64, np.bool_), packed_schema(2), sort_runs), "runs")
 
     def second_pass(batches):
         """The windows of pending runs as entries of (hash, id, settled)."""
@@ -233,4 +236,5 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
         .join(windows, F.col("doc_id") == F.col("of"), "left")
         .select("doc_id", "text", "runs", "windows")
         .mapInArrow(remove, RESULT)
+        .withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
     )
