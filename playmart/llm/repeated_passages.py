@@ -23,6 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -106,6 +107,19 @@ def _home(ids: np.ndarray) -> np.ndarray:
     return mix(ids.view(np.uint64))
 
 
+def compressed(batches):
+    """Texts as compressed bytes, for the way to their documents' marks."""
+    pack = zstandard.ZstdCompressor(level=1)
+    for batch in batches:
+        texts = [pack.compress(x) for x in batch.column(1).cast(pa.binary()).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary())], names=["doc_id", "text"])
+
+
+def uncompressed(column: pa.Array) -> pa.Array:
+    unpack = zstandard.ZstdDecompressor()
+    return pa.array([unpack.decompress(x) for x in column.to_pylist()], pa.large_binary())
+
+
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text", length: int = 50, with_text: bool = True) -> DataFrame:
     """What is left of each document without the passages of earlier ones.
 
@@ -119,9 +133,10 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     empty.  A null id counts as the smallest.  Rows with equal ids never remove
     anything from each other.
     """
-    # Ids that Spark knows to be there let both joins below share one shuffle of the texts.
     known_id = F.coalesce(F.col(quoted(id_column)).cast("bigint"), F.lit(NO_ID))
     texts = docs.select(known_id.alias("doc_id"), F.coalesce(F.col(quoted(text)).cast("string"), F.lit("")).alias("text"))
+    # Ids that Spark knows to be there let both joins below share one shuffle of the texts.
+    carried = texts.mapInArrow(compressed, "doc_id bigint, text binary").withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID)))
     parts = parts_for((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 14)
 
     def shards(ids, column):
@@ -169,7 +184,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
         """The windows of pending runs as entries of (hash, id, settled)."""
         for batch in batches:
             marks, at, found = batch.column(2).to_pylist(), 0, []
-            for ids, _, own, sums in shards(batch.column(0).to_numpy(), batch.column(1)):
+            for ids, _, own, sums in shards(batch.column(0).to_numpy(), uncompressed(batch.column(1))):
                 if sums is not None:
                     own_runs, hashes = window_runs(sums, own, length), window_hashes(sums, length)
                     edges = np.searchsorted(own_runs.docs, np.arange(len(ids) + 1))
@@ -192,14 +207,14 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
         later = settled(np.where(known, own, hashes), ids) | known
         return packed(_home(ids[later]), [ids[later], np.where(known, own, hashes)[later]], parts)
 
-    marked = texts.join(runs, F.col("doc_id") == F.col("of")).select("doc_id", "text", "runs")
+    marked = carried.join(runs, F.col("doc_id") == F.col("of")).select("doc_id", "text", "runs")
     entries = marked.mapInArrow(second_pass, packed_schema(3))
     windows = _by_document(by_part(entries, (np.uint64, np.uint64, np.int64, np.bool_), packed_schema(2), sort_windows), "windows")
 
     def remove(batches):
         for batch in batches:
             run_marks, window_marks, at, rows = batch.column(2).to_pylist(), batch.column(3).to_pylist(), 0, []
-            for ids, part, own, sums in shards(np.arange(batch.num_rows), batch.column(1)):
+            for ids, part, own, sums in shards(np.arange(batch.num_rows), uncompressed(batch.column(1))):
                 gone = np.zeros(len(part) + 1, np.int32)
                 if sums is not None and any(run_marks[at : at + len(ids)]):
                     own_runs, hashes = window_runs(sums, own, length), window_hashes(sums, length)
@@ -231,7 +246,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
             )
 
     return (
-        texts.join(runs, F.col("doc_id") == F.col("of"), "left")
+        carried.join(runs, F.col("doc_id") == F.col("of"), "left")
         .drop("of")
         .join(windows, F.col("doc_id") == F.col("of"), "left")
         .select("doc_id", "text", "runs", "windows")
