@@ -509,27 +509,39 @@ def resume_etl_after_stop(spark, source_dir):
 # Streaming ----------------------------------------------------------------------------
 
 
+def _arriving(spark, source_dir, name):
+    """The folder to stream a stored table from, and the file name to keep there.
+
+    A table in part files has a folder of its own.  A table in one file is
+    picked by name from the source folder, since a stream reads folders only.
+    """
+    row = spark.read.parquet(src.table_path(source_dir, name)).select("_metadata.file_path").first()
+    single = row is not None and row[0].endswith(f"/{name}.parquet")
+    return (source_dir, f"{name}.parquet") if single else (src.table_path(source_dir, name), None)
+
+
 def stream_log_ingest(spark, source_dir):
     """Stream the raw log lines into staging exactly once; return the staged rows."""
+    folder, pattern = _arriving(spark, source_dir, "log_lines")
     root = scratch_path(spark, "stream")
-    return streaming.ingest_log_stream(
-        spark, source_dir, src.jsonpaths(spark, source_dir), root, pattern="log_lines.parquet"
-    )
+    return streaming.ingest_log_stream(spark, folder, src.jsonpaths(spark, source_dir), root, pattern=pattern)
 
 
 def stream_play_counts(spark, source_dir):
-    return streaming.play_counts_stream(spark, source_dir, scratch_path(spark, "stream"), pattern="log_events.parquet")
+    folder, pattern = _arriving(spark, source_dir, "log_events")
+    return streaming.play_counts_stream(spark, folder, scratch_path(spark, "stream"), pattern=pattern)
 
 
 def stream_windowed_plays(spark, source_dir):
-    return streaming.windowed_plays_stream(
-        spark, source_dir, scratch_path(spark, "stream"), pattern="log_events.parquet"
-    )
+    folder, pattern = _arriving(spark, source_dir, "log_events")
+    return streaming.windowed_plays_stream(spark, folder, scratch_path(spark, "stream"), pattern=pattern)
 
 
 def stream_sessionize(spark, source_dir):
-    return streaming.sessionize_stream(spark, source_dir, scratch_path(spark, "stream"), pattern="log_events.parquet")
+    folder, pattern = _arriving(spark, source_dir, "log_events")
+    return streaming.sessionize_stream(spark, folder, scratch_path(spark, "stream"), pattern=pattern)
 
 
 def stream_dedup_lines(spark, source_dir):
-    return streaming.dedup_lines_stream(spark, source_dir, scratch_path(spark, "stream"), pattern="log_lines.parquet")
+    folder, pattern = _arriving(spark, source_dir, "log_lines")
+    return streaming.dedup_lines_stream(spark, folder, scratch_path(spark, "stream"), pattern=pattern)

@@ -2,13 +2,13 @@
 
 A global ``row_number()`` would pull every row into one task, and
 ``monotonically_increasing_id`` alone leaves gaps of 2**33 between
-partitions.  Instead the rows are first made stable by writing them to
-the shared checkpoint folder (so a lost executor rereads exactly the same
-partitions),
-each partition is counted, and the running total of earlier partitions'
-counts is added to the position within the partition.  The per-partition
-offsets table has one row per partition, so it is broadcast with a size
-bound that does not grow with the data.
+partitions.  Instead each row is written to the shared checkpoint folder
+together with its partition and its place there.  The running total of the
+earlier partitions' counts is then added to the stored place.  Numbers depend
+on nothing but the stored columns, so it does not matter how the files are
+split when they are read, or whether the cluster has changed in between.
+The table of offsets has one row per written partition, so its size does not
+grow with the rows.
 """
 
 from __future__ import annotations
@@ -35,29 +35,18 @@ def stabilize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def with_identity(df: DataFrame, column: str, start: int = 0, stable: bool = False) -> DataFrame:
+def with_identity(df: DataFrame, column: str, start: int = 0) -> DataFrame:
     """Prepend ``column`` numbering the rows ``start``, ``start + 1``, ... densely.
 
-    The order is that of the (checkpointed) partitions.  Pass
-    ``stable=True`` when ``df`` is already checkpointed or read from
-    stored files.
+    The order is that of the partitions when the rows are written.
     """
-    spark = df.sparkSession
-    base = df if stable else stabilize(df)
-    tagged = base.withColumn("__mid", F.monotonically_increasing_id())
-    tagged = tagged.withColumn("__part", F.shiftright("__mid", _POS_BITS)).withColumn(
-        "__pos", F.col("__mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1))
-    )
-    counts = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n")).collect()
-    offsets = []
-    running = start
-    for row in sorted(counts, key=lambda r: r["__part"]):
-        offsets.append((row["__part"], running))
-        running += row["__n"]
-    if not offsets:
-        return base.select(F.lit(None).cast("bigint").alias(column), *base.columns).limit(0)
-    offset_df = spark.createDataFrame(offsets, "__part bigint, __offset bigint")
-    numbered = tagged.join(F.broadcast(offset_df), "__part").select(
-        (F.col("__offset") + F.col("__pos")).alias(column), *[F.col(c) for c in base.columns]
-    )
-    return numbered
+    base = stabilize(df.withColumn("__mid", F.monotonically_increasing_id()))
+    part = F.shiftright("__mid", _POS_BITS)
+    place = F.col("__mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1))
+    offsets, running = [], start
+    for number, count in sorted(base.groupBy(part).count().collect()):
+        offsets.append((number, running))
+        running += count
+    offset_df = df.sparkSession.createDataFrame(offsets, "__part bigint, __offset bigint")
+    numbered = base.withColumn("__part", part).join(F.broadcast(offset_df), "__part")
+    return numbered.select((F.col("__offset") + place).alias(column), *[F.col(c) for c in df.columns])

@@ -87,7 +87,7 @@ def create_missing_tables(wh: Warehouse) -> DataFrame:
 def _append_numbered(wh: Warehouse, rows: DataFrame) -> DataFrame:
     # Numbering a stable input is deterministic, so the written rows and
     # the returned rows are the same without materialising them again.
-    numbered = with_identity(rows, STAGING_EVENTS.identity, start=wh.next_id(STAGING_EVENTS), stable=True)
+    numbered = with_identity(rows, STAGING_EVENTS.identity, start=wh.next_id(STAGING_EVENTS))
     wh.append(numbered, STAGING_EVENTS, count=False)
     return numbered
 

@@ -86,7 +86,7 @@ def ingest_log_stream(
         # Each batch numbers its rows in its own range, so ids stay distinct
         # without reading what earlier batches committed.
         start = batch_id << BATCH_ID_BITS
-        staged = with_identity(jl.accepted(parsed, LOG_FIELDS), "event_id", start=start, stable=True)
+        staged = with_identity(jl.accepted(parsed, LOG_FIELDS), "event_id", start=start)
         ledger.commit(
             unit,
             batch_id,
@@ -108,7 +108,10 @@ def quarantined(spark: SparkSession, root: str) -> DataFrame:
 def _update_sink(ledger: Ledger):
     def handle(batch: DataFrame, batch_id: int) -> None:
         unit = f"batch-{batch_id:012d}"
-        if not ledger.is_committed(unit):
+        if ledger.is_committed(unit):
+            # A restart repeats a batch whose results are stored; reading all of it lets the state store catch up.
+            batch.write.format("noop").mode("overwrite").save()
+        else:
             ledger.commit(unit, batch_id, {"updates": batch})
 
     return handle
