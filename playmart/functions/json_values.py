@@ -31,13 +31,6 @@ _INT_RANGE = {
     "smallint": (-(2**15), 2**15 - 1),
 }
 
-# String literals, then everything that is not a bracket.
-_JSON_STRING = r'"[^"\\]*(?:\\.[^"\\]*)*"'
-_NOT_BRACKET = r"[^\[\]{}]"
-_INNER_PAIR = r"\{\}|\[\]"
-_MAX_DEPTH = 8
-
-
 @dataclass(frozen=True)
 class Converted:
     value: Column
@@ -55,25 +48,21 @@ def single_object_reason(line: Column, doc: Column) -> Column:
     ``try_parse_json`` stops after the first value, so text after it
     (a second object, stray characters) must be found separately.  A line
     that starts with ``{``, ends with ``}`` and holds no other ``}`` is one
-    object whenever it parses: the common, flat case needs no regex.
-    Other lines have their bracket skeleton reduced: without string
-    literals, the characters after the opening brace must close it exactly
-    once, at the very end.
+    object whenever it parses: the common, flat case.  Any other line is
+    put in an array in front of its own digest.  The digest is the second
+    element only if the line is one whole value, however deeply it nests.
     """
     n_close = F.length(line) - F.length(F.replace(line, F.lit("}"), F.lit("")))
     flat = line.startswith("{") & line.endswith("}") & (n_close == 1)
-    stripped = F.regexp_replace(line, _JSON_STRING, "")
-    skeleton = F.regexp_replace(stripped, _NOT_BRACKET, "")
-    inner = F.substring(skeleton, F.lit(2), F.greatest(F.length(skeleton) - 2, F.lit(0)))
-    for _ in range(_MAX_DEPTH):
-        inner = F.regexp_replace(inner, _INNER_PAIR, "")
-    wrapped = stripped.rlike(r"^[ \t\r\n]*\{.*\}[ \t\r\n]*$")
+    digest = F.md5(line.cast("binary"))
+    sealed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"'), digest, F.lit('"]')))
+    alone = F.try_variant_get(sealed, "$[1]", "string").eqNullSafe(digest)
     return (
         F.when(line.isNull(), F.lit("empty line"))
         .when(doc.isNull(), F.lit("not valid JSON"))
         .when(flat, F.lit(None).cast("string"))
-        .when(~wrapped, F.lit("not a JSON object"))
-        .when((skeleton != "{}") & (inner != ""), F.lit("more than one JSON value on the line"))
+        .when(~line.rlike(r"^[ \t\r\n]*\{"), F.lit("not a JSON object"))
+        .when(~alone, F.lit("text after the JSON object"))
     )
 
 
@@ -95,6 +84,22 @@ def kind_of(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
+def plain_decimal(text: Column) -> Column:
+    """A double's text without exponent or empty fraction: ``1.0E-5`` gives ``0.00001``, ``5.0`` gives ``5``."""
+    part = lambda i: F.regexp_extract(text, r"^(-?)(\d)\.(\d+?)0*E(-?\d+)$", i)
+    sign, first, power = part(1), part(2), part(4).try_cast("int")
+    rest = F.regexp_replace(part(3), "^0$", "")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), first, rest)
+    whole = F.concat(sign, first, F.rpad(rest, power, "0"))
+    tail = F.substring(rest, power + 1, F.length(rest))
+    return (
+        F.when(~text.contains("E"), F.regexp_replace(text, r"\.0$", ""))
+        .when(power < 0, small)
+        .when(F.length(rest) <= power, whole)
+        .otherwise(F.concat(whole, F.lit("."), tail))
+    )
+
+
 def extract_parts(v: Column, kind: Column, data_type: T.DataType) -> dict[str, Column]:
     """The typed readings of VARIANT ``v`` (of JSON type ``kind``) for ``data_type``.
 
@@ -107,11 +112,14 @@ def extract_parts(v: Column, kind: Column, data_type: T.DataType) -> dict[str, C
     parts = {"kind": kind, "isnull": v.isNull()}
     if isinstance(data_type, T.StringType):
         parts["text"] = F.when(number | kind.isin("STRING", "BOOLEAN"), F.try_variant_get(v, "$", "string"))
-        parts["dec"] = F.when(kind.isin("DOUBLE", "FLOAT"), F.try_variant_get(v, "$", "decimal(38,9)"))
     elif isinstance(data_type, (T.LongType, T.IntegerType, T.ShortType)):
         # Integer literals, the common case, avoid decimal arithmetic.
         parts["int"] = F.when(kind.isin(*_WHOLE_KINDS), F.try_variant_get(v, "$", "bigint"))
         parts["dec"] = F.when(number & ~kind.isin(*_WHOLE_KINDS), F.try_variant_get(v, "$", "decimal(38,9)"))
+        # The decimal above is rounded, so a fraction is looked for in the value itself.
+        exact = F.try_variant_get(v, "$", "string").rlike(r"\.\d*[1-9]")
+        double = F.try_variant_get(v, "$", "double")
+        parts["fraction"] = F.when(kind.startswith("DECIMAL"), exact).when(kind.isin("DOUBLE", "FLOAT"), F.rint(double) != double)
     elif isinstance(data_type, T.DoubleType):
         parts["dbl"] = F.when(number, F.try_variant_get(v, "$", "double"))
     else:
@@ -125,11 +133,10 @@ def convert(parts: dict[str, Column], name: str, data_type: T.DataType) -> Conve
     is_null = parts["isnull"] | (kind == "VOID")
     is_number = _is_number(kind)
     if isinstance(data_type, T.StringType):
-        dec = parts["dec"]
-        integral_double = kind.isin("DOUBLE", "FLOAT") & dec.isNotNull() & (dec == F.floor(dec))
         value = (
             F.when(is_null, F.lit(None).cast("string"))
-            .when(integral_double, dec.cast("decimal(38,0)").cast("string"))
+            # Inside transform the long expression is not part of every column's generated code.
+            .when(kind.isin("DOUBLE", "FLOAT"), F.transform(F.array(parts["text"]), plain_decimal)[0])
             .when(is_number | kind.isin("STRING", "BOOLEAN"), parts["text"])
         )
         fits = is_null | kind.isin("STRING", "BOOLEAN") | is_number
@@ -138,7 +145,7 @@ def convert(parts: dict[str, Column], name: str, data_type: T.DataType) -> Conve
         sql_type = data_type.simpleString()
         lo, hi = _INT_RANGE[sql_type]
         whole, dec = parts["int"], parts["dec"]
-        dec_integral = dec.isNotNull() & (dec == F.floor(dec))
+        dec_integral = dec.isNotNull() & ~parts["fraction"]
         integral = whole.isNotNull() | dec_integral
         as_long = F.coalesce(whole, F.when(dec_integral & (dec >= F.lit(-(2**63))) & (dec <= F.lit(2**63 - 1)), dec.cast("bigint")))
         in_range = F.when(

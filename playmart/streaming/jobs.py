@@ -34,10 +34,6 @@ from playmart.sources import json_load as jl
 from playmart.sources.tables import LINES_SCHEMA
 
 
-# Rows per micro-batch are numbered below 2**32 within the batch's id range.
-BATCH_ID_BITS = 32
-
-
 def read_arriving(
     spark: SparkSession, path: str, schema, max_files: int | None = None, pattern: str | None = None
 ) -> DataFrame:
@@ -83,9 +79,8 @@ def ingest_log_stream(
         if ledger.is_committed(unit):
             return
         parsed = stabilize(jl.parse_log_lines(batch.select("file_path", "line_no", "line"), paths))
-        # Each batch numbers its rows in its own range, so ids stay distinct
-        # without reading what earlier batches committed.
-        start = batch_id << BATCH_ID_BITS
+        # Ids go on after the rows of all earlier batches, which the commit records count.
+        start = ledger.total_rows("staging_events")
         staged = with_identity(jl.accepted(parsed, LOG_FIELDS), "event_id", start=start)
         ledger.commit(
             unit,

@@ -69,6 +69,23 @@ def test_conversions(spark):
     assert rows[6].artist == "café été  "
 
 
+def test_numbers_keep_their_exact_value(spark):
+    line = '{"artist":%s,"sessionId":1,"userId":"u","ts":%s}'
+    texts = {"1e-5": "0.00001", "-2.5E-7": "-0.00000025", "1.5e8": "150000000", "5e0": "5", "1.23456789125e9": "1234567891.25",
+             "1e40": "1" + "0" * 40, "0e0": "0", "7": "7", "1.25": "1.25"}
+    assert [r.artist for r in parse(spark, [line % (t, 1) for t in texts])] == list(texts.values())
+    whole = ["1.0", "1e3", "1540919166796.000000000000"]
+    assert [r.ts for r in parse(spark, [line % (1, t) for t in whole])] == [1, 1000, 1540919166796]
+    assert all("fraction" in r.reason for r in parse(spark, [line % (1, t) for t in ["1.00000000001", "1e-12", "1.5"]]))
+
+
+def test_deep_objects_are_one_value(spark):
+    deep = '{"a":' * 50 + "[1]" + "}" * 50
+    line = '{"artist":"x } {","sessionId":1,"userId":"u","extra":%s}' % deep
+    bad = [line + line, line + "," + line, line + "]", line + ',"x"] {}']
+    assert [r.reason is None for r in parse(spark, [line, f" {line} ", *bad])] == [True, True, False, False, False, False]
+
+
 def test_nested_mapping_path(spark):
     paths = list(PATHS)
     paths[0] = "$['a']['b'][1]"
