@@ -482,10 +482,11 @@ def _warehouse_with_staging_copy(spark, source_dir) -> Warehouse:
 def incremental_log_load(spark, source_dir):
     """Append the raw log files not loaded before to a staging that holds the loaded log.
 
-    The loaded log is attached as it is stored; new rows are committed beside
-    it, numbered above its largest event_id.
+    New rows are numbered above its largest event_id.
     """
-    wh = staged_warehouse(spark, source_dir)
+    wh = scratch_warehouse(spark)
+    wh.create(STAGING_EVENTS)
+    wh.append(src.staging_events(spark, source_dir), STAGING_EVENTS, count=False)
     ledger = Ledger(spark, f"{wh.root}/incremental")
     return incremental.incremental_log_load(wh, src.log_lines(spark, source_dir), src.jsonpaths(spark, source_dir), ledger)
 

@@ -9,19 +9,27 @@ write, so a failing append commits nothing and the table keeps its rows.
 Dropping a table removes it from the catalog only; its files are left in
 place for their owner, and a later create starts an empty table in a new
 folder.  The library never deletes data it did not write in the same run.
+
+Session catalogs can end with their process, so every change of a table is
+also recorded under ``<root>/_tables``.  Opening a warehouse registers the
+recorded tables that the session's catalog does not know yet.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from playmart.operators.constraints import enforce_not_null
 from playmart.schemas import TableSpec
 
+RECORD_SCHEMA = "name string, at bigint, definition string, location string, read_only boolean"
+
 
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
@@ -31,6 +39,35 @@ class Warehouse:
         self._read_only: set[str] = set()
         # The database lives under the warehouse root, not in the working directory.
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_database'")
+        self._register_recorded()
+
+    # Records of the tables --------------------------------------------------------
+
+    def _record(self, name: str, definition: str | None, location: str | None, read_only: bool = False) -> None:
+        """Note a table's present definition and folder; no definition means dropped."""
+        values = [name, time.time_ns(), definition, location, read_only]
+        row = self.spark.range(1).select(*[F.lit(v).alias(c.split()[0]) for v, c in zip(values, RECORD_SCHEMA.split(", "))])
+        row.select(*[F.col(c.split()[0]).cast(c.split()[1]) for c in RECORD_SCHEMA.split(", ")]).coalesce(1).write.mode(
+            "append"
+        ).parquet(f"{self.root}/_tables")
+
+    def _register_recorded(self) -> None:
+        try:
+            records = self.spark.read.schema(RECORD_SCHEMA).parquet(f"{self.root}/_tables")
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return
+        # One row per table name, however many changes there were.
+        latest = records.groupBy("name").agg(F.max_by(F.struct("definition", "location", "read_only"), "at").alias("r"))
+        for r in latest.select("name", "r.*").where("definition IS NOT NULL").collect():
+            if not self.exists(r["name"]):
+                self._define(r["name"], r["definition"], r["location"])
+            if r["read_only"]:
+                self._read_only.add(r["name"])
+
+    def _define(self, name: str, definition: str, location: str) -> None:
+        self.spark.sql(f"CREATE TABLE {self.qualified(name)} {definition} LOCATION '{location}'")
 
     # Names and existence --------------------------------------------------------
 
@@ -53,12 +90,13 @@ class Warehouse:
         """
         if self.exists(spec.name):
             return False
-        ddl = f"CREATE TABLE {self.qualified(spec.name)} ({spec.ddl_columns()}) USING parquet"
+        ddl = f"({spec.ddl_columns()}) USING parquet"
         if buckets and spec.bucket_key:
             sort = f" SORTED BY (`{spec.sort_key}`)" if spec.sort_key else ""
             ddl += f" CLUSTERED BY (`{spec.bucket_key}`){sort} INTO {int(buckets)} BUCKETS"
-        ddl += f" LOCATION '{location or self.new_location(spec.name)}'"
-        self.spark.sql(ddl)
+        location = location or self.new_location(spec.name)
+        self._define(spec.name, ddl, location)
+        self._record(spec.name, ddl, location)
         return True
 
     def attach(self, spec: TableSpec, path: str) -> bool:
@@ -69,15 +107,18 @@ class Warehouse:
         """
         if self.exists(spec.name):
             return False
-        self.spark.sql(
-            f"CREATE TABLE {self.qualified(spec.name)} ({spec.ddl_columns()}) USING parquet LOCATION '{path}'"
-        )
+        ddl = f"({spec.ddl_columns()}) USING parquet"
+        self._define(spec.name, ddl, path)
+        self._record(spec.name, ddl, path, read_only=True)
         self._read_only.add(spec.name)
         return True
 
     def drop(self, spec: TableSpec) -> None:
         """Remove the table from the catalog; a missing table is no error."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(spec.name)}")
+        if self.exists(spec.name):
+            self._record(spec.name, None, None)
+            self.spark.sql(f"DROP TABLE {self.qualified(spec.name)}")
+            self._read_only.discard(spec.name)
 
     # Reads --------------------------------------------------------------------
 
@@ -101,7 +142,7 @@ class Warehouse:
         """
         limit = max_bytes
         if limit is None:
-            limit = int(self.spark.conf.get("spark.sql.autoBroadcastJoinThreshold").rstrip("b") or 0)
+            limit = _bytes(self.spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
         size = self.size_in_bytes(table)
         df = self.table(table)
         if size is not None and 0 <= size <= limit:
@@ -132,11 +173,18 @@ class Warehouse:
         """
         location = self.new_location(table)
         df.write.parquet(location)
+        ddl = "(" + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields) + ") USING parquet"
         if self.exists(table):
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION '{location}'")
             self.spark.catalog.refreshTable(self.qualified(table))
         else:
-            self.spark.sql(f"CREATE TABLE {self.qualified(table)} USING parquet LOCATION '{location}'")
+            self._define(table, ddl, location)
+        self._record(table, ddl, location)
+
+    def extend(self, table: str, df: DataFrame) -> None:
+        """Add rows to a table that :meth:`replace` stored."""
+        df.select(*self.table(table).columns).write.insertInto(self.qualified(table))
+        self.spark.catalog.refreshTable(self.qualified(table))
 
     def append(self, df: DataFrame, spec: TableSpec, count: bool = True) -> int | None:
         """Append rows (checked against the spec); returns the number added.
@@ -151,3 +199,10 @@ class Warehouse:
         checked.write.insertInto(self.qualified(spec.name))
         self.spark.catalog.refreshTable(self.qualified(spec.name))
         return self.count(spec.name) - before if count else None
+
+
+def _bytes(size: str) -> int:
+    """A size setting in bytes: ``10485760``, ``10485760b``, ``10MB`` or ``10m``."""
+    number = size.lower().removesuffix("b").rstrip("kmgt")
+    unit = size.lower().removesuffix("b")[len(number) :]
+    return int(number) << (10 * " kmgt".index(unit or " "))

@@ -287,11 +287,11 @@ def listener_moves(events: DataFrame) -> DataFrame:
 
 
 def latest_profiles(events: DataFrame) -> DataFrame:
-    """Each listener's most recent attributes (largest ts, then event_id)."""
+    """Each listener's most recent attributes (largest ts, then event_id), and that row's ts and event_id."""
     rows = _listeners(events).where(F.col("ts").isNotNull())
     latest = rows.groupBy(F.col("userId").alias("user_id")).agg(
         F.max_by(
-            F.struct("firstName", "lastName", "gender", "level", "location", "ts"), F.struct("ts", "event_id")
+            F.struct("firstName", "lastName", "gender", "level", "location", "ts", "event_id"), F.struct("ts", "event_id")
         ).alias("r")
     )
     return latest.select(
@@ -302,6 +302,8 @@ def latest_profiles(events: DataFrame) -> DataFrame:
         F.col("r.level").alias("level"),
         F.col("r.location").alias("location"),
         tf.start_time(F.col("r.ts")).alias("last_seen"),
+        "r.ts",
+        "r.event_id",
     )
 
 

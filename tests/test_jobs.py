@@ -78,14 +78,42 @@ def test_incremental_log_load_loads_each_file_once(spark, sf_tiny, tmp_path):
     wh = staged(spark, sf_tiny, str(tmp_path / "wh"))
     ledger = Ledger(spark, str(tmp_path / "ledger"))
     lines, paths = src.log_lines(spark, sf_tiny), src.jsonpaths(spark, sf_tiny)
-    first = {r.file_path: r.status for r in incremental.incremental_log_load(wh, lines, paths, ledger).collect()}
-    staged_rows = ledger.read("staging_events", STAGING_EVENTS.schema)
-    n = staged_rows.count()
-    again = {r.file_path: r.status for r in incremental.incremental_log_load(wh, lines, paths, ledger).collect()}
-    assert again == first and "rejected" in first.values() and "loaded" in first.values()
-    assert ledger.read("staging_events", STAGING_EVENTS.schema).count() == n
-    ids = staged_rows.agg(F.min("event_id")).first()[0]
-    assert ids > wh.max_value("staging_events", "event_id")
+    before = wh.count("staging_events")
+    some = lines.where("crc32(file_path) % 2 = 0")
+    incremental.incremental_log_load(wh, some, paths, ledger)
+    first = incremental.incremental_log_load(wh, lines, paths, ledger).collect()
+    n_loaded = sum(r.n_records for r in first if r.status == "loaded")
+    assert {r.status for r in first} == {"loaded", "rejected"} and sum(r.n_records for r in first) == lines.count()
+    assert wh.count("staging_events") == before + n_loaded
+    assert sorted(incremental.incremental_log_load(wh, lines, paths, ledger).collect()) == sorted(first)
+    ids = wh.table("staging_events").select("event_id")
+    assert ids.count() == ids.distinct().count() == before + n_loaded
+
+
+def test_incremental_log_load_finishes_a_stopped_append(spark, sf_tiny, tmp_path, monkeypatch):
+    wh, ledger = Warehouse(spark, str(tmp_path / "wh")), Ledger(spark, str(tmp_path / "ledger"))
+    lines, paths = src.log_lines(spark, sf_tiny), src.jsonpaths(spark, sf_tiny)
+    with monkeypatch.context() as m:
+        m.setattr(wh, "append", lambda *a, **k: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError, match="stopped"):
+            incremental.incremental_log_load(wh, lines, paths, ledger)
+    assert wh.count("staging_events") == 0
+    out = incremental.incremental_log_load(wh, lines, paths, ledger).collect()
+    assert wh.count("staging_events") == sum(r.n_records for r in out if r.status == "loaded") > 0
+
+
+def test_a_new_session_finds_the_stored_tables(spark, sf_tiny, tmp_path):
+    root = str(tmp_path / "wh")
+    wh = staged(spark, sf_tiny, root)
+    wh.replace("notes", spark.range(3))
+    wh.replace("notes", spark.range(4))
+    wh.create(STAR_TABLES[0])
+    wh.drop(STAR_TABLES[0])
+    # Another database has none of the tables, like the catalog of a new process.
+    other = Warehouse(spark, root, database="another_process")
+    assert other.count("staging_events") == wh.count("staging_events") > 0
+    assert other.count("notes") == 4 and not other.exists(STAR_TABLES[0].name)
+    assert other.next_id(STAGING_EVENTS) == wh.next_id(STAGING_EVENTS) > 0
 
 
 def test_incremental_star_refresh_adds_only_missing(spark, sf_tiny, tmp_path):
@@ -104,12 +132,12 @@ def test_incremental_star_refresh_adds_only_missing(spark, sf_tiny, tmp_path):
 
 def test_resume_after_any_stop_equals_one_run(spark, sf_tiny, tmp_path):
     lines, paths, songs = src.log_lines(spark, sf_tiny), src.jsonpaths(spark, sf_tiny), src.song_lines(spark, sf_tiny)
-    clean = {r.table: r.n_rows for r in incremental.resume_etl(Ledger(spark, str(tmp_path / "a")), lines, paths, songs, chunks=3).collect()}
+    clean = {r.table: r.n_rows for r in incremental.resume_etl(Ledger(spark, str(tmp_path / "a")), lines, paths, songs).collect()}
     ledger = Ledger(spark, str(tmp_path / "b"))
     stops = 0
     while True:
         try:
-            out = incremental.resume_etl(ledger, lines, paths, songs, chunks=3, stop_after=2)
+            out = incremental.resume_etl(ledger, lines, paths, songs, stop_after=2)
             break
         except incremental.Stopped:
             stops += 1
@@ -120,26 +148,24 @@ def test_resume_after_any_stop_equals_one_run(spark, sf_tiny, tmp_path):
     assert clean["staging_events"] + clean["quarantine"] == lines.count() + songs.count() - clean["staging_songs"]
 
 
-def test_level_history_merge_is_idempotent(spark, sf_tiny, tmp_path):
-    wh = Warehouse(spark, str(tmp_path / "wh"))
-    events = src.staging_events(spark, sf_tiny)
-    early = events.where("ts < 1543622400000")
-    incremental.merge_level_history(wh, early)
-    once = sorted(incremental.merge_level_history(wh, events).collect())
-    twice = sorted(incremental.merge_level_history(wh, events).collect())
-    assert once == twice
-    current = wh.table("users_level_history").groupBy("user_id").agg(F.sum(F.col("is_current").cast("int")).alias("c"))
-    assert current.where("c != 1").count() == 0
+def test_later_files_are_loaded_by_the_next_run(spark, sf_tiny, tmp_path):
+    lines, paths, songs = src.log_lines(spark, sf_tiny), src.jsonpaths(spark, sf_tiny), src.song_lines(spark, sf_tiny)
+    run = lambda ledger, rows: {r.table: r.n_rows for r in incremental.resume_etl(ledger, rows, paths, songs).collect()}
+    ledger = Ledger(spark, str(tmp_path / "a"))
+    half = run(ledger, lines.where("crc32(file_path) % 2 = 0"))
+    whole = run(ledger, lines)
+    assert half["staging_events"] < whole["staging_events"]
+    assert whole == run(ledger, lines) == run(Ledger(spark, str(tmp_path / "b")), lines)
 
 
-def test_latest_profile_upsert(spark, sf_tiny, tmp_path):
-    wh = Warehouse(spark, str(tmp_path / "wh"))
+@pytest.mark.parametrize("merge", [incremental.merge_level_history, incremental.merge_latest_profiles])
+def test_merges_take_the_log_in_any_pieces(spark, sf_tiny, tmp_path, merge):
     events = src.staging_events(spark, sf_tiny)
-    incremental.merge_latest_profiles(wh, events.where("ts < 1543622400000"))
-    merged = incremental.merge_latest_profiles(wh, events)
-    again = incremental.merge_latest_profiles(wh, events)
-    assert merged.count() == merged.select("user_id").distinct().count()
-    assert sorted(again.collect()) == sorted(merged.collect())
+    whole = sorted(map(str, merge(Warehouse(spark, str(tmp_path / "a")), events).collect()))
+    wh = Warehouse(spark, str(tmp_path / "b"))
+    for piece in (2, 0, 2, 1):
+        merged = merge(wh, events.where(f"event_id % 3 = {piece}"))
+    assert sorted(map(str, merged.collect())) == whole
 
 
 def test_layout_bucketed_join_needs_no_exchange(spark, sf_tiny, tmp_path):
