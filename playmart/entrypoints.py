@@ -294,6 +294,12 @@ def exact_song_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     return catalog.exact_song_matches(*_staging(spark, source_dir))
 
 
+def monthly_artist_shares(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Artists' shares of each month's plays; log records loaded twice count once."""
+    events, catalog_rows = _staging(spark, source_dir)
+    return catalog.monthly_artist_shares(audits.dedupe_staging_events(events), catalog_rows)
+
+
 def catalog_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return catalog.catalog_duplicates(src.staging_songs(spark, source_dir))
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions import time as tf
 from playmart.functions.text import normalize_name
 from playmart.plans.star import plays
 from playmart.schemas import SONG_FIELDS
@@ -87,6 +88,25 @@ def exact_song_matches(events: DataFrame, catalog: DataFrame) -> DataFrame:
     return p.join(c, cond).select("event_id", "song_id", "artist_id").distinct()
 
 
+def monthly_artist_shares(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each artist id's share of a month's plays, the basis for paying artists.
+
+    A play is credited to the song it names exactly (artist, title and
+    length), in equal parts if several artist ids hold that song.  Plays
+    without a match or a time are left out.  Plays are counted by month and
+    song before they meet the catalog.
+    """
+    song = ["artist", "song", "length"]
+    counts = plays(events).where("ts IS NOT NULL").groupBy(F.trunc(tf.day_of("ts"), "month").alias("month"), *song).agg(F.count("*").alias("n"))
+    holders = catalog.groupBy(F.col("artist_name").alias("artist"), F.col("title").alias("song"), F.col("duration").alias("length")).agg(
+        F.collect_set("artist_id").alias("ids")
+    )
+    parts = counts.join(holders, song).select("month", F.explode("ids").alias("artist_id"), (F.col("n") / F.size("ids")).alias("part"))
+    credited = parts.groupBy("month", "artist_id").agg(F.sum("part").alias("credited_plays"))
+    totals = credited.groupBy("month").agg(F.sum("credited_plays").alias("total"))
+    return credited.join(totals, "month").select("month", "artist_id", "credited_plays", (F.col("credited_plays") / F.col("total")).alias("share"))
+
+
 def catalog_duplicates(catalog: DataFrame) -> DataFrame:
     """Song ids in more than one catalog row: song_id, n_rows, n_versions."""
     return (

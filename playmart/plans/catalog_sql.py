@@ -29,6 +29,18 @@ FROM {PLAYS} p JOIN song_catalog c
   ON p.artist = c.artist_name AND p.song = c.title AND p.length = c.duration
 """
 
+MONTHLY_ARTIST_SHARES_SQL = """
+WITH records AS (SELECT DISTINCT * EXCLUDE (event_id) FROM log_events WHERE page = 'NextSong' AND ts IS NOT NULL),
+numbered AS (SELECT row_number() OVER () AS play, * FROM records),
+credits AS (
+  SELECT DISTINCT play, CAST(date_trunc('month', make_timestamp((ts // 1000) * 1000000)) AS DATE) AS month, c.artist_id
+  FROM numbered n JOIN song_catalog c ON n.artist = c.artist_name AND n.song = c.title AND n.length = c.duration
+  WHERE c.artist_id IS NOT NULL),
+parts AS (SELECT month, artist_id, CAST(1 AS DOUBLE) / COUNT(*) OVER (PARTITION BY play) AS part FROM credits)
+SELECT month, artist_id, SUM(part) AS credited_plays, SUM(part) / SUM(SUM(part)) OVER (PARTITION BY month) AS share
+FROM parts GROUP BY month, artist_id
+"""
+
 CATALOG_DUPLICATES_SQL = """
 SELECT song_id, COUNT(*) AS n_rows,
        COUNT(DISTINCT (num_songs, artist_id, artist_latitude, artist_longitude, artist_location,

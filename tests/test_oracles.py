@@ -43,6 +43,7 @@ CASES = [
     (ep.artist_fanout_report, catalog_sql.ARTIST_FANOUT_REPORT_SQL, False),
     (ep.unmatched_plays, catalog_sql.UNMATCHED_PLAYS_SQL, False),
     (ep.exact_song_matches, catalog_sql.EXACT_SONG_MATCHES_SQL, False),
+    (ep.monthly_artist_shares, catalog_sql.MONTHLY_ARTIST_SHARES_SQL, False),
     (ep.catalog_duplicates, catalog_sql.CATALOG_DUPLICATES_SQL, False),
     (ep.artist_name_variants, catalog_sql.ARTIST_NAME_VARIANTS_SQL, False),
     (ep.dedupe_staging_events, catalog_sql.DEDUPE_STAGING_EVENTS_SQL, False),
