@@ -12,13 +12,14 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmart import streaming
 from playmart.operators import identity
 from playmart.operators.ledger import Ledger
 from playmart.operators.warehouse import Warehouse
-from playmart.plans import activity, approx, audits, catalog, etl, graph, incremental, models, reports, star
-from playmart.schemas import SONGS, STAGING_EVENTS, STAGING_SONGS
+from playmart.plans import activity, approx, audits, catalog, deliveries, etl, graph, incremental, models, reports, star
+from playmart.schemas import SONGPLAY, SONGS, STAGING_EVENTS, STAGING_SONGS
 from playmart.session import scratch_path
 from playmart.sources import inventory
 from playmart.sources import json_load as jl
@@ -125,6 +126,11 @@ def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.preview_rows(src.staging_events(spark, source_dir), n=5)
 
 
+def peak_concurrent_streams(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day, the most plays at once and when; log records loaded twice count once."""
+    return activity.peak_concurrent_streams(audits.dedupe_staging_events(src.staging_events(spark, source_dir)))
+
+
 # Stored-warehouse helpers ------------------------------------------------------
 
 
@@ -215,6 +221,42 @@ def warehouse_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return etl.warehouse_summary(wh)
 
 
+def preview_stored_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five rows of each warehouse table after a build, with the table's row count."""
+    wh = staged_warehouse(spark, source_dir)
+    etl.build_star(wh)
+    return etl.preview_tables(wh)
+
+
+def monthly_listener_sketches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated listeners per day, week and month from stored day summaries."""
+    return approx.listeners_by_period(incremental.merge_listener_sketches(scratch_warehouse(spark), src.staging_events(spark, source_dir)))
+
+
+def catalog_song_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The history of catalog songs over the first delivery and the later ones."""
+    wh = scratch_warehouse(spark)
+    first = src.song_lines(spark, source_dir).withColumn("delivered_at", F.lit(0).cast("bigint"))
+    later = src.read_table(spark, source_dir, "song_lines_later").select(first.columns)
+    for lines in (first, later):
+        incremental.merge_song_versions(wh, jl.parse_song_lines(lines, keep=("delivered_at",)).where("reason IS NULL"))
+    return wh.table("song_versions")
+
+
+def nightly_update(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact table after the first load and every later night's delivery."""
+    ledger = Ledger(spark, scratch_path(spark, "nightly"))
+    paths = src.jsonpaths(spark, source_dir)
+    deliveries.take_delivery(ledger, src.log_lines(spark, source_dir), src.song_lines(spark, source_dir), paths, strict=False)
+    logs, songs = (src.read_table(spark, source_dir, name) for name in ("log_lines_later", "song_lines_later"))
+    # One row per night, however many files it brought.
+    nights = logs.select("delivered_at").union(songs.select("delivered_at")).distinct().orderBy("delivered_at").collect()
+    for night in nights:
+        of_night = F.col("delivered_at") == night["delivered_at"]
+        deliveries.take_delivery(ledger, logs.where(of_night), songs.where(of_night), paths)
+    return ledger.read("songplay", SONGPLAY.schema).select(*SONGPLAY.columns)
+
+
 def run_etl(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw files to star tables in an empty warehouse, recording failed steps."""
     wh = scratch_warehouse(spark)

@@ -1,33 +1,37 @@
-"""Equi-joins whose left side may hold very hot keys.
+"""Equi-joins in which single keys may make a large share of the result.
 
-One artist name can carry a large share of all plays.  In a shuffled join
-every row of a key goes to one task, so such a name would make one task
-do a large share of the whole join.  ``hot_key_join`` finds the hot keys
-with one partial aggregation, spreads their left rows over ``salts``
-sub-keys and copies only their right rows once per sub-key; all other
-keys join as usual.  The result equals the plain inner join.
+One artist name can carry a large share of all plays, or of the catalog.  In
+a shuffled join every row of a key goes to one task, so such a name would
+make one task do a large share of the whole join.  ``hot_key_join`` counts
+the rows of each key on both sides, and splits the keys that make most of the
+joined rows: the rows of the larger side are dealt over ``salts`` sub-keys,
+those of the smaller side are copied once for each.  All keys then go
+through one join.  The result equals the plain inner join.
 
-The list of hot keys is bounded by construction: a key is hot when it
-holds more than ``1 / (2 * partitions)`` of the left rows, so there are
-fewer than ``2 * partitions`` of them, and broadcasting the list is safe
-at any data size.
+A key is hot when it makes more than ``1 / (2 * partitions)`` of the joined
+rows, so there are fewer than ``2 * partitions`` of them at any data size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 
-def hot_keys(left: DataFrame, key: str, partitions: int) -> DataFrame:
-    """Keys holding more than a half-partition's share of ``left``'s rows.
+def hot_keys(left: DataFrame, right: DataFrame, left_key: str, right_key: str, partitions: int) -> list[Row]:
+    """Keys that make more than half a partition's share of the joined rows.
 
-    Returns one column, ``key``; fewer than ``2 * partitions`` rows.
+    Each has its ``key`` and whether the left side has more rows of it
+    (``left_larger``).
     """
-    counts = left.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    total = counts.agg(F.sum("__n")).first()[0] or 0
-    threshold = max(1, total // (2 * max(1, partitions)))
-    return counts.where(F.col("__n") > threshold).select(key)
+    counts = lambda side, key, name: side.groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).cast("double").alias(name))
+    work = counts(left, left_key, "n_left").join(counts(right, right_key, "n_right"), "key")
+    work = work.select("key", (F.col("n_left") >= F.col("n_right")).alias("left_larger"), (F.col("n_left") * F.col("n_right")).alias("n")).persist()
+    try:
+        total = work.agg(F.sum("n")).first()[0] or 0
+        return work.where(F.col("n") > max(1, total / (2 * max(1, partitions)))).select("key", "left_larger").collect()
+    finally:
+        work.unpersist()
 
 
 def hot_key_join(
@@ -38,30 +42,31 @@ def hot_key_join(
     partitions: int | None = None,
     salts: int | None = None,
 ) -> DataFrame:
-    """Inner join ``left.left_key == right.right_key`` that splits hot left keys.
+    """Inner join ``left.left_key == right.right_key`` that splits hot keys.
 
     ``partitions`` defaults to the session's shuffle partitions and
     ``salts`` to the same number.  NULL keys match nothing, as in any
-    equi-join.
+    equi-join.  The two sides must not share column names.
     """
     spark = left.sparkSession
     parts = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
     n_salts = int(salts or parts)
-    hot = hot_keys(left, left_key, parts)
-    hot_list = F.broadcast(hot.withColumnRenamed(left_key, "__hot"))
+    left, right = left.where(F.col(left_key).isNotNull()), right.where(F.col(right_key).isNotNull())
+    hot = hot_keys(left, right, left_key, right_key, parts)
+    if not hot:
+        return left.join(right, F.col(left_key) == F.col(right_key))
 
-    left_hot = left.join(hot_list, left[left_key] == F.col("__hot"), "left_semi")
-    left_cold = left.join(hot_list, left[left_key] == F.col("__hot"), "left_anti")
-    right_hot = right.join(hot_list, right[right_key] == F.col("__hot"), "left_semi")
-    right_cold = right.join(hot_list, right[right_key] == F.col("__hot"), "left_anti")
+    key_type = left.schema[left_key].dataType.simpleString()
+    hot_list = F.broadcast(spark.createDataFrame(hot, f"__hot {key_type}, __left_larger boolean"))
+    every = F.sequence(F.lit(0), F.lit(n_salts - 1))
 
-    # A row's sub-key comes from a hash of its own content, so a retried
-    # task puts every row in the same place again.
-    salted_left = left_hot.withColumn("__salt", F.pmod(F.xxhash64(*[F.col(c) for c in left_hot.columns]), F.lit(n_salts)))
-    copied_right = right_hot.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
-    hot_part = salted_left.join(
-        copied_right,
-        (salted_left[left_key] == copied_right[right_key]) & (salted_left["__salt"] == copied_right["__salt"]),
-    ).drop("__salt")
-    cold_part = left_cold.join(right_cold, left_cold[left_key] == right_cold[right_key])
-    return cold_part.unionByName(hot_part)
+    def salted(side: DataFrame, key: str, larger: Column, name: str) -> DataFrame:
+        # A row's sub-key comes from a hash of its own content, so a retried
+        # task puts every row in the same place again.
+        own = F.array(F.pmod(F.xxhash64(*side.columns), F.lit(n_salts)).cast("int"))
+        salts = F.when(larger.isNull(), F.array(F.lit(0))).when(larger, own).otherwise(every)
+        return side.join(hot_list, F.col(key) == F.col("__hot"), "left").select(*side.columns, F.explode(salts).alias(name))
+
+    a = salted(left, left_key, F.col("__left_larger"), "__salt")
+    b = salted(right, right_key, ~F.col("__left_larger"), "__salt2")
+    return a.join(b, (F.col(left_key) == F.col(right_key)) & (F.col("__salt") == F.col("__salt2"))).drop("__salt", "__salt2")

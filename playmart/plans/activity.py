@@ -20,6 +20,7 @@ from playmart.plans.star import plays
 
 SESSION_GAP_MS = 30 * 60 * 1000
 ORDER_BUCKET_MS = 60 * 60 * 1000
+DAY_S = 24 * 60 * 60
 
 
 def _listener(c: str = "userId") -> F.Column:
@@ -323,3 +324,36 @@ def level_runs(events: DataFrame, bucket_ms: int = ORDER_BUCKET_MS) -> DataFrame
         tf.start_time("ts").alias("valid_from"),
         tf.start_time("next_ts").alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
+
+
+def peak_concurrent_streams(events: DataFrame) -> DataFrame:
+    """Per day with a play in progress: the most plays at once, and the first second with so many.
+
+    A play lasts the whole seconds of its length, which must be at least one,
+    whatever the listener does next.  Plays are counted by their first and last second, so
+    a day has at most one change for each of its seconds, however many plays it has.
+    """
+    second = F.col("start")
+    day_of_second = lambda s: s - F.pmod(s, F.lit(DAY_S))
+    spans = (
+        _timed_plays(events)
+        .where((F.col("length") >= 1) & ~F.isnan("length"))
+        .groupBy(tf.millis_to_seconds("ts").alias("start"), F.floor("length").alias("seconds"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select("start", (second + F.col("seconds")).alias("end"), "n")
+    )
+    days = spans.withColumn("day", F.explode(F.sequence(day_of_second(second), day_of_second(F.col("end") - 1), F.lit(DAY_S).cast("bigint"))))
+    change = lambda at, n: F.struct(at.alias("at"), n.alias("n"))
+    changes = (
+        days.select("day", F.explode(F.array(change(F.greatest("start", "day"), F.col("n")), change(F.col("end"), -F.col("n")))).alias("c"))
+        .where(F.col("c.at") < F.col("day") + DAY_S)
+        .groupBy("day", "c.at")
+        .agg(F.sum("c.n").alias("n"))
+    )
+    playing = changes.select("day", "at", F.sum("n").over(Window.partitionBy("day").orderBy("at")).alias("streams"))
+    peak = playing.groupBy("day").agg(F.min(F.struct((-F.col("streams")).alias("less"), "at")).alias("p"))
+    return peak.select(
+        F.to_date(tf.epoch_to_timestamp("day")).alias("day"),
+        (-F.col("p.less")).alias("peak_streams"),
+        tf.epoch_to_timestamp(F.col("p.at")).alias("peak_at"),
+    )

@@ -185,3 +185,17 @@ SELECT user_id, level, {ST} AS valid_from,
        LEAD({ST}) OVER (PARTITION BY user_id ORDER BY ts, event_id) IS NULL AS is_current
 FROM s
 """
+
+PEAK_CONCURRENT_STREAMS_SQL = """
+WITH plays AS (
+  SELECT DISTINCT * EXCLUDE (event_id) FROM log_events
+  WHERE page = 'NextSong' AND ts IS NOT NULL AND length >= 1
+),
+seconds AS (
+  SELECT unnest(range(ts // 1000, ts // 1000 + CAST(floor(length) AS BIGINT))) AS second FROM plays
+),
+counts AS (SELECT make_timestamp(second * 1000000) AS moment, COUNT(*) AS n FROM seconds GROUP BY second)
+SELECT CAST(moment AS DATE) AS day, MAX(n) AS peak_streams, arg_min(moment, (-n, moment)) AS peak_at
+FROM counts
+GROUP BY CAST(moment AS DATE)
+"""

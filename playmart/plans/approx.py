@@ -32,11 +32,14 @@ def listener_sketches(events: DataFrame, *keys, lg_k: int = HLL_LG_K) -> DataFra
     return events.groupBy(*keys).agg(F.hll_sketch_agg(listener, lg_k).alias("sketch"))
 
 
+def daily_sketches(events: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """One sketch of its listeners for each day with a play."""
+    return listener_sketches(plays(events).where(F.col("ts").isNotNull()), tf.day_of("ts").alias("day"), lg_k=lg_k)
+
+
 def approx_daily_listeners(events: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct listeners per day with a play."""
-    p = plays(events).where(F.col("ts").isNotNull())
-    sketches = listener_sketches(p, tf.day_of("ts").alias("day"), lg_k=lg_k)
-    return sketches.select("day", F.hll_sketch_estimate("sketch").cast("double").alias("approx_listeners"))
+    return daily_sketches(events, lg_k).select("day", F.hll_sketch_estimate("sketch").cast("double").alias("approx_listeners"))
 
 
 def merge_sketches(sketches: DataFrame, *keys) -> DataFrame:
@@ -44,6 +47,18 @@ def merge_sketches(sketches: DataFrame, *keys) -> DataFrame:
     return sketches.groupBy(*keys).agg(F.hll_union_agg("sketch").alias("sketch"))
 
 
+def listeners_by_period(day_sketches: DataFrame) -> DataFrame:
+    """Estimated listeners of each day, week (from Monday) and month, from the days' sketches alone."""
+    periods = F.array(
+        *[
+            F.struct(F.lit(name).alias("period"), F.trunc("day", name).alias("period_start") if name != "day" else F.col("day").alias("period_start"))
+            for name in ("day", "week", "month")
+        ]
+    )
+    merged = merge_sketches(day_sketches.select(F.explode(periods).alias("p"), "sketch").select("p.*", "sketch"), "period", "period_start")
+    return merged.select("period", "period_start", F.hll_sketch_estimate("sketch").cast("double").alias("approx_listeners"))
+
+
 def approx_listeners_per_artist(songplay: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct user_id values per artist id of the fact ('' counts)."""
     # The sketch skips empty strings, so every id gets a prefix and '' counts.

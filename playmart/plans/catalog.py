@@ -10,7 +10,7 @@ join, so joins move per-name or per-id counts rather than log rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions import time as tf
@@ -187,3 +187,28 @@ def song_play_coverage(events: DataFrame, catalog: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_songs"), F.count("played").alias("n_played")
     )
     return per_artist.withColumn("played_share", F.col("n_played") / F.col("n_songs"))
+
+
+def song_versions(delivered: DataFrame) -> DataFrame:
+    """Type-2 history of songs from their delivered lines.
+
+    A song's lines are taken by delivery time, file and line.  One whose
+    title, artist, year or duration differs from the line before it opens a
+    version, which holds until the next one opens.
+    """
+    song = Window.partitionBy("song_id")
+    order = ["delivered_at", "file_path", "line_no"]
+    values = F.struct("title", "artist_id", "year", "duration")
+    lines = delivered.withColumn("before", F.lag(values).over(song.orderBy(*order)))
+    opening = lines.where(F.col("before").isNull() | ~F.col("before").eqNullSafe(values))
+    return opening.select(
+        "song_id",
+        F.row_number().over(song.orderBy(*order)).alias("version_no"),
+        "title",
+        "artist_id",
+        "year",
+        "duration",
+        "file_path",
+        F.col("delivered_at").alias("valid_from"),
+        F.lead("delivered_at").over(song.orderBy(*order)).alias("valid_to"),
+    ).withColumn("is_current", F.col("valid_to").isNull())

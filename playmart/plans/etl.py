@@ -21,8 +21,10 @@ from __future__ import annotations
 
 import time
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmart.operators.identity import stabilize, with_identity
 from playmart.operators.warehouse import Warehouse
@@ -37,6 +39,7 @@ from playmart.schemas import (
     spec,
 )
 from playmart.sources import json_load as jl
+from playmart.sources.tables import read_json_lines
 
 STEP_ORDER = ("staging_events", "staging_songs") + star.STAR_BUILDS
 
@@ -141,6 +144,13 @@ def load_song_quarantine(wh: Warehouse, lines: DataFrame) -> DataFrame:
     return rows
 
 
+def load_json_files(wh: Warehouse, log_folder: str, song_folder: str, jsonpaths: DataFrame) -> DataFrame:
+    """Load every file below two folders, rejected lines set aside, and build the star tables."""
+    load_log_quarantine(wh, read_json_lines(wh.spark, log_folder), jsonpaths)
+    load_song_quarantine(wh, read_json_lines(wh.spark, song_folder))
+    return build_star(wh)
+
+
 # Star build ---------------------------------------------------------------------
 
 
@@ -225,3 +235,17 @@ def warehouse_summary(wh: Warehouse) -> DataFrame:
     rows = [(s.name, wh.count(s.name)) for s in WAREHOUSE_TABLES]
     return report(wh.spark, rows, "table string, n_rows bigint")
 
+
+def preview_tables(wh: Warehouse, n: int = 5) -> DataFrame:
+    """The row count and ``n`` rows, as JSON, of each of the seven stored tables.
+
+    An empty table has one row without a record.
+    """
+    shown = []
+    for s in WAREHOUSE_TABLES:
+        rows = wh.count(s.name)
+        options = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
+        records = wh.table(s.name).limit(n) if rows else wh.spark.range(1)
+        record = F.to_json(F.struct(*s.columns), options) if rows else F.lit(None).cast("string")
+        shown.append(records.select(F.lit(s.name).alias("table"), F.lit(rows).cast("bigint").alias("n_rows"), record.alias("record")))
+    return reduce(DataFrame.union, shown)

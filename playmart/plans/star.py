@@ -59,17 +59,12 @@ def catalog_credits(catalog: DataFrame) -> DataFrame:
     )
 
 
-def songplay_rows(
-    events: DataFrame, catalog: DataFrame, enforce: bool = True, split_hot_names: bool = False
-) -> DataFrame:
+def songplay_rows(events: DataFrame, catalog: DataFrame, enforce: bool = True) -> DataFrame:
     """Distinct fact tuples, before numbering.
 
-    The join is an equi-join on the name.  Spark broadcasts the credits
-    while their measured size is under the broadcast threshold; otherwise
-    both sides shuffle and adaptive execution splits a skewed name.  With
-    ``split_hot_names`` the names that carry a large share of the plays are
-    spread over many tasks explicitly (:func:`~playmart.operators.joins.hot_key_join`),
-    which does not depend on adaptive execution being enabled.
+    The join is an equi-join on the name.  Names that make a large share of
+    the joined rows are spread over many tasks
+    (:func:`~playmart.operators.joins.hot_key_join`).
     """
     p = plays(events).select(
         tf.start_time("ts").alias("start_time"),
@@ -80,30 +75,14 @@ def songplay_rows(
         F.col("userAgent").alias("user_agent"),
         F.col("artist"),
     )
-    credits = catalog_credits(catalog)
-    if split_hot_names:
-        joined = hot_key_join(p, credits, "artist", "artist_name")
-    else:
-        joined = p.join(credits, p["artist"] == F.col("artist_name"), "inner")
+    joined = hot_key_join(p, catalog_credits(catalog), "artist", "artist_name")
     rows = joined.select(*SONGPLAY_TUPLE).distinct()
     return enforce_not_null(rows, SONGPLAY) if enforce else rows
 
 
-def build_songplay(
-    events: DataFrame,
-    catalog: DataFrame,
-    start_id: int = 0,
-    enforce: bool = True,
-    split_hot_names: bool = True,
-) -> DataFrame:
-    """The fact table with ``songplay_id`` numbering its rows from ``start_id``.
-
-    The stored build splits hot artist names explicitly by default, so one
-    name holding a large share of the plays never lands in a single task,
-    whatever the cluster's adaptive settings.
-    """
-    rows = songplay_rows(events, catalog, enforce, split_hot_names=split_hot_names)
-    return with_identity(rows, "songplay_id", start=start_id)
+def build_songplay(events: DataFrame, catalog: DataFrame, start_id: int = 0, enforce: bool = True) -> DataFrame:
+    """The fact table with ``songplay_id`` numbering its rows from ``start_id``."""
+    return with_identity(songplay_rows(events, catalog, enforce), "songplay_id", start=start_id)
 
 
 def build_users(events: DataFrame, enforce: bool = True) -> DataFrame:

@@ -61,22 +61,22 @@ def key_of_path(path: str) -> str | None:
     return m.group(1) if m.group(1) is not None else m.group(2)
 
 
-def _parse(lines: DataFrame, fields, paths: list[str], required: tuple[str, ...]) -> DataFrame:
+def _parse(lines: DataFrame, fields, paths: list[str], required: tuple[str, ...], keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse in stages: document, values by path, typed readings, then rules.
 
     Each stage is its own projection holding plain columns, so every
     variant decoding runs once per row and the generated code of the last
     stage stays small enough for whole-stage codegen.
     """
-    doc = F.col("__doc")
-    staged = spread(lines).select(*LINE_COLUMNS, parse_document(F.col("line")).alias("__doc"))
+    doc, carried = F.col("__doc"), [*LINE_COLUMNS, *keep]
+    staged = spread(lines).select(*carried, parse_document(F.col("line")).alias("__doc"))
     staged = staged.select(
-        *LINE_COLUMNS,
+        *carried,
         single_object_reason(F.col("line"), doc).alias("__why"),
         *[value_at(doc, path).alias(f"__v{i}") for i, path in enumerate(paths)],
     )
     staged = staged.select(
-        *LINE_COLUMNS, "__why", *[c for i in range(len(paths)) for c in (F.col(f"__v{i}"), kind_of(F.col(f"__v{i}")).alias(f"__k{i}"))]
+        *carried, "__why", *[c for i in range(len(paths)) for c in (F.col(f"__v{i}"), kind_of(F.col(f"__v{i}")).alias(f"__k{i}"))]
     )
     part_cols, part_refs = [], []
     for i, (name, data_type) in enumerate(fields):
@@ -86,7 +86,7 @@ def _parse(lines: DataFrame, fields, paths: list[str], required: tuple[str, ...]
             part_cols.append(expr.alias(f"__{key}{i}"))
             refs[key] = F.col(f"__{key}{i}")
         part_refs.append(refs)
-    staged = staged.select(*LINE_COLUMNS, "__why", *part_cols)
+    staged = staged.select(*carried, "__why", *part_cols)
     values, reasons = [], [F.col("__why")]
     by_name = {}
     for i, (name, data_type) in enumerate(fields):
@@ -94,10 +94,10 @@ def _parse(lines: DataFrame, fields, paths: list[str], required: tuple[str, ...]
         values.append(conv.value.alias(name))
         reasons.append(conv.reason)
         by_name[name] = F.col(name)
-    typed = staged.select(*LINE_COLUMNS, *values, *[r.alias(f"__r{j}") for j, r in enumerate(reasons)])
+    typed = staged.select(*carried, *values, *[r.alias(f"__r{j}") for j, r in enumerate(reasons)])
     required_reasons = [F.when(by_name[name].isNull(), F.lit(f"{name}: missing or null")) for name in required]
     reason = F.coalesce(*[F.col(f"__r{j}") for j in range(len(reasons))], *required_reasons)
-    return typed.select(*LINE_COLUMNS, *[name for name, _ in fields], reason.alias("reason"))
+    return typed.select(*carried, *[name for name, _ in fields], reason.alias("reason"))
 
 
 def parse_log_lines(lines: DataFrame, paths: list[str]) -> DataFrame:
@@ -107,10 +107,10 @@ def parse_log_lines(lines: DataFrame, paths: list[str]) -> DataFrame:
     return _parse(lines, LOG_FIELDS, paths, LOG_REQUIRED)
 
 
-def parse_song_lines(lines: DataFrame) -> DataFrame:
-    """Every catalog line with its 10 typed columns and a rejection ``reason``."""
+def parse_song_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every catalog line with its 10 typed columns, those in ``keep`` and a rejection ``reason``."""
     paths = [f"$['{name}']" for name, _ in SONG_FIELDS]
-    return _parse(lines, SONG_FIELDS, paths, SONG_REQUIRED)
+    return _parse(lines, SONG_FIELDS, paths, SONG_REQUIRED, keep)
 
 
 def accepted(parsed: DataFrame, fields) -> DataFrame:

@@ -9,9 +9,10 @@ every later step sees exactly the declared types.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playmart.operators.identity import stabilize
 from playmart.schemas import STAGING_EVENTS, STAGING_SONGS, TableSpec
 
 LINES_SCHEMA = "file_path string, line_no bigint, line string"
@@ -71,22 +72,32 @@ def jsonpaths(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "log_jsonpaths").select("position", "path")
 
 
+def jsonpaths_file(spark: SparkSession, path: str) -> DataFrame:
+    """The load mapping from a JSON file with a list of ``jsonpaths``: position, path."""
+    mapping = spark.read.schema("jsonpaths array<string>").json(path, multiLine=True)
+    return mapping.select(F.posexplode("jsonpaths").alias("position", "path"))
+
+
 def read_json_lines(spark: SparkSession, prefix: str) -> DataFrame:
     """Raw JSON-lines files under a prefix, nested folders included.
 
-    Returns file_path, line_no (1-based within its file) and line.  Each
-    file is read whole, so line numbers are exact; files must fit in a
-    task's memory, which holds for daily log files and one-song catalog
-    files.
+    Returns file_path, line_no (1-based within its file) and line.  Large
+    files are split among tasks.  A line's number is its place in its split
+    plus the lines of the file's earlier splits.
     """
-    files = (
+    read = (
         spark.read.option("recursiveFileLookup", "true")
-        .text(prefix, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("file_path"), F.col("value"))
-    )
-    # A final newline ends the last line; it does not start an empty one.
-    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
-    exploded = files.where(F.col("value") != "").select(
-        "file_path", F.posexplode(F.split(body, r"\r?\n")).alias("pos", "line")
+        .text(prefix, lineSep="\n")
+        .select(
+            F.col("_metadata.file_path").alias("file_path"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("place"),
+            F.regexp_replace("value", r"\r$", "").alias("line"),
+        )
     )
-    return exploded.select("file_path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    # Written once, so that the places stay the same for both uses.
+    lines = stabilize(read)
+    splits = lines.groupBy("file_path", "split").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select("file_path", "split", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return lines.join(starts, ["file_path", "split"]).select("file_path", (F.col("place") + F.col("shift")).alias("line_no"), "line")

@@ -12,7 +12,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from playmart.functions import time as tf
 from playmart.plans import audits, reports, star
 from playmart.schemas import STAGING_EVENTS, STAGING_SONGS
 
@@ -166,9 +168,13 @@ def test_hot_name_split_join_equals_plain_join(spark, sf_small):
     from playmart.sources import tables as src
 
     events, catalog = src.staging_events(spark, sf_small), src.staging_songs(spark, sf_small)
-    plain = star.songplay_rows(events, catalog)
-    split = star.songplay_rows(events, catalog, split_hot_names=True)
-    assert sorted(plain.collect()) == sorted(split.collect())
+    split = star.songplay_rows(events, catalog)
+    played = star.plays(events).select("artist", "userId", "level", "location", "userAgent", "sessionId", "ts")
+    joined = played.join(star.catalog_credits(catalog), F.col("artist") == F.col("artist_name"))
+    plain = joined.select(
+        tf.start_time("ts"), "userId", "level", "song_id", "artist_id", F.col("sessionId").cast("string"), "location", "userAgent"
+    ).distinct()
+    assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, split.collect()), key=repr)
 
 
 def test_hot_key_join_spreads_one_key(spark):
@@ -177,9 +183,27 @@ def test_hot_key_join_spreads_one_key(spark):
     # Made-up rows: one key holds most of the left side; a NULL key joins nothing.
     left = spark.createDataFrame([("hot", i) for i in range(300)] + [("cold", 1), (None, 2)], "k string, v int")
     right = spark.createDataFrame([("hot", "a"), ("hot", "b"), ("cold", "c"), (None, "d")], "rk string, w string")
-    assert [r.k for r in hot_keys(left, "k", 4).collect()] == ["hot"]
+    assert [tuple(r) for r in hot_keys(left, right, "k", "rk", 4)] == [("hot", True)]
     got = sorted(tuple(r) for r in hot_key_join(left, right, "k", "rk", partitions=4).select("k", "v", "w").collect())
     expected = sorted(
         (k, v, w) for k, v in [("hot", i) for i in range(300)] + [("cold", 1)] for rk, w in [("hot", "a"), ("hot", "b"), ("cold", "c")] if k == rk
     )
     assert got == expected
+
+
+def test_hot_key_join_spreads_a_key_of_the_smaller_table(spark):
+    from playmart.operators.joins import hot_key_join
+
+    # Made-up rows: two plays of a name with very many catalog rows.
+    left = spark.createDataFrame([("hot", 1), ("hot", 2), ("cold", 3)], "k string, v int")
+    right = spark.createDataFrame([("hot", i) for i in range(4000)] + [("cold", 1)], "rk string, w int")
+    joined = hot_key_join(left, right, "k", "rk", partitions=8)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tasks = joined.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(r["count"] for r in tasks) == 8001
+    assert max(r["count"] for r in tasks) < 5000

@@ -31,6 +31,7 @@ CASES = [
     (ep.user_listening_stats, activity_sql.USER_LISTENING_STATS_SQL, False),
     (ep.session_summary, activity_sql.SESSION_SUMMARY_SQL, False),
     (ep.gap_sessions, activity_sql.GAP_SESSIONS_SQL, False),
+    (ep.peak_concurrent_streams, activity_sql.PEAK_CONCURRENT_STREAMS_SQL, False),
     (ep.level_changes, activity_sql.LEVEL_CHANGES_SQL, False),
     (ep.error_rate_by_day, activity_sql.ERROR_RATE_BY_DAY_SQL, False),
     (ep.plays_by_state_rollup, activity_sql.PLAYS_BY_STATE_ROLLUP_SQL, False),
