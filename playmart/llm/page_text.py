@@ -7,6 +7,10 @@ an importance from two entropies over the host's distinct pages: how much
 its look, the sequence of child elements, varies, and how much its text
 does.  Branches of low importance are the frame and are removed from each
 page, together with elements that say themselves that they are no article.
+
+A class, id or role often names a part without being one: "has-sidebar" on
+the wrapper of an article, "tag-social" on the article itself.  Such a word
+therefore does not remove an article, what holds one, or its headings.
 """
 
 from __future__ import annotations
@@ -37,6 +41,8 @@ FRAME_WORDS = frozenset(
     "header masthead footer contentinfo complementary search comment comments reply replies respond discussion disqus share sharing "
     "social related recommended widget".split()
 )
+#: Inside an article, a header is the article's own.
+ARTICLE_FRAME_WORDS = FRAME_WORDS - {"header"}
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE_TAGS = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
@@ -44,6 +50,10 @@ INLINE_TAGS = frozenset(
 #: Elements that a new one of the listed kinds ends when no end tag did.
 ENDS_OPEN = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 MAIN_TAGS = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Words that an article element and a branch around it have if it is a reader's comment.
+COMMENT_WORDS = frozenset("comment reply".split())
+COMMENT_BRANCH_WORDS = COMMENT_WORDS | frozenset("comments replies discussion".split())
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>"
@@ -51,31 +61,70 @@ _MARKUP = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>",
     re.S | re.I,
 )
-_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_HIDDEN = re.compile(r"\shidden(?:\s|=|$)", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 
 
 class Element:
-    """An open element: its path, whether it is frame, and whether it is inside the main part."""
+    """An open element: its path, whether it is frame, and whether it is inside the main part.
+
+    ``marked`` elements have a frame word.  They are frame unless they turn
+    out to hold an article, which is known at the end of the page.
+    """
 
-    __slots__ = ("tag", "path", "frame", "main", "above")
+    __slots__ = ("tag", "path", "frame", "marked", "comments", "holds", "main", "above")
 
     def __init__(self, tag: str, attributes: str, above: Element | None):
-        names = [(k.lower(), a or b or c) for k, a, b, c in _NAMES.findall(attributes)] if attributes else []
+        given = [(k.lower(), a or b or c) for k, a, b, c in _ATTRIBUTE.findall(attributes)] if attributes else []
+        names = [(k, v) for k, v in given if k in ("class", "id", "role")]
         classes = " ".join(sorted(v for k, v in names if k == "class"))
         words = {w for _, v in names for w in re.split(r"[^a-z]+", v.lower())}
         main = above is not None and above.main
-        self.tag, self.above = tag, above
+        self.tag, self.above, self.holds = tag, above, False
         self.path = (above.path if above else "") + "/" + tag + ("." + classes if classes else "")
-        own = tag in FRAME_TAGS or tag == "header" and not main or tag not in ("html", "body") and bool(words & FRAME_WORDS)
-        self.frame = own or bool(attributes and _HIDDEN.search(attributes)) or (above is not None and above.frame)
+        own = tag in FRAME_TAGS or tag == "header" and not main or any(k == "hidden" for k, _ in given)
+        self.frame = own or (above is not None and above.frame)
         self.main = main or tag in MAIN_TAGS
+        in_comments = above is not None and above.comments
+        self.comments = in_comments or bool(words & COMMENT_BRANCH_WORDS)
+        if tag in MAIN_TAGS:
+            self.marked = in_comments and bool(words & COMMENT_WORDS)
+            if not self.marked and not self.frame:
+                while above is not None and not above.holds:
+                    above.holds = True
+                    above = above.above
+        elif tag in ("html", "body", "header") or tag in HEADINGS:
+            self.marked = False
+        else:
+            self.marked = bool(words & (ARTICLE_FRAME_WORDS if main else FRAME_WORDS))
+
+
+def _settle_marks(elements: list[Element], blocks: list[tuple[Element, str]]) -> None:
+    """Make marked elements frame, with all below them, except those that hold the article.
+
+    On a page without an article element, that is a branch with more than
+    half of the text.
+    """
+    if not any(e.marked for e in elements):
+        return
+    if not any(e.tag in MAIN_TAGS and not e.frame and not e.marked for e in elements):
+        sizes: dict[Element, int] = {}
+        for element, text in blocks:
+            while element is not None and not element.frame:
+                sizes[element] = sizes.get(element, 0) + len(text)
+                element = element.above
+        everything = max(sizes.values(), default=0)
+        for element, size in sizes.items():
+            element.holds = 2 * size > everything
+    # Elements stand in the order of their start tags, so the ones above come first.
+    for element in elements:
+        element.frame = element.frame or element.above.frame or element.marked and not element.holds
 
 
 def page_blocks(html: str) -> tuple[list[tuple[Element, str]], dict[str, list[str]]]:
     """The text blocks of a page with their innermost block element, and the child tags of each path."""
     root = Element("", "", None)
     top, blocks, looks, parts, at = root, [], {}, [], 0
+    elements: list[Element] = []
 
     def close_block() -> None:
         text = " ".join(unescape("".join(parts)).split())
@@ -118,8 +167,10 @@ def page_blocks(html: str) -> tuple[list[tuple[Element, str]], dict[str, list[st
             looks.setdefault(top.path, []).append(tag)
         if tag not in VOID_TAGS:
             top = Element(tag, m[4], top)
+            elements.append(top)
     parts.append(html[at:])
     close_block()
+    _settle_marks(elements, blocks)
     return blocks, looks
 
 

@@ -17,6 +17,20 @@ def test_frame_is_removed_and_text_is_decoded():
     assert main_text("bare &lt;text&gt; <i>of</i> a 1 < 2 page", NONE) == "bare <text> of a 1 < 2 page"
 
 
+def test_frame_words_do_not_remove_the_article():
+    article = """<article class="post tag-social"><header class="entry-header"><h1>Title</h1></header><p title="The hidden city">One
+    <h2 id="related-work">Related work</h2><p data-id="menu">Two<div class="post-header"><p>By Ann</div><div class="share">Share</div></article>"""
+    text = "Title\nOne\nRelated work\nTwo\nBy Ann"
+    sidebar = '<div class="sidebar"><p>Side</p></div>'
+    assert main_text(article, NONE) == text
+    assert main_text(f'<body><div class="has-sidebar">{article}{sidebar}</div>', NONE) == text
+    comments = '<div id="comments"><ol><li class="comment"><article class="comment-body"><p>First!</p></article></ol></div>'
+    assert main_text(f"<body><main>{article}{comments}</main>", NONE) == text
+    plain = f'<body><div class="has-sidebar"><h1 class="header">Title</h1><p>A story without an article element</p>{sidebar}</div>'
+    assert main_text(plain, NONE) == "Title\nA story without an article element"
+    assert main_text("<p>a</p><p class=x HIDDEN>b</p><p hidden=''>c</p>", NONE) == "a"
+
+
 def test_repeated_branches_are_learned_from_the_site(spark):
     frame = "<div class=x1><p>Free shipping this week</p></div>"
     page = lambda i: f"<body>{frame}<div class=x2><p>Story {i}<p>It ends the same way.</div></body>"
