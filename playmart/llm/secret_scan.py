@@ -48,9 +48,20 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 16),
     Rule("hex", r"[0-9a-f]{32,}", 32),
 )
+#: A private key up to its END line.  Without one, the lines of key characters that follow, with the header lines before
+#: them; line ends may be escaped and lines quoted, as in JSON and source code.
+_LINE_END = r"""(?:\\++[nr]|[\s"'+>])++"""
+_HEADER = r"[A-Za-z][A-Za-z0-9-]*+:(?:[^\n\r\\-]|-(?!----)|\\(?![\\nr]))*+"
+_KEY_LINE = r"(?:[A-Za-z0-9+/=]|\\/){24,}+"
+_LAST_LINE = r"""[A-Za-z0-9+/=]++(?=[\x20\t\r]*+(?:\Z|[\n"'\\]))"""
+PRIVATE_KEY = (
+    r"-----BEGIN ([A-Z0-9 ]{0,30}PRIVATE KEY(?: BLOCK)?)-----"
+    r"(?:(?:[^-]|-(?!----(?:BEGIN|END) ))*+-----END \1-----"
+    rf"|(?:{_LINE_END}{_HEADER})*+(?:{_LINE_END}{_KEY_LINE})++(?:(?![\x20\t\r]*+\n[\x20\t\r]*+\n){_LINE_END}{_LAST_LINE})?)?"
+)
 #: Private key blocks, signed web tokens, and tokens of code hosts and chat services.
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]*-----END [A-Z ]{0,30}PRIVATE KEY-----)?"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
     Rule("code_host", r"github_pat_[A-Za-z0-9_]{22,}|ghp_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),

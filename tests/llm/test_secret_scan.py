@@ -28,6 +28,24 @@ def test_equals_full_scan(spark):
     assert [got[i] for i in range(len(texts))] == [plain_spans(t) for t in texts]
 
 
+def test_private_keys_are_found_whole():
+    pattern = re.compile(next(r.pattern for r in RULES if r.kind == "private_key"))
+    lines = ["MIIEowIBAAKCAQEA" + "b3/+" * 12, "Zx9/" * 16, "Ab3="]
+    headers = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B2C", ""]
+    for label in ("RSA PRIVATE KEY", "PRIVATE KEY", "PGP PRIVATE KEY BLOCK"):
+        for body in (lines, headers + lines):
+            for end in ("\n", "\r\n", "\\n", "\\\\n", '\\n" +\n  "'):
+                for last in ([f"-----END {label}-----"], []):
+                    key = end.join([f"-----BEGIN {label}-----", *body, *last])
+                    for after in ('", "id": 1', "\nThe next words stay.", "\n\nNext\n"):
+                        found = pattern.search("x " + key + after)
+                        assert found and found[0] == key, (key, found)
+    begin = "-----BEGIN PRIVATE KEY-----"
+    for prose in (" is the first line\nNote: it has no key", "\nThe file ends here"):
+        assert pattern.search(begin + prose)[0] == begin
+    assert [m[0] for m in pattern.finditer(f"{begin} or {begin}\nAb3=\n-----END PRIVATE KEY-----")] == [begin, f"{begin}\nAb3=\n-----END PRIVATE KEY-----"]
+
+
 def test_queries_ask_for_what_a_match_must_hold():
     assert trigram_query("abcd") == ("and", ("abc", "bcd"))
     assert trigram_query("abc|xyz") == ("or", ("abc", "xyz"))
