@@ -124,10 +124,11 @@ def mix_sources(
     Returns for each document ``row`` (the columns in ``keep``), ``size`` in
     words, ``source``, ``source_size``, ``target`` (words to take from its
     source), ``taken`` (words taken from it, repeats counted) and ``copies``:
-    the shard, the place and the number of words of each copy.  One document
-    of a source may have a last copy that is cut, so that the source meets
-    its target to the word.  Documents without words have no copies.  A null
-    source is a source of its own; repeated rows count as documents each.
+    the shard, the place and the number of words of each copy.  Copies are
+    always whole: the document at which a source reaches its target gets a
+    last copy if that lands nearer the target than leaving it out.  Documents
+    without words have no copies.  A null source is a source of its own;
+    repeated rows count as documents each.
     """
     row = F.struct(*[F.col(quoted(c)) for c in keep])
     sized = stabilize(docs.select(row.alias("row"), F.col(quoted(source)).cast("string").alias("source"), word_count(quoted(text)).alias("size")))
@@ -156,29 +157,25 @@ def mix_sources(
     joined = placed.withColumn("start", start).join(
         block_rows, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("in"))
     )
-    part = F.greatest(F.lit(0), F.least(F.col("size"), F.col("rest") - F.col("before") - F.col("start")))
+    # A document that starts before the rest ends is taken once more, unless more than half of it lies behind that end.
+    left = F.col("rest") - F.col("before") - F.col("start")
+    extra = F.when((left > 0) & (2 * left >= F.col("size")), F.col("size")).otherwise(0)
     copies = F.expr(
         "filter(transform(sequence(0L, rounds), r -> named_struct("
         "'shard', size(filter(ends, e -> e <= r * n_blocks + place)), "
         f"'place', xxhash64({seed}, row, r), "
-        "'words', if(r < rounds, size, part))), c -> c.words > 0)"
+        "'words', if(r < rounds, size, extra))), c -> c.words > 0)"
     )
-    return joined.withColumn("part", part).select(
-        "row", "size", "source", "source_size", "target", (F.col("rounds") * F.col("size") + F.col("part")).alias("taken"), copies.alias("copies")
+    return joined.withColumn("extra", extra).select(
+        "row", "size", "source", "source_size", "target", (F.col("rounds") * F.col("size") + F.col("extra")).alias("taken"), copies.alias("copies")
     )
 
 
-def mixed_rows(plan: DataFrame, text: str = "text") -> DataFrame:
+def mixed_rows(plan: DataFrame) -> DataFrame:
     """The mix itself: one row for each copy, with the kept columns, by shard and in shuffled order.
 
-    ``plan`` comes from ``mix_sources`` and must keep the text.  A copy that is
-    cut has the first words of the text, with single spaces between them.  The order inside a shard is random
+    ``plan`` comes from ``mix_sources``.  The order inside a shard is random
     and the same in every run.
     """
-    names = plan.schema["row"].dataType.names
-    copy = plan.select("row", "size", F.inline("copies"))
-    words = F.filter(F.split(F.col("row").getField(text), r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    cut = F.array_join(F.slice(words, 1, F.col("words").cast("int")), " ")
-    values = [F.when(F.col("words") < F.col("size"), cut).otherwise(F.col("row").getField(c)).alias(c) if c == text else F.col("row").getField(c).alias(c) for c in names]
-    sorted_rows = copy.repartition("shard").sortWithinPartitions("shard", "place")
-    return sorted_rows.select(*values)
+    copy = plan.select("row", F.inline("copies"))
+    return copy.repartition("shard").sortWithinPartitions("shard", "place").select("row.*")

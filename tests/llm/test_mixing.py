@@ -27,7 +27,9 @@ def test_targets_and_copies(spark):
     got = plan.groupBy("source").agg(F.first("source_size").alias("size"), F.first("target").alias("target"), F.sum("taken").alias("taken"))
     got = sorted(got.collect(), key=lambda r: (r.source is None, r.source or ""))
     expected = filled([r["size"] for r in got], [1, 2, 3, 1, 2], 3)
-    assert all(abs(r.target - e) < 1e-6 and abs(r.taken - e) <= 0.5 for r, e in zip(got, expected))
+    # Documents stay whole, so a source may miss its target by half of the longest one, and by the rounding.
+    assert all(abs(r.target - e) < 1e-6 and abs(r.taken - e) <= 7 / 2 + 0.5 for r, e in zip(got, expected))
+    assert plan.where("taken % size <> 0").count() == 0
     assert plan.where("taken > 3 * size").count() == 0
     assert plan.where("taken <> aggregate(copies, 0L, (n, c) -> n + c.words)").count() == 0
     shards = plan.select(F.inline("copies")).groupBy("shard").count().collect()
@@ -35,10 +37,22 @@ def test_targets_and_copies(spark):
     mixed = mixing.mixed_rows(plan)
     assert mixed.columns == docs.columns
     assert mixed.agg(F.sum(mixing.word_count("text"))).first()[0] == sum(r.taken for r in got)
+    assert mixed.distinct().exceptAll(docs).count() == 0
     again = mixing.mix_sources(docs, docs.columns, blocks=16, levels=3)
     assert again.exceptAll(plan).count() == 0
 
 
+def test_long_documents_stay_whole(spark):
+    # Line breaks and most of a source's words in one document.
+    texts = {("a", 0): "one\ntwo\n" * 400, ("a", 1): "x  y", ("b", 2): "p\tq " * 300, ("c", 3): "r s\n" * 500}
+    docs = spark.createDataFrame([(i, s, t) for (s, i), t in texts.items()], "doc_id bigint, source string, text string")
+    plan = mixing.mix_sources(docs, docs.columns).cache()
+    mixed = mixing.mixed_rows(plan).collect()
+    assert mixed and all(r.text == texts[r.source, r.doc_id] for r in mixed)
+    by_source = plan.groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target"), F.max("size").alias("most"))
+    assert by_source.where("abs(taken - target) > most / 2 + 0.5").count() == 0
+
+
 def test_odd_rows(odd_docs, no_docs):
     assert mixing.mix_sources(odd_docs).count() == odd_docs.count()
     assert mixing.mix_sources(odd_docs.where("doc_id < 3")).agg(F.sum("taken")).first()[0] == 0
