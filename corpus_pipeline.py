@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm import decontamination, mixing, quality, secret_scan, similarity_join
 from playmart.llm.queries import read
-from playmart.operators.identity import stabilize
+from playmart.operators.identity import stabilize, with_identity
 
 
 def _with_lengths(docs: DataFrame) -> DataFrame:
@@ -29,9 +29,19 @@ def good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near duplicates."""
-    copies = similarity_join.near_duplicate_groups(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row, that with the smallest id, of each group of near duplicates.
+
+    Rows are told apart by number, since ids may repeat.  Texts without words
+    are copies only if their ids are the same too.
+    """
+    rows = with_identity(docs, "__row")
+    groups = similarity_join.near_duplicate_groups(rows, "__row").withColumnRenamed("doc_id", "__row")
+    ids = rows.select("__row", F.col("doc_id").alias("id"), F.when(F.btrim("text", F.lit(" \t\n\v\f\r")) == "", F.col("text")).alias("blank"))
+    wordless = F.col("n_shingles") == 0
+    group = [F.when(~wordless, F.col("component_id")), F.when(wordless, F.col("id")), F.when(wordless, F.col("blank"))]
+    first = F.min(F.struct(F.col("id").isNull(), "id", "__row"))["__row"].alias("__row")
+    kept = stabilize(groups.join(ids, "__row").groupBy(*[g.alias(f"by{i}") for i, g in enumerate(group)]).agg(first).select("__row"))
+    return rows.join(kept, "__row", "left_semi").select(docs.columns)
 
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -49,7 +59,7 @@ def documents_without_secrets(spark: SparkSession, docs: DataFrame, source_dir:
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The training mix: sources at their target weights, in shuffled shards."""
-    return _with_lengths(mixing.mixed_rows(mixing.mix_sources(docs, docs.columns)))
+    return mixing.mixed_rows(mixing.mix_sources(docs, docs.columns))
 
 
 STAGES = [

@@ -34,3 +34,13 @@ def test_stages_do_what_they_decide(spark, tmp_path):
     assert good - distinct == {500, 501} and distinct - clean == {502} and clean == safe
     assert mixed <= safe and docs.where(F.col("text").contains("Ab3Ab3") | (F.length("text") != F.col("n_chars"))).count() == 0
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == docs.count()
+
+
+def test_one_row_of_each_group_stays(spark):
+    text = " ".join(f"w{i}" for i in range(30))
+    other = " ".join(f"v{i}" for i in range(30))
+    rows = [(1, text), (1, text), (2, other), (3, text), (3, "a text of its own under an id used twice"), (4, None), (4, None), (5, " "), (5, " "), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = corpus_pipeline.distinct_documents(spark, docs, "")
+    assert got.columns == docs.columns
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([(1, text), (2, other), rows[4], (4, None), (5, " "), (6, None)], key=str)
