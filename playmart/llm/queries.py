@@ -10,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import decontamination, language, mixing, page_text, quality, repeated_passages, secret_scan, similarity_join
+from playmart.llm import (
+    decontamination,
+    language,
+    mixing,
+    page_text,
+    quality,
+    ranked_search,
+    repeated_passages,
+    secret_scan,
+    similarity_join,
+    sketch_groups,
+)
 from playmart.operators.identity import stabilize
 from playmart.sources.tables import table_path
 
@@ -89,3 +100,14 @@ def unrepeated_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     found = repeated_passages.remove_repeats(read(spark, source_dir, "documents"), with_text=False)
     removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), "kept_sha256")
+
+
+def lexical_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 documents that match the words of each benchmark item best."""
+    return ranked_search.ranked_search(read(spark, source_dir, "documents"), read(spark, source_dir, "benchmark"))
+
+
+def near_copy_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that links of 80% shared word pairs connect, and which document of each group stays."""
+    found = sketch_groups.sketch_groups(read(spark, source_dir, "documents"), words=2)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))

@@ -89,6 +89,13 @@ def slices(offsets: np.ndarray, most: int = SLICE_BYTES) -> Iterator[tuple[int,
         i = j
 
 
+def ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places of some ranges in a row, and where each range begins among them."""
+    sizes = ends - starts
+    edges = np.cumsum(sizes) - sizes
+    return np.arange(int(sizes.sum())) + np.repeat(starts - edges, sizes), edges
+
+
 def byte_sums(raw: np.ndarray, lower: bool = False) -> np.ndarray:
     """Running sums from which the hash of any run of bytes follows by one subtraction."""
     sums = np.zeros(len(raw) + 1, np.uint64)
