@@ -34,7 +34,7 @@ from playmart.llm.annotate import annotate, quoted
 from playmart.llm.components import connected_components
 from playmart.llm.hash_ranges import by_part, packed, packed_schema, parts_for
 from playmart.llm.similarity_join import set_key, text_sets
-from playmart.llm.text_arrays import mix, ngram_hashes, ranges
+from playmart.llm.text_arrays import mix, ngram_hashes, ranges, slices, text_bytes
 from playmart.operators.identity import stabilize
 
 BAND_SAMPLES, BANDS = 4, 36
@@ -44,7 +44,7 @@ SKETCH_BITS = 512
 DEVIATIONS = 6
 #: Shingles that are hashed at once, so that they stay in the processor's cache.
 HASHED_AT_ONCE = 100_000
-TASK_BYTES = 32_000_000
+TASK_BYTES = 16_000_000
 
 _draws = np.random.default_rng(144).integers(0, 1 << 32, (2, SAMPLES), np.uint32)
 _masks, _factors = _draws[0], _draws[1] | np.uint32(1)
@@ -289,7 +289,7 @@ def sketch_groups(
     likely = split_families(coarse_families(described).join(sets, "key").select("family", "key", "size", "data"), near_by_sketch, percent, task_bytes)
 
     def whole_sets(batches):
-        for batch in batches:
+        for batch in (whole.slice(i, j - i) for whole in batches for i, j in slices(text_bytes(whole.column(3))[1])):
             own = list(text_sets(batch.column(3), words))
             same = pa.array([set_key(s) == key for s, key in zip(own, batch.column(1).to_pylist())], pa.bool_())
             data = pa.array([s.tobytes() for s in own], pa.binary())
