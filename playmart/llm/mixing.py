@@ -11,6 +11,10 @@ replacement, so the halves' counts follow a multivariate hypergeometric
 distribution and add up exactly.  Each shard then owns its own run of every
 source's permuted blocks, and only its own rows have to be shuffled.
 
+The plan is made from the documents' sizes and hashes alone.  All a document
+needs to know is the plan of its block, so texts move once, to their shards.
+The number of shards follows the size of the corpus.
+
 Everything is built from DataFrame and SQL functions.  Random choices are
 hashes of the seed and the content, so a rerun or a repeated task makes the
 same ones.
@@ -18,18 +22,20 @@ same ones.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.llm.annotate import quoted
+from playmart.llm.narrow_joins import join_texts
 from playmart.operators.identity import stabilize
 
-BLOCKS = 256
-LEVELS = 6
-
-
+#: The words that a shard of the output should hold, about 100 MB of text.
+SHARD_WORDS = 16_000_000
+#: The fewest blocks that a source is dealt into.
+BLOCKS = 64
 
 def _split_sql(seed: int) -> str:
     """SQL for the blocks of each source that go to the left half of a tree node.
@@ -85,11 +91,11 @@ def source_targets(sizes: DataFrame, weights: Sequence[int], most_repeats: int)
     return rows.select("source", "number", "source_size", target.alias("target"))
 
 
-def shard_ends(quotas: DataFrame, levels: int, seed: int) -> DataFrame:
-    """Deal each source's blocks to ``2 ** levels`` shards: ``number`` and ``ends``.
+def shard_runs(quotas: DataFrame, levels: int, seed: int) -> DataFrame:
+    """Deal each source's blocks to ``2 ** levels`` shards: ``number``, ``shard``, ``blocks`` and ``first``.
 
-    ``quotas`` has ``number`` and ``blocks``.  Shard ``k`` owns a source's
-    blocks from ``ends[k - 1]`` up to before ``ends[k]``.
+    ``quotas`` has ``number`` and ``blocks``.  A shard owns as many ``blocks``
+    of a source in a row, from the ``first`` one on.
     """
     ordered = F.array_sort(F.collect_list(F.struct("number", "blocks")))
     tree = quotas.groupBy().agg(ordered.alias("all")).selectExpr("0L AS node", "transform(all, x -> x.blocks) AS quotas", "transform(all, x -> x.number) AS numbers")
@@ -100,14 +106,65 @@ def shard_ends(quotas: DataFrame, levels: int, seed: int) -> DataFrame:
             "inline(array(named_struct('node', 2 * node, 'quotas', left), "
             "named_struct('node', 2 * node + 1, 'quotas', zip_with(quotas, left, (q, l) -> q - l))))",
         )
-    dealt = tree.selectExpr("node", "inline(arrays_zip(numbers, quotas))")
-    per_source = dealt.groupBy("numbers").agg(F.array_sort(F.collect_list(F.struct("node", "quotas"))).alias("shards"))
-    return per_source.selectExpr(
-        "numbers AS number",
-        "transform(shards, (x, i) -> aggregate(slice(shards, 1, i + 1), 0L, (n, y) -> n + y.quotas)) AS ends",
+    dealt = tree.selectExpr("node AS shard", "inline(arrays_zip(numbers, quotas))").where("quotas > 0")
+    earlier = Window.partitionBy("numbers").orderBy("shard").rowsBetween(Window.unboundedPreceding, 0)
+    return dealt.select(F.col("numbers").alias("number"), "shard", F.col("quotas").alias("blocks"), (F.sum("quotas").over(earlier) - F.col("quotas")).alias("first"))
+
+
+def block_plan(sized: DataFrame, weights: Sequence[int], most_repeats: int, blocks: int, levels: int, seed: int) -> DataFrame:
+    """What the mix takes from each block of each source.
+
+    ``sized`` has ``source``, ``size`` and ``key``, a hash of each document.
+    Returns ``of`` (the source), ``in`` (the block), ``source_size``, ``target``,
+    ``rounds`` (whole copies of all documents), ``until`` (the last place, in
+    the random order of the block, of which one more copy is taken) and
+    ``shards``, one for each copy.
+    """
+    placed = sized.withColumn("block", F.pmod("key", F.lit(blocks)))
+    by_block = placed.groupBy("source", "block").agg(F.sum("size").alias("block_size"))
+    targets = source_targets(by_block.groupBy("source").agg(F.sum("block_size").alias("source_size")), weights, most_repeats)
+    permuted = Window.partitionBy("number").orderBy(F.xxhash64(F.lit(seed), "number", "block"), "block")
+    every = Window.partitionBy("number")
+    plan = stabilize(
+        by_block.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
+        .drop("of")
+        .withColumn("place", F.row_number().over(permuted) - 1)
+        .withColumn("before", F.sum("block_size").over(permuted.rowsBetween(Window.unboundedPreceding, 0)) - F.col("block_size"))
+        .withColumn("n_blocks", F.count(F.lit(1)).over(every))
+        .withColumn("words", F.round("target").cast("bigint"))
+        .withColumn("rounds", F.when(F.col("source_size") > 0, F.expr("words div source_size")).otherwise(0))
+        .withColumn("rest", F.col("words") - F.col("rounds") * F.col("source_size"))
+        .withColumn("used", F.col("rounds") * F.col("n_blocks") + F.sum(F.when(F.col("before") < F.col("rest"), 1).otherwise(0)).over(every))
+    )
+
+    # One block of each source is taken in part.
+    cut = plan.where("before < rest AND before + block_size > rest").select(F.col("source").alias("of"), F.col("block").alias("in"), (F.col("rest") - F.col("before")).alias("room"))
+    documents = placed.join(cut, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("in")))
+    documents = documents.groupBy("source", "block", "room", _order(seed).alias("order")).agg(F.sum("size").alias("size"))
+    shuffled = Window.partitionBy("source", "block").orderBy("order").rowsBetween(Window.unboundedPreceding, 0)
+    left = F.col("room") - (F.sum("size").over(shuffled) - F.col("size"))
+    # A document that starts before the rest ends is taken once more, unless more than half of it lies behind that end.
+    taken = documents.withColumn("left", left).where("left > 0 AND 2 * left >= size")
+    until = taken.groupBy(F.col("source").alias("of"), F.col("block").alias("in")).agg(F.max("order").alias("partly"))
+
+    runs = shard_runs(plan.select("number", F.col("used").alias("blocks")).distinct(), levels, seed)
+    turns = runs.select("number", "shard", F.explode(F.sequence("first", F.col("first") + F.col("blocks") - 1)).alias("turn"))
+    wanted = plan.select("number", "place", F.explode(F.sequence(F.lit(0).cast("bigint"), "rounds")).alias("round"), (F.col("round") * F.col("n_blocks") + F.col("place")).alias("turn"))
+    shards = wanted.join(turns, ["number", "turn"]).groupBy("number", "place").agg(F.array_sort(F.collect_list(F.struct("round", "shard"))).alias("shards"))
+
+    whole = F.when(F.col("before") + F.col("block_size") <= F.col("rest"), F.lit(2**63 - 1)).when(F.col("before") < F.col("rest"), F.col("partly"))
+    return (
+        plan.join(shards, ["number", "place"], "left")
+        .join(until, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("in")), "left")
+        .select(F.col("source").alias("of"), F.col("block").alias("in"), "source_size", "target", "rounds", whole.alias("until"), F.col("shards.shard").alias("shards"))
     )
 
 
+def _order(seed: int):
+    """The place of a document in the random order of its block."""
+    return F.xxhash64(F.lit(seed + 1), "key")
+
+
 def mix_sources(
     docs: DataFrame,
     keep: Sequence[str] = ("doc_id",),
@@ -115,8 +172,8 @@ def mix_sources(
     source: str = "source",
     weights: Sequence[int] = (1, 2, 3),
     most_repeats: int = 3,
-    blocks: int = BLOCKS,
-    levels: int = LEVELS,
+    blocks: int | None = None,
+    levels: int | None = None,
     seed: int = 1,
 ) -> DataFrame:
     """Plan a mix of all documents.
@@ -128,47 +185,30 @@ def mix_sources(
     always whole: the document at which a source reaches its target gets a
     last copy if that lands nearer the target than leaving it out.  Documents
     without words have no copies.  A null source is a source of its own;
-    repeated rows count as documents each.
+    repeated rows count as documents each and are taken alike.
+
+    There are ``2 ** levels`` shards, by default as many as hold about
+    ``SHARD_WORDS`` words each, and each source is dealt into ``blocks``.
     """
     row = F.struct(*[F.col(quoted(c)) for c in keep])
-    sized = stabilize(docs.select(row.alias("row"), F.col(quoted(source)).cast("string").alias("source"), word_count(quoted(text)).alias("size")))
-    placed = sized.withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "row"), F.lit(blocks)))
-
-    by_block = placed.groupBy("source", "block").agg(F.sum("size").alias("block_size"))
-    targets = source_targets(by_block.groupBy("source").agg(F.sum("block_size").alias("source_size")), weights, most_repeats)
-    permuted = Window.partitionBy("number").orderBy(F.xxhash64(F.lit(seed), "number", "block"), "block")
-    block_rows = (
-        by_block.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-        .drop("of")
-        .withColumn("place", F.row_number().over(permuted) - 1)
-        .withColumn("before", F.sum("block_size").over(permuted.rowsBetween(Window.unboundedPreceding, 0)) - F.col("block_size"))
-        .withColumn("n_blocks", F.count(F.lit(1)).over(Window.partitionBy("number")))
-        .withColumn("words", F.round("target").cast("bigint"))
-        .withColumn("rounds", F.when(F.col("source_size") > 0, F.expr("words div source_size")).otherwise(0))
-        .withColumn("rest", F.col("words") - F.col("rounds") * F.col("source_size"))
-    )
-    used = F.col("rounds") * F.col("n_blocks") + F.sum(F.when(F.col("before") < F.col("rest"), 1).otherwise(0)).over(Window.partitionBy("number"))
-    block_rows = stabilize(block_rows.withColumn("blocks", used))
-    ends = shard_ends(block_rows.select("number", "blocks").distinct(), levels, seed)
-    block_rows = block_rows.join(ends, "number").withColumnRenamed("source", "of").withColumnRenamed("block", "in")
-
-    shuffled = Window.partitionBy("source", "block").orderBy(F.xxhash64(F.lit(seed + 1), "row"), "size")
-    start = F.sum("size").over(shuffled.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    joined = placed.withColumn("start", start).join(
-        block_rows, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("in"))
-    )
-    # A document that starts before the rest ends is taken once more, unless more than half of it lies behind that end.
-    left = F.col("rest") - F.col("before") - F.col("start")
-    extra = F.when((left > 0) & (2 * left >= F.col("size")), F.col("size")).otherwise(0)
-    copies = F.expr(
-        "filter(transform(sequence(0L, rounds), r -> named_struct("
-        "'shard', size(filter(ends, e -> e <= r * n_blocks + place)), "
-        f"'place', xxhash64({seed}, row, r), "
-        "'words', if(r < rounds, size, extra))), c -> c.words > 0)"
-    )
-    return joined.withColumn("extra", extra).select(
-        "row", "size", "source", "source_size", "target", (F.col("rounds") * F.col("size") + F.col("extra")).alias("taken"), copies.alias("copies")
-    )
+    sized = docs.select(row.alias("row"), F.col(quoted(source)).cast("string").alias("source"), word_count(quoted(text)).alias("size"))
+    sized = sized.withColumn("key", F.xxhash64(F.lit(seed), "row"))
+    if text in keep:
+        known = stabilize(sized.select("source", "size", "key"))
+    else:  # without texts the rows are small enough to be stored
+        known = sized = stabilize(sized)
+    if levels is None:
+        levels = max(0, math.ceil(math.log2(max(1, known.agg(F.sum("size")).first()[0] or 0) / SHARD_WORDS)))
+    blocks = blocks or max(BLOCKS, 2 << levels)
+
+    plan = stabilize(block_plan(known, weights, most_repeats, blocks, levels, seed))
+    joined = join_texts(sized, plan, F.col("source").eqNullSafe(F.col("of")) & (F.pmod("key", F.lit(blocks)) == F.col("in")))
+    more = F.coalesce(_order(seed) <= F.col("until"), F.lit(False))
+    times = F.when(F.col("size") > 0, F.col("rounds") + more.cast("bigint")).otherwise(0).cast("int")
+    placed = joined.withColumn("times", times)
+    copies = F.expr(f"transform(slice(shards, 1, times), (s, r) -> named_struct('shard', s, 'place', xxhash64({seed}, key, r), 'words', size))")
+    copies = F.coalesce(copies, F.expr("cast(array() as array<struct<shard: bigint, place: bigint, words: bigint>>)"))
+    return placed.select("row", "size", "source", "source_size", "target", (F.col("times") * F.col("size")).alias("taken"), copies.alias("copies"))
 
 
 def mixed_rows(plan: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def mix_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words a mix of all sources takes from each document."""
     plan = mixing.mix_sources(read(spark, source_dir, "documents"))
-    return plan.select("row.doc_id", "size", "source_size", "target", "taken", F.size("copies").alias("n_copies"))
+    return plan.select("row.doc_id", "size", "source_size", "target", "taken", F.size("copies").alias("n_copies"), F.col("copies.shard").alias("shards"))
 
 
 def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from playmart.llm.annotate import annotate, quoted
 from playmart.llm.components import connected_components
 from playmart.llm.hash_ranges import by_part, packed, packed_schema, parts_for
+from playmart.llm.narrow_joins import join_texts
 from playmart.llm.text_arrays import SPACE_SEPARATED, mix, shingle_sets, slices, text_bytes, word_hashes
 from playmart.operators.identity import stabilize
 
@@ -240,7 +241,7 @@ def near_duplicate_groups(
     all_docs = stabilize(found.select("row.id", "found.key", "found.size"))
     sets = all_docs.where("size > 0").groupBy("key").agg(F.min("id").alias("id"), F.first("size").alias("size"))
 
-    possible = possible_partners(docs, sets, text, words, percent).select("key", "size", F.col("id").alias("of"))
+    possible = stabilize(possible_partners(docs, sets, text, words, percent).select("key", "size", F.col("id").alias("of")))
     texts = docs.select(F.col(quoted(id_column)).cast("bigint").alias("id"), F.col(quoted(text)).cast("string").alias("text"))
 
     def whole_sets(batches):
@@ -248,7 +249,7 @@ def near_duplicate_groups(
             own = list(text_sets(batch.column(2), words))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([s.tobytes() for s in own], pa.binary())], names=["key", "size", "shingles"])
 
-    matched = texts.join(possible, F.col("id") == F.col("of")).select("key", "size", "text")
+    matched = join_texts(texts, possible, F.col("id") == F.col("of")).select("key", "size", "text")
     full = matched.mapInArrow(whole_sets, "key bigint, size bigint, shingles binary").where(F.octet_length("shingles") == 8 * F.col("size"))
     full = stabilize(full)
 

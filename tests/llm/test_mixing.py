@@ -42,6 +42,20 @@ def test_targets_and_copies(spark):
     assert again.exceptAll(plan).count() == 0
 
 
+def test_shards_share_every_source(spark):
+    quotas = {0: 6400, 1: 800, 2: 1, 3: 0, 4: 3000}
+    runs = mixing.shard_runs(spark.createDataFrame(list(quotas.items()), "number int, blocks bigint"), 3, 7).collect()
+    by_shard = {k: sum(r.blocks for r in runs if r.shard == k) for k in range(8)}
+    assert max(by_shard.values()) - min(by_shard.values()) <= 1
+    for number, quota in quotas.items():
+        own = sorted((r.first, r.blocks) for r in runs if r.number == number)
+        assert sum(n for _, n in own) == quota and all(a + n == b for (a, n), (b, _) in zip(own, own[1:]))
+        # Drawing an eighth of all blocks without replacement: the spread of a hypergeometric count.
+        total, eighth = sum(quotas.values()), sum(quotas.values()) / 8
+        deviation = (eighth * quota / total * (1 - quota / total) * (total - eighth) / (total - 1)) ** 0.5
+        assert all(abs(n - quota / 8) < 5 * deviation + 1 for _, n in own)
+
+
 def test_long_documents_stay_whole(spark):
     # Line breaks and most of a source's words in one document.
     texts = {("a", 0): "one\ntwo\n" * 400, ("a", 1): "x  y", ("b", 2): "p\tq " * 300, ("c", 3): "r s\n" * 500}
