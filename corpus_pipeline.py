@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm import decontamination, mixing, quality, secret_scan, similarity_join
+from playmart.llm.narrow_joins import join_texts
 from playmart.llm.queries import read
 from playmart.operators.identity import stabilize, with_identity
 
@@ -39,9 +40,11 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, source_dir: str) ->
     ids = rows.select("__row", F.col("doc_id").alias("id"), F.when(F.btrim("text", F.lit(" \t\n\v\f\r")) == "", F.col("text")).alias("blank"))
     wordless = F.col("n_shingles") == 0
     group = [F.when(~wordless, F.col("component_id")), F.when(wordless, F.col("id")), F.when(wordless, F.col("blank"))]
+    found = stabilize(groups.join(ids, "__row").select("__row", "id", *[g.alias(f"by{i}") for i, g in enumerate(group)]))
     first = F.min(F.struct(F.col("id").isNull(), "id", "__row"))["__row"].alias("__row")
-    kept = stabilize(groups.join(ids, "__row").groupBy(*[g.alias(f"by{i}") for i, g in enumerate(group)]).agg(first).select("__row"))
-    return rows.join(kept, "__row", "left_semi").select(docs.columns)
+    kept = found.groupBy("by0", "by1", "by2").agg(first)
+    left_out = stabilize(found.select("__row").join(kept, "__row", "left_anti"))
+    return join_texts(rows, left_out, "__row", "left_anti").select(docs.columns)
 
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
