@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 PART_VALUES = 2_000_000
 
 
-def parts_for(values: int) -> int:
-    """How many parts hold about ``PART_VALUES`` each."""
-    return 1 + int(values) // PART_VALUES
+def parts_for(values: int, each: int = PART_VALUES) -> int:
+    """How many parts hold about as many values ``each``."""
+    return 1 + int(values) // each
 
 
 def packed(hashes: np.ndarray, payload: Sequence[np.ndarray], parts: int, kept: type = np.uint64) -> pa.RecordBatch:

@@ -34,6 +34,8 @@ from playmart.llm.text_arrays import SPACE_SEPARATED, mix, shingle_sets, slices,
 from playmart.operators.identity import stabilize
 
 FAMILY_SHINGLES = 4_000_000
+#: Text bytes and shingle hashes that a task works on at once.
+SLICE_BYTES, PART_SHINGLES = 125_000, 1_000_000
 #: The share of the hash space that shows which documents can have a partner.
 SHOWN = np.uint64(1 << 62)
 
@@ -41,7 +43,7 @@ SHOWN = np.uint64(1 << 62)
 def text_sets(texts: pa.Array, words: int):
     """The shingle sets of some texts."""
     raw, offsets = text_bytes(texts)
-    for i, j in slices(offsets):
+    for i, j in slices(offsets, SLICE_BYTES):
         hashes, _, _, bounds = word_hashes(raw[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], SPACE_SEPARATED, True)
         yield from shingle_sets(hashes, bounds, words)
 
@@ -72,7 +74,7 @@ def _distinct_owners(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray
 def possible_partners(docs: DataFrame, sets: DataFrame, text: str, words: int, percent: int) -> DataFrame:
     """Sets (``key``, ``size``, ``id``) of which enough shingles also occur in another set."""
     total = sets.agg(F.sum("size")).first()[0] or 0
-    parts = parts_for(total // 4)
+    parts = parts_for(total // 4, PART_SHINGLES)
 
     def pack(batches):
         for batch in batches:
@@ -105,7 +107,7 @@ def possible_partners(docs: DataFrame, sets: DataFrame, text: str, words: int, p
 
 def families(full: DataFrame, percent: int) -> DataFrame:
     """Sets (``key``, ``size``, ``shingles``) that may link, with the ``family`` in which all their partners are."""
-    parts = parts_for(full.agg(F.sum("size")).first()[0] or 0)
+    parts = parts_for(full.agg(F.sum("size")).first()[0] or 0, PART_SHINGLES)
 
     def pack(batches):
         for batch in batches:
