@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm.annotate import annotate, quoted
 from playmart.llm.components import connected_components
-from playmart.llm.hash_ranges import by_part, packed, packed_schema, parts_for
+from playmart.llm.hash_ranges import by_part, give_back_memory, packed, packed_schema, parts_for
 from playmart.llm.narrow_joins import join_texts
 from playmart.llm.text_arrays import SPACE_SEPARATED, mix, shingle_sets, slices, text_bytes, word_hashes
 from playmart.operators.identity import stabilize
@@ -81,10 +81,13 @@ def possible_partners(docs: DataFrame, sets: DataFrame, text: str, words: int, p
             seen: dict[int, np.ndarray] = {}
             for own in text_sets(batch.column(0), words):
                 if len(own):
-                    seen.setdefault(set_key(own), own[: np.searchsorted(own, SHOWN)])
+                    seen.setdefault(set_key(own), own[: np.searchsorted(own, SHOWN)].copy())
             if seen:
                 owners = np.repeat(np.array(list(seen), np.int64).view(np.uint64), [len(x) for x in seen.values()])
-                yield packed(np.concatenate(list(seen.values())), [owners], parts)
+                rows = packed(np.concatenate(list(seen.values())), [owners], parts)
+                del seen, owners
+                give_back_memory()
+                yield rows
 
     def count(hashes, owners):
         places, holders = _distinct_owners(hashes, owners)
@@ -217,6 +220,8 @@ def verified_links(members: DataFrame, percent: int, family_shingles: int) -> Da
     def verify(group: pa.Table) -> pa.Table:
         sets = [np.frombuffer(x, np.uint64) for x in group.column("shingles").to_pylist()]
         links = linked_sets(group.column("key").to_numpy(), sets, percent)
+        if group.nbytes > 1_000_000:
+            give_back_memory()
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
     return dealt.groupBy("family", "one", "two").applyInArrow(verify, "a bigint, b bigint")
@@ -238,7 +243,12 @@ def near_duplicate_groups(
     or has no words has no shingles and is a group by itself.  Ids are
     integers; rows with the same id count as copies if their texts are.
     """
-    describe = lambda texts: [{"key": set_key(s), "size": len(s)} for s in text_sets(texts, words)]
+
+    def describe(texts):
+        out = [{"key": set_key(s), "size": len(s)} for s in text_sets(texts, words)]
+        give_back_memory()
+        return out
+
     found = annotate(docs.select(F.col(quoted(id_column)).cast("bigint").alias("id"), F.col(quoted(text)).alias("text")), "text", ["id"], "struct<key bigint, size bigint>", describe)
     all_docs = stabilize(found.select("row.id", "found.key", "found.size"))
     sets = all_docs.where("size > 0").groupBy("key").agg(F.min("id").alias("id"), F.first("size").alias("size"))
@@ -248,8 +258,9 @@ def near_duplicate_groups(
 
     def whole_sets(batches):
         for batch in batches:
-            own = list(text_sets(batch.column(2), words))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([s.tobytes() for s in own], pa.binary())], names=["key", "size", "shingles"])
+            own = pa.array([s.tobytes() for s in text_sets(batch.column(2), words)], pa.binary())
+            give_back_memory()
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), own], names=["key", "size", "shingles"])
 
     matched = join_texts(texts, possible, F.col("id") == F.col("of")).select("key", "size", "text")
     full = matched.mapInArrow(whole_sets, "key bigint, size bigint, shingles binary").where(F.octet_length("shingles") == 8 * F.col("size"))
