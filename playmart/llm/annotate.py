@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
+from playmart.llm.worker_memory import give_back_memory
+
 
 def quoted(name: str) -> str:
     """A column name for ``F.col``, whatever characters it holds."""
@@ -47,6 +49,11 @@ def annotate(
                 found = function(texts)
                 if not isinstance(found, pa.Array):
                     found = pa.array(found, found_type)
-                yield pa.RecordBatch.from_arrays([row, found.cast(found_type)], names=["row", "found"])
+                rows = pa.RecordBatch.from_arrays([row, found.cast(found_type)], names=["row", "found"])
+                del batch, row, texts, found
+                give_back_memory()
+                yield rows
+                del rows
+        give_back_memory()
 
     return slim.mapInArrow(run, schema)

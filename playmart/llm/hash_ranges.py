@@ -7,13 +7,14 @@ few large arrays.  This moves about the bytes of the hashes themselves.
 
 from __future__ import annotations
 
-import ctypes
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from playmart.llm.worker_memory import give_back_memory
+
 PART_VALUES = 2_000_000
 
 
@@ -44,17 +45,6 @@ def packed_schema(payload: int) -> str:
     return ", ".join(["part int", *[f"c{i} binary" for i in range(payload + 1)]])
 
 
-def give_back_memory() -> None:
-    """Return what this Python worker has freed to the system.
-
-    Spark keeps its workers for later tasks, and the C library would keep
-    the memory of large arrays as long.
-    """
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
-    if trim:
-        trim(0)
-
-
 def by_part(rows: DataFrame, types: Sequence[type], schema: str, function: Callable[..., pa.Table | pa.RecordBatch]) -> DataFrame:
     """Apply ``function`` to the arrays of each part of ``packed`` rows.
 

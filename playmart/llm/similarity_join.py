@@ -28,9 +28,10 @@ from pyspark.sql import functions as F
 
 from playmart.llm.annotate import annotate, quoted
 from playmart.llm.components import connected_components
-from playmart.llm.hash_ranges import by_part, give_back_memory, packed, packed_schema, parts_for
+from playmart.llm.hash_ranges import by_part, packed, packed_schema, parts_for
 from playmart.llm.narrow_joins import join_texts
 from playmart.llm.text_arrays import SPACE_SEPARATED, mix, shingle_sets, slices, text_bytes, word_hashes
+from playmart.llm.worker_memory import give_back_memory
 from playmart.operators.identity import stabilize
 
 FAMILY_SHINGLES = 4_000_000
@@ -243,12 +244,7 @@ def near_duplicate_groups(
     or has no words has no shingles and is a group by itself.  Ids are
     integers; rows with the same id count as copies if their texts are.
     """
-
-    def describe(texts):
-        out = [{"key": set_key(s), "size": len(s)} for s in text_sets(texts, words)]
-        give_back_memory()
-        return out
-
+    describe = lambda texts: [{"key": set_key(s), "size": len(s)} for s in text_sets(texts, words)]
     found = annotate(docs.select(F.col(quoted(id_column)).cast("bigint").alias("id"), F.col(quoted(text)).alias("text")), "text", ["id"], "struct<key bigint, size bigint>", describe)
     all_docs = stabilize(found.select("row.id", "found.key", "found.size"))
     sets = all_docs.where("size > 0").groupBy("key").agg(F.min("id").alias("id"), F.first("size").alias("size"))
