@@ -54,6 +54,7 @@ def by_part(rows: DataFrame, types: Sequence[type], schema: str, function: Calla
 
     def unpack(group: pa.Table) -> pa.Table:
         out = function(*[np.frombuffer(b"".join(group.column(f"c{i}").to_pylist()), t) for i, t in enumerate(types)])
+        del group
         give_back_memory()
         return pa.Table.from_batches([out]) if isinstance(out, pa.RecordBatch) else out
 

@@ -36,7 +36,7 @@ from playmart.operators.identity import stabilize
 
 FAMILY_SHINGLES = 4_000_000
 #: Text bytes and shingle hashes that a task works on at once.
-SLICE_BYTES, PART_SHINGLES = 125_000, 1_000_000
+SLICE_BYTES, PART_SHINGLES = 125_000, 400_000
 #: The share of the hash space that shows which documents can have a partner.
 SHOWN = np.uint64(1 << 62)
 
@@ -253,7 +253,7 @@ def near_duplicate_groups(
     texts = docs.select(F.col(quoted(id_column)).cast("bigint").alias("id"), F.col(quoted(text)).cast("string").alias("text"))
 
     def whole_sets(batches):
-        for batch in batches:
+        for batch in (whole.slice(i, j - i) for whole in batches for i, j in slices(text_bytes(whole.column(2))[1], 4_000_000)):
             own = pa.array([s.tobytes() for s in text_sets(batch.column(2), words)], pa.binary())
             give_back_memory()
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), own], names=["key", "size", "shingles"])
