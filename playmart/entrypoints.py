@@ -15,10 +15,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import streaming
+from playmart.functions import time as tf
 from playmart.operators import identity
 from playmart.operators.ledger import Ledger
 from playmart.operators.warehouse import Warehouse
-from playmart.plans import activity, approx, audits, catalog, deliveries, etl, graph, incremental, models, reports, star
+from playmart.plans import (
+    activity,
+    approx,
+    audits,
+    catalog,
+    deliveries,
+    erasure,
+    etl,
+    graph,
+    incremental,
+    models,
+    near_names,
+    reports,
+    star,
+)
 from playmart.schemas import SONGPLAY, SONGS, STAGING_EVENTS, STAGING_SONGS
 from playmart.session import scratch_path
 from playmart.sources import inventory
@@ -195,6 +210,32 @@ def load_song_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return etl.load_song_quarantine(wh, src.song_lines(spark, source_dir))
 
 
+def reset_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drop the tables of a loaded warehouse and create all seven anew, empty."""
+    return etl.reset_warehouse(staged_warehouse(spark, source_dir))
+
+
+def load_staging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first and every later delivery loaded strictly into staging, with a report of each load."""
+    first = F.lit(0).cast("bigint").alias("delivered_at")
+
+    def lines(name: str) -> DataFrame:
+        return src.read_table(spark, source_dir, name).select("*", first).unionByName(src.read_table(spark, source_dir, f"{name}_later"))
+
+    return etl.load_deliveries(scratch_warehouse(spark), lines("log_lines"), lines("song_lines"), src.jsonpaths(spark, source_dir))
+
+
+def forget_cancelled_listeners(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A stored warehouse without the listeners who cancelled, and how many rows each table lost."""
+    wh, kept = scratch_warehouse(spark), scratch_warehouse(spark, "kept")
+    for s, rows in zip((STAGING_EVENTS, STAGING_SONGS), _staging(spark, source_dir)):
+        wh.replace(s.name, rows)
+    etl.build_star(wh)
+    counts = erasure.forget_cancelled_listeners(wh, kept)
+    wh.delete_written()
+    return counts
+
+
 def load_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every raw log or catalog line the staging loads reject, with the reason."""
     paths = jl.mapping_paths(src.jsonpaths(spark, source_dir))
@@ -228,6 +269,11 @@ def preview_stored_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return etl.preview_tables(wh)
 
 
+def top_artists_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten most played artists of each day, week and month from stored day summaries."""
+    return approx.top_artists_by_period(incremental.merge_artist_sketches(scratch_warehouse(spark), src.staging_events(spark, source_dir)))
+
+
 def monthly_listener_sketches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated listeners per day, week and month from stored day summaries."""
     return approx.listeners_by_period(incremental.merge_listener_sketches(scratch_warehouse(spark), src.staging_events(spark, source_dir)))
@@ -320,6 +366,11 @@ def late_log_records(spark: SparkSession, source_dir: str) -> DataFrame:
 # Catalog matching ----------------------------------------------------------------
 
 
+def misspelled_artist_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Played artist names that no catalog name equals, with the closest catalog names."""
+    return near_names.misspelled_artist_names(*_staging(spark, source_dir))
+
+
 def artist_fanout_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return catalog.artist_fanout_report(*_staging(spark, source_dir))
 
@@ -507,6 +558,16 @@ def users_level_history(spark, source_dir):
     return incremental.merge_level_history(scratch_warehouse(spark), _events(spark, source_dir))
 
 
+def level_at_play_time(spark, source_dir):
+    """Newly arrived plays with the level sent and the level that the stored history holds for that time."""
+    history = incremental.merge_level_history(scratch_warehouse(spark), _events(spark, source_dir))
+    lines = jl.parse_log_lines(src.log_lines(spark, source_dir), jl.mapping_paths(src.jsonpaths(spark, source_dir)))
+    new = star.plays(lines.where("reason IS NULL")).select(
+        "file_path", "line_no", F.col("userId").alias("user_id"), tf.start_time("ts").alias("start_time"), F.col("level").alias("level_sent")
+    )
+    return activity.levels_held(new, history)
+
+
 def latest_user_profile(spark, source_dir):
     """Upsert each listener's latest attributes into a stored table."""
     return incremental.merge_latest_profiles(scratch_warehouse(spark), _events(spark, source_dir))

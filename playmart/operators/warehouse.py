@@ -8,7 +8,8 @@ write, so a failing append commits nothing and the table keeps its rows.
 
 Dropping a table removes it from the catalog only; its files are left in
 place for their owner, and a later create starts an empty table in a new
-folder.  The library never deletes data it did not write in the same run.
+folder.  Only ``delete_written`` deletes files: those that the same
+object wrote.
 
 Session catalogs can end with their process, so every change of a table is
 also recorded under ``<root>/_tables``.  Opening a warehouse registers the
@@ -37,6 +38,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.database = database or "playmart_" + hashlib.sha1(self.root.encode()).hexdigest()[:12]
         self._read_only: set[str] = set()
+        self._written: list[str] = []
         # The database lives under the warehouse root, not in the working directory.
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_database'")
         self._register_recorded()
@@ -78,7 +80,19 @@ class Warehouse:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def new_location(self, table: str) -> str:
-        return f"{self.root}/{table}/v-{uuid.uuid4().hex[:12]}"
+        """A new folder for a table's files, noted as written by this object."""
+        self._written.append(f"{self.root}/{table}/v-{uuid.uuid4().hex[:12]}")
+        return self._written[-1]
+
+    def delete_written(self) -> None:
+        """Delete the table files that this object wrote; the warehouse can't be read any more.
+
+        Tables that were there before, and attached ones, keep their files.
+        """
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        while self._written:
+            path = hadoop.Path(self._written.pop())
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
     # DDL ----------------------------------------------------------------------
 

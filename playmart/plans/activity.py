@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions import time as tf
 from playmart.functions.text import platform_of_agent, state_of_location
+from playmart.operators.intervals import latest_start
 from playmart.operators.sequence import drop_prepared, with_next, with_previous, with_running_count
 from playmart.plans.star import plays
 
@@ -326,6 +327,20 @@ def level_runs(events: DataFrame, bucket_ms: int = ORDER_BUCKET_MS) -> DataFrame
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
+def levels_held(new_plays: DataFrame, history: DataFrame) -> DataFrame:
+    """Plays with the level that a stored history gives their listener at that time.
+
+    ``new_plays`` has user_id and start_time, ``history`` the columns of
+    :func:`level_runs`.  Adds ``level_held``, null where no interval of the
+    listener contains the time.  Every play comes back once.
+    """
+    lasting = history.where("valid_to IS NULL OR valid_to > valid_from").select("user_id", "valid_from", "valid_to", "level")
+    day = lambda time: F.datediff(time, F.lit("1970-01-01"))
+    found = latest_start(new_plays, lasting, "user_id", "start_time", "valid_from", day)
+    still = F.col("found.valid_to").isNull() | (F.col("point.start_time") < F.col("found.valid_to"))
+    return found.select("point.*", F.when(still, F.col("found.level")).alias("level_held"))
+
+
 def peak_concurrent_streams(events: DataFrame) -> DataFrame:
     """Per day with a play in progress: the most plays at once, and the first second with so many.
 

@@ -4,6 +4,9 @@
   sketches of days or log parts can be stored and unioned later
   (``hll_union_agg``) without rereading rows.  With ``lg_k = 14`` the
   relative standard error is about 0.8%, far inside a 5% bound.
+* Most played artists of any period come from mergeable frequent-item
+  sketches, one for each day.  A count is off by at most 3.5 / 32768 of the
+  period's plays, about 0.01%.
 * Quantiles use ``percentile_approx`` with a rank error of 1/accuracy.
 * The top-artist counts are exact per-name counts; Spark reduces them
   partially on every partition, so one pass over the log suffices and the
@@ -23,6 +26,8 @@ from playmart.plans.activity import session_summary
 from playmart.plans.star import plays
 
 HLL_LG_K = 14
+#: Names that a frequent-item sketch has room for; its table is the next power of two above 4/3 of it.
+TRACKED_ARTISTS = 24_000
 _HASH_SPACE = 1 << 62
 
 
@@ -47,15 +52,38 @@ def merge_sketches(sketches: DataFrame, *keys) -> DataFrame:
     return sketches.groupBy(*keys).agg(F.hll_union_agg("sketch").alias("sketch"))
 
 
-def listeners_by_period(day_sketches: DataFrame) -> DataFrame:
-    """Estimated listeners of each day, week (from Monday) and month, from the days' sketches alone."""
+def by_period(days: DataFrame) -> DataFrame:
+    """Each day's ``sketch`` under the day, week (from Monday) and month it counts for: period, period_start, sketch."""
     periods = F.array(
         *[
             F.struct(F.lit(name).alias("period"), F.trunc("day", name).alias("period_start") if name != "day" else F.col("day").alias("period_start"))
             for name in ("day", "week", "month")
         ]
     )
-    merged = merge_sketches(day_sketches.select(F.explode(periods).alias("p"), "sketch").select("p.*", "sketch"), "period", "period_start")
+    return days.select(F.inline(periods), "sketch")
+
+
+def daily_artist_sketches(events: DataFrame, tracked: int = TRACKED_ARTISTS) -> DataFrame:
+    """For each day with a play of a named artist, a frequent-item sketch of the names."""
+    named = plays(events).where(F.col("ts").isNotNull() & F.col("artist").isNotNull())
+    return named.groupBy(tf.day_of("ts").alias("day")).agg(F.expr(f"approx_top_k_accumulate(artist, {tracked})").alias("sketch"))
+
+
+def merge_artist_sketches(sketches: DataFrame, *keys, tracked: int = TRACKED_ARTISTS) -> DataFrame:
+    """One sketch per group from frequent-item sketches of its parts."""
+    return sketches.groupBy(*keys).agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+
+
+def top_artists_by_period(day_sketches: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` most played artists of each day, week and month, from the days' sketches alone."""
+    merged = merge_artist_sketches(by_period(day_sketches), "period", "period_start")
+    top = merged.select("period", "period_start", F.expr(f"inline(approx_top_k_estimate(sketch, {n}))").alias("artist", "n"))
+    return top.select("period", "period_start", "artist", F.col("n").cast("double").alias("est_plays"))
+
+
+def listeners_by_period(day_sketches: DataFrame) -> DataFrame:
+    """Estimated listeners of each day, week (from Monday) and month, from the days' sketches alone."""
+    merged = merge_sketches(by_period(day_sketches), "period", "period_start")
     return merged.select("period", "period_start", F.hll_sketch_estimate("sketch").cast("double").alias("approx_listeners"))
 
 

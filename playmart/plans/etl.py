@@ -62,17 +62,21 @@ def report(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 
 
 def reset_warehouse(wh: Warehouse) -> DataFrame:
-    """Drop all seven tables, then create them empty."""
+    """Drop all seven tables, then create them empty; a missing table is no error.
+
+    Returns step, action ('drop' or 'create'), table, status, n_rows_removed
+    and the columns of each new table as 'name type'.
+    """
     rows = []
     for s in WAREHOUSE_TABLES:
-        t0 = time.time()
+        removed = wh.count(s.name)
         wh.drop(s)
-        rows.append(("drop", s.name, "ok", None, time.time() - t0))
+        rows.append((len(rows) + 1, "drop", s.name, "ok", removed, None))
     for s in WAREHOUSE_TABLES:
-        t0 = time.time()
         wh.create(s)
-        rows.append(("create", s.name, "ok", None, time.time() - t0))
-    return report(wh.spark, rows, "step string, table string, status string, error string, elapsed_s double")
+        columns = [f"{name} {kind}" for name, kind in wh.table(s.name).dtypes]
+        rows.append((len(rows) + 1, "create", s.name, "ok", 0, columns))
+    return report(wh.spark, rows, "step int, action string, table string, status string, n_rows_removed bigint, columns array<string>")
 
 
 def create_missing_tables(wh: Warehouse) -> DataFrame:
@@ -211,6 +215,34 @@ def load_staging(
     return _run_steps(wh, _load_steps(wh, log_lines, jsonpaths, song_lines), on_error)
 
 
+def load_deliveries(wh: Warehouse, log_lines: DataFrame, song_lines: DataFrame, jsonpaths: DataFrame) -> DataFrame:
+    """Append deliveries of raw lines to staging in the order of their ``delivered_at``.
+
+    Of each delivery first the log, then the catalog is loaded, each all or
+    nothing.  A load with a rejected line adds nothing, and the next ones
+    still run.  Files that come again are loaded again.  Returns
+    delivered_at, table, status ('ok' or 'failed'), n_rows_added and
+    n_rows_after; a table that a delivery has no lines for gives no row.
+    """
+    loads = {
+        STAGING_EVENTS.name: (log_lines, lambda lines: load_log_staging(wh, lines, jsonpaths)),
+        STAGING_SONGS.name: (song_lines, lambda lines: load_song_staging(wh, lines)),
+    }
+    # One row per delivery and table, however many lines it has.
+    times = [lines.select("delivered_at", F.lit(name).alias("table")).distinct() for name, (lines, _) in loads.items()]
+    rows, counts = [], {name: wh.count(name) for name in loads}
+    for delivered_at, name in reduce(DataFrame.union, times).orderBy("delivered_at", "table").collect():
+        lines, load = loads[name]
+        try:
+            load(lines.where(F.col("delivered_at") == delivered_at))
+            status = "ok"
+        except jl.LoadRejected:
+            status = "failed"
+        before, counts[name] = counts[name], wh.count(name)
+        rows.append((delivered_at, name, status, counts[name] - before, counts[name]))
+    return report(wh.spark, rows, "delivered_at bigint, table string, status string, n_rows_added bigint, n_rows_after bigint")
+
+
 def run_etl(
     wh: Warehouse,
     log_lines: DataFrame,
