@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
-from playmart.llm.worker_memory import give_back_memory
+from playmart.llm.worker_memory import bound_batches, give_back_memory
 
 
 def quoted(name: str) -> str:
@@ -32,6 +32,7 @@ def annotate(
     for the text.  ``function`` gets the text column of a batch and
     returns as many values of the DDL type ``result``.  Nothing is shuffled.
     """
+    bound_batches(table.sparkSession)
     names = list(keep)
     inside = names.index(text) if text in names else None
     columns = [F.struct(*[F.col(quoted(c)) for c in names]).alias("row")]
