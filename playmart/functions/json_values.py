@@ -31,6 +31,10 @@ _INT_RANGE = {
     "smallint": (-(2**15), 2**15 - 1),
 }
 
+#: The largest exponent of a number that is written out.
+MOST_ZEROS = 100_000
+
+
 @dataclass(frozen=True)
 class Converted:
     value: Column
@@ -79,30 +83,46 @@ def _is_number(kind: Column) -> Column:
     return kind.isin(*_WHOLE_KINDS, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
 
 
+def is_double(kind: Column) -> Column:
+    return kind.isin("DOUBLE", "FLOAT")
+
+
 def kind_of(v: Column) -> Column:
     """The JSON type of VARIANT ``v``: BIGINT, DECIMAL(p,s), DOUBLE, STRING, VOID, OBJECT<...>, ..."""
     return F.schema_of_variant(v)
 
 
-def plain_decimal(text: Column) -> Column:
-    """A double's text without exponent or empty fraction: ``1.0E-5`` gives ``0.00001``, ``5.0`` gives ``5``."""
-    part = lambda i: F.regexp_extract(text, r"^(-?)(\d)\.(\d+?)0*E(-?\d+)$", i)
-    sign, first, power = part(1), part(2), part(4).try_cast("int")
-    rest = F.regexp_replace(part(3), "^0$", "")
-    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), first, rest)
-    whole = F.concat(sign, first, F.rpad(rest, power, "0"))
-    tail = F.substring(rest, power + 1, F.length(rest))
-    return (
-        F.when(~text.contains("E"), F.regexp_replace(text, r"\.0$", ""))
-        .when(power < 0, small)
-        .when(F.length(rest) <= power, whole)
-        .otherwise(F.concat(whole, F.lit("."), tail))
-    )
+def quoted_numbers(line: Column) -> Column:
+    """A JSON text with every number as a string, digit by digit as sent.
 
+    A VARIANT keeps about 17 digits of numbers that fit no decimal type.
+    """
+    # From the last number on: whole strings and all else that can't begin a number, then a number.
+    return F.regexp_replace(line, r'\G((?:"(?:[^"\\]|\\.)*+"|[^"0-9-])*+)(-?[0-9][0-9.eE+-]*+)', '$1"$2"')
 
-def extract_parts(v: Column, kind: Column, data_type: T.DataType) -> dict[str, Column]:
+
+def plain_decimal(number: Column) -> Column:
+    """A JSON number's text without exponent or needless zeros: ``1.50e-3`` gives ``0.0015``, ``5.0`` gives ``5``.
+
+    A number with an exponent beyond ``MOST_ZEROS`` stays as sent.
+    """
+    part = lambda i: F.regexp_extract(number, r"^(-?)(\d+)(?:\.(\d+))?(?:[eE]\+?(-?\d+))?$", i)
+    power = F.when(part(4) == "", 0).otherwise(part(4).try_cast("int"))
+    left, right = F.greatest(power, F.lit(0)), F.greatest(-power, F.lit(0))
+    # All digits, with enough zeros on both sides to move the point.
+    digits = F.concat(F.repeat(F.lit("0"), right), part(2), part(3), F.repeat(F.lit("0"), left - F.length(part(3))))
+    point = F.length(part(2)) + power + right
+    whole = F.regexp_replace(F.substring(digits, F.lit(1), point), r"^0+(?=\d)", "")
+    rest = F.regexp_replace(F.substring(digits, point + 1, F.length(digits)), "0+$", "")
+    plain = F.concat(part(1), whole, F.when(rest == "", "").otherwise(F.concat(F.lit("."), rest)))
+    return F.when(F.abs(power) <= MOST_ZEROS, F.regexp_replace(plain, "^-0$", "0")).otherwise(number)
+
+
+def extract_parts(v: Column, kind: Column, data_type: T.DataType, as_sent: Column) -> dict[str, Column]:
     """The typed readings of VARIANT ``v`` (of JSON type ``kind``) for ``data_type``.
 
+    ``as_sent`` is the text of a number that the VARIANT keeps as a double.
+
     Numeric readings are taken only from JSON numbers: a failed variant
     cast costs an exception per value, so values that cannot fit are never
     cast.  Computed once per row as plain columns, so the rules can refer
@@ -111,7 +131,7 @@ def extract_parts(v: Column, kind: Column, data_type: T.DataType) -> dict[str, C
     number = _is_number(kind)
     parts = {"kind": kind, "isnull": v.isNull()}
     if isinstance(data_type, T.StringType):
-        parts["text"] = F.when(number | kind.isin("STRING", "BOOLEAN"), F.try_variant_get(v, "$", "string"))
+        parts["text"] = F.when(is_double(kind), as_sent).when(number | kind.isin("STRING", "BOOLEAN"), F.try_variant_get(v, "$", "string"))
     elif isinstance(data_type, (T.LongType, T.IntegerType, T.ShortType)):
         # Integer literals, the common case, avoid decimal arithmetic.
         parts["int"] = F.when(kind.isin(*_WHOLE_KINDS), F.try_variant_get(v, "$", "bigint"))
@@ -119,7 +139,7 @@ def extract_parts(v: Column, kind: Column, data_type: T.DataType) -> dict[str, C
         # The decimal above is rounded, so a fraction is looked for in the value itself.
         exact = F.try_variant_get(v, "$", "string").rlike(r"\.\d*[1-9]")
         double = F.try_variant_get(v, "$", "double")
-        parts["fraction"] = F.when(kind.startswith("DECIMAL"), exact).when(kind.isin("DOUBLE", "FLOAT"), F.rint(double) != double)
+        parts["fraction"] = F.when(kind.startswith("DECIMAL"), exact).when(is_double(kind), F.rint(double) != double)
     elif isinstance(data_type, T.DoubleType):
         parts["dbl"] = F.when(number, F.try_variant_get(v, "$", "double"))
     else:
@@ -136,7 +156,7 @@ def convert(parts: dict[str, Column], name: str, data_type: T.DataType) -> Conve
         value = (
             F.when(is_null, F.lit(None).cast("string"))
             # Inside transform the long expression is not part of every column's generated code.
-            .when(kind.isin("DOUBLE", "FLOAT"), F.transform(F.array(parts["text"]), plain_decimal)[0])
+            .when(is_double(kind), F.transform(F.array(parts["text"]), plain_decimal)[0])
             .when(is_number | kind.isin("STRING", "BOOLEAN"), parts["text"])
         )
         fits = is_null | kind.isin("STRING", "BOOLEAN") | is_number
@@ -161,8 +181,3 @@ def convert(parts: dict[str, Column], name: str, data_type: T.DataType) -> Conve
         return Converted(value, reason)
     value = F.when(is_null, F.lit(None).cast("double")).when(is_number, parts["dbl"])
     return Converted(value, F.when(~is_null & ~is_number, F.lit(f"{name}: not a number")))
-
-
-def to_column(v: Column, name: str, data_type: T.DataType) -> Converted:
-    """Convert the VARIANT ``v`` for column ``name`` of type ``data_type`` in one expression."""
-    return convert(extract_parts(v, kind_of(v), data_type), name, data_type)

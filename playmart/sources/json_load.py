@@ -18,11 +18,22 @@ one parse.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from playmart.functions.json_values import convert, extract_parts, kind_of, parse_document, single_object_reason, value_at
+from pyspark.sql.types import StringType
+
+from playmart.functions.json_values import (
+    convert,
+    extract_parts,
+    is_double,
+    kind_of,
+    parse_document,
+    quoted_numbers,
+    single_object_reason,
+    value_at,
+)
 from playmart.schemas import LOG_FIELDS, SONG_FIELDS
 from playmart.sources.tables import spread
 
@@ -66,8 +77,10 @@ def _parse(lines: DataFrame, fields, paths: list[str], required: tuple[str, ...]
 
     Each stage is its own projection holding plain columns, so every
     variant decoding runs once per row and the generated code of the last
-    stage stays small enough for whole-stage codegen.
+    stage stays small enough for whole-stage codegen.  Of a key that an
+    object repeats, the last value counts.
     """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     doc, carried = F.col("__doc"), [*LINE_COLUMNS, *keep]
     staged = spread(lines).select(*carried, parse_document(F.col("line")).alias("__doc"))
     staged = staged.select(
@@ -78,9 +91,13 @@ def _parse(lines: DataFrame, fields, paths: list[str], required: tuple[str, ...]
     staged = staged.select(
         *carried, "__why", *[c for i in range(len(paths)) for c in (F.col(f"__v{i}"), kind_of(F.col(f"__v{i}")).alias(f"__k{i}"))]
     )
+    # Only a line with such a number in a text column is read once more.
+    long_number = reduce(Column.__or__, [is_double(F.col(f"__k{i}")) for i, (_, t) in enumerate(fields) if isinstance(t, StringType)])
+    staged = staged.withColumn("__sent", F.when(long_number, parse_document(quoted_numbers(F.col("line")))))
     part_cols, part_refs = [], []
     for i, (name, data_type) in enumerate(fields):
-        parts = extract_parts(F.col(f"__v{i}"), F.col(f"__k{i}"), data_type)
+        as_sent = F.try_variant_get(F.col("__sent"), paths[i], "string")
+        parts = extract_parts(F.col(f"__v{i}"), F.col(f"__k{i}"), data_type, as_sent)
         refs = {}
         for key, expr in parts.items():
             part_cols.append(expr.alias(f"__{key}{i}"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -212,32 +213,21 @@ def test_upgrade_propensity_laws(events):
     assert len({r.user_id for r in scored}) == len(scored)
 
 
-def test_churn_model_ranks_held_out_listeners(spark, sf_small):
-    events = src.staging_events(spark, sf_small)
-    table = models.churn_features(events)
-    train = table.where(F.pmod(F.xxhash64("user_id"), F.lit(3)) != 0)
-    test = table.where(F.pmod(F.xxhash64("user_id"), F.lit(3)) == 0)
-    feats = [c for c in table.columns if c not in ("user_id", "label")]
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import StandardScaler, VectorAssembler
-    from pyspark.ml.functions import vector_to_array
-
-    pipe = Pipeline(stages=[
-        VectorAssembler(inputCols=feats, outputCol="raw"),
-        StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01),
-    ])
-    model = pipe.fit(train.withColumn("label", F.col("label").cast("double")))
-    scored = model.transform(test.withColumn("label", F.col("label").cast("double")))
-    pts = [(r.p, r.label) for r in scored.select(vector_to_array("probability")[1].alias("p"), "label").collect()]
-    pos = [p for p, y in pts if y == 1]
-    neg = [p for p, y in pts if y == 0]
-    if pos and neg:
-        auc = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg) / (len(pos) * len(neg))
-        assert auc >= 0.5
-    full = models.churn_prediction(events).collect()
-    assert all(0.0 <= r.probability <= 1.0 for r in full)
+def test_churn_model_ranks_held_out_listeners(spark):
+    """On a made-up log in which those who cancel hear more adverts and play less before it."""
+    rng, rows = random.Random(21), []
+    for user in range(240):
+        leaves = user % 4 == 0
+        for k in range(rng.randrange(25, 45)):
+            advert = rng.random() < (0.45 if leaves else 0.2)
+            rows.append((str(user), user * 10 + k // 9, "Roll Advert" if advert else "NextSong", "free", (k * 7919 + user) * 60_000))
+        if leaves:
+            rows.append((str(user), user * 10 + 5, "Cancellation Confirmation", "free", 10**9))
+    events = spark.createDataFrame(rows, "userId string, sessionId bigint, page string, level string, ts bigint")
+    scored = models.churn_prediction(events).collect()
+    assert len({r.user_id for r in scored}) == len(scored) == 240 and all(0.0 <= r.probability <= 1.0 for r in scored)
+    pos, neg = [[r.probability for r in scored if r.label == label] for label in (1, 0)]
+    assert sum((p > q) + 0.5 * (p == q) for p in pos for q in neg) / (len(pos) * len(neg)) >= 0.8
 
 
 def test_recommendations_are_unplayed_and_ten(spark, sf_small):

@@ -72,13 +72,25 @@ def test_conversions(spark):
 def test_numbers_keep_their_exact_value(spark):
     line = '{"artist":%s,"sessionId":1,"userId":"u","ts":%s}'
     texts = {"1e-5": "0.00001", "-2.5E-7": "-0.00000025", "1.5e8": "150000000", "5e0": "5", "1.23456789125e9": "1234567891.25",
-             "1e40": "1" + "0" * 40, "0e0": "0", "7": "7", "1.25": "1.25"}
+             "1e40": "1" + "0" * 40, "0e0": "0", "7": "7", "1.25": "1.25", "1e400": "1" + "0" * 400, "-0.0e5": "0",
+             "1234567890" * 5: "1234567890" * 5, "-0." + "123456789" * 6: "-0." + "123456789" * 6, "12.5e1": "125", "120e-1": "12"}
     assert [r.artist for r in parse(spark, [line % (t, 1) for t in texts])] == list(texts.values())
     whole = ["1.0", "1e3", "1540919166796.000000000000"]
     assert [r.ts for r in parse(spark, [line % (1, t) for t in whole])] == [1, 1000, 1540919166796]
     assert all("fraction" in r.reason for r in parse(spark, [line % (1, t) for t in ["1.00000000001", "1e-12", "1.5"]]))
 
 
+def test_long_numbers_beside_text_that_looks_like_them(spark):
+    line = r'{"userId":"12 \"34\" -5","x":{"artist":[7,"8",9e99]},"sessionId":1,"artist":' + "98765" * 10 + ',"song":"1e5"}'
+    row = parse(spark, [line])[0]
+    assert (row.userId, row.artist, row.song, row.reason) == ('12 "34" -5', "98765" * 10, "1e5", None)
+
+
+def test_last_value_of_a_repeated_key_counts(spark):
+    row = parse(spark, ['{"artist":"a","sessionId":1,"userId":"u","artist":"b"}'])[0]
+    assert row.reason is None and row.artist == "b"
+
+
 def test_deep_objects_are_one_value(spark):
     deep = '{"a":' * 50 + "[1]" + "}" * 50
     line = '{"artist":"x } {","sessionId":1,"userId":"u","extra":%s}' % deep
@@ -195,13 +207,6 @@ def test_empty_staging_gives_empty_star_tables(spark, tmp_path):
 _INT_RANGE = {"bigint": (-(2**63), 2**63 - 1), "smallint": (-(2**15), 2**15 - 1)}
 
 
-def _no_dupes(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("duplicate key")
-    return dict(pairs)
-
-
 def _reject_constant(name):
     raise ValueError(name)
 
@@ -209,8 +214,7 @@ def _reject_constant(name):
 def py_parse(line, fields, required):
     """The typed values of a line, or None when the rules reject it."""
     try:
-        doc = json.loads(line, parse_float=decimal.Decimal, object_pairs_hook=_no_dupes,
-                         parse_constant=_reject_constant)
+        doc = json.loads(line, parse_float=decimal.Decimal, parse_constant=_reject_constant)
     except ValueError:
         return None
     if not isinstance(doc, dict):
