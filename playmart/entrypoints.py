@@ -27,11 +27,13 @@ from playmart.plans import (
     deliveries,
     erasure,
     etl,
+    fact_layout,
     graph,
     incremental,
     models,
     near_names,
     reports,
+    sequences,
     star,
 )
 from playmart.schemas import SONGPLAY, SONGS, STAGING_EVENTS, STAGING_SONGS
@@ -274,6 +276,12 @@ def top_artists_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.top_artists_by_period(incremental.merge_artist_sketches(scratch_warehouse(spark), src.staging_events(spark, source_dir)))
 
 
+def layout_songplay_two_filters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact table stored for filters by location and by day, and how much each filter value reads."""
+    fact = identity.stabilize(star.build_songplay(*_staging(spark, source_dir)))
+    return fact_layout.rows_read_by_filter(fact_layout.store_for_two_filters(scratch_warehouse(spark), fact))
+
+
 def monthly_listener_sketches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated listeners per day, week and month from stored day summaries."""
     return approx.listeners_by_period(incremental.merge_listener_sketches(scratch_warehouse(spark), src.staging_events(spark, source_dir)))
@@ -558,6 +566,16 @@ def users_level_history(spark, source_dir):
     return incremental.merge_level_history(scratch_warehouse(spark), _events(spark, source_dir))
 
 
+def paid_subscription_survival(spark, source_dir):
+    """The share of paid subscriptions still running after each number of days."""
+    return activity.subscription_survival(activity.paid_subscriptions(_events(spark, source_dir)))
+
+
+def frequent_song_sequences(spark, source_dir):
+    """Songs often played in the same order within a session; log records loaded twice count once."""
+    return sequences.frequent_song_sequences(audits.dedupe_staging_events(_events(spark, source_dir)))
+
+
 def level_at_play_time(spark, source_dir):
     """Newly arrived plays with the level sent and the level that the stored history holds for that time."""
     history = incremental.merge_level_history(scratch_warehouse(spark), _events(spark, source_dir))

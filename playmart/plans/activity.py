@@ -327,6 +327,39 @@ def level_runs(events: DataFrame, bucket_ms: int = ORDER_BUCKET_MS) -> DataFrame
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
+def paid_subscriptions(events: DataFrame, bucket_ms: int = ORDER_BUCKET_MS) -> DataFrame:
+    """One row per run of level ``paid``: user_id, days (whole days it lasted) and ended.
+
+    A subscription ends with its first confirmed cancellation, else when the
+    listener's level changes.  One that did neither lasts until last seen.
+    """
+    rows = _listeners(events).where(F.col("level").isNotNull() & F.col("ts").isNotNull()).select("userId", "ts", "event_id", "level", "page")
+    bucket, order = F.expr(f"ts div {int(bucket_ms)}"), ["ts", "event_id"]
+    rows = with_previous(rows, ["userId"], bucket, order, ["level"])
+    rows = rows.withColumn("starts", (~F.col("level").eqNullSafe(F.col("prev_level"))).cast("int"))
+    rows = drop_prepared(with_running_count(rows, ["userId"], bucket, order, "starts", "run"))
+    cancelled = F.when(F.col("page") == "Cancellation Confirmation", F.col("ts"))
+    runs = rows.groupBy("userId", "run", "level").agg(F.min("ts").alias("first"), F.max("ts").alias("last"), F.min(cancelled).alias("cancelled"))
+    after = runs.select("userId", (F.col("run") - 1).alias("run"), F.col("first").alias("changed"))
+    paid = runs.where("level = 'paid'").join(after, ["userId", "run"], "left")
+    end = F.coalesce("cancelled", "changed")
+    lasted = tf.millis_to_seconds(F.coalesce(end, "last")) - tf.millis_to_seconds("first")
+    return paid.select(F.col("userId").alias("user_id"), F.floor(lasted / DAY_S).alias("days"), end.isNotNull().alias("ended"))
+
+
+def subscription_survival(subscriptions: DataFrame) -> DataFrame:
+    """The share of subscriptions still running after each number of days (Kaplan-Meier).
+
+    Those still running when last seen count as long as they were seen.
+    """
+    by_length = subscriptions.groupBy("days").agg(F.count_if("ended").alias("n_ended"), F.count_if(~F.col("ended")).alias("n_running"))
+    # One row for each number of days from here on.
+    onwards = Window.orderBy("days").rowsBetween(0, Window.unboundedFollowing)
+    at_risk = by_length.withColumn("n_at_risk", F.sum(F.col("n_ended") + F.col("n_running")).over(onwards))
+    so_far = Window.orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
+    return at_risk.select("days", "n_at_risk", "n_ended", "n_running", F.product(1 - F.col("n_ended") / F.col("n_at_risk")).over(so_far).alias("survival"))
+
+
 def levels_held(new_plays: DataFrame, history: DataFrame) -> DataFrame:
     """Plays with the level that a stored history gives their listener at that time.
 
