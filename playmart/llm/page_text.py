@@ -44,6 +44,8 @@ FRAME_WORDS = frozenset(
 #: Inside an article, a header is the article's own.
 ARTICLE_FRAME_WORDS = FRAME_WORDS - {"header"}
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: The words among them that mark an advert inside a line or a paragraph.
+ADVERT_WORDS = frozenset("ad ads advert adverts advertisement advertising promo promotion sponsor sponsored".split())
 INLINE_TAGS = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
@@ -55,10 +57,11 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 COMMENT_WORDS = frozenset("comment reply".split())
 COMMENT_BRANCH_WORDS = COMMENT_WORDS | frozenset("comments replies discussion".split())
 
+# Outside quotes a tag ends before the next "<", and nothing is tried twice, so broken pages take no longer than others.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>"
-    r"|<(script|style|noscript|template|textarea|title)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>",
+    r"<!--.*?(?:-->|\Z)|<![^<>]*+>|<\?[^<>]*+>"
+    r"|<(script|style|noscript|template|textarea|title)\b(?:\"[^\"]*\"|'[^']*'|[^'\"<>])*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/<>]*+)((?:\"[^\"]*\"|'[^']*'|[^'\"<>])*+)>",
     re.S | re.I,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
@@ -68,10 +71,11 @@ class Element:
     """An open element: its path, whether it is frame, and whether it is inside the main part.
 
     ``marked`` elements have a frame word.  They are frame unless they turn
-    out to hold an article, which is known at the end of the page.
+    out to hold an article, which is known at the end of the page.  ``silent``
+    ones are left out of the line that they stand in.
     """
 
-    __slots__ = ("tag", "path", "frame", "marked", "comments", "holds", "main", "above")
+    __slots__ = ("tag", "path", "frame", "marked", "comments", "holds", "main", "above", "silent")
 
     def __init__(self, tag: str, attributes: str, above: Element | None):
         given = [(k.lower(), a or b or c) for k, a, b, c in _ATTRIBUTE.findall(attributes)] if attributes else []
@@ -81,7 +85,9 @@ class Element:
         main = above is not None and above.main
         self.tag, self.above, self.holds = tag, above, False
         self.path = (above.path if above else "") + "/" + tag + ("." + classes if classes else "")
-        own = tag in FRAME_TAGS or tag == "header" and not main or any(k == "hidden" for k, _ in given)
+        hidden = any(k == "hidden" for k, _ in given)
+        self.silent = above is not None and above.silent or tag in INLINE_TAGS and (hidden or bool(words & ADVERT_WORDS))
+        own = tag in FRAME_TAGS or tag == "header" and not main or hidden
         self.frame = own or (above is not None and above.frame)
         self.main = main or tag in MAIN_TAGS
         in_comments = above is not None and above.comments
@@ -94,6 +100,8 @@ class Element:
                     above = above.above
         elif tag in ("html", "body", "header") or tag in HEADINGS:
             self.marked = False
+        elif tag == "p" and main:
+            self.marked = bool(words & ADVERT_WORDS)
         else:
             self.marked = bool(words & (ARTICLE_FRAME_WORDS if main else FRAME_WORDS))
 
@@ -146,7 +154,7 @@ def page_blocks(html: str) -> tuple[list[tuple[Element, str]], dict[str, list[st
             top = inner.above
 
     for m in _MARKUP.finditer(html):
-        if m.start() > at:
+        if m.start() > at and not top.silent:
             parts.append(html[at : m.start()])
         at = m.end()
         tag = (m[3] or "").lower()
@@ -168,7 +176,8 @@ def page_blocks(html: str) -> tuple[list[tuple[Element, str]], dict[str, list[st
         if tag not in VOID_TAGS:
             top = Element(tag, m[4], top)
             elements.append(top)
-    parts.append(html[at:])
+    if not top.silent:
+        parts.append(html[at:])
     close_block()
     _settle_marks(elements, blocks)
     return blocks, looks

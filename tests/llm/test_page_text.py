@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from playmart.llm.page_text import extract_main_text, main_text
 
 NONE = frozenset()
@@ -31,6 +33,18 @@ def test_frame_words_do_not_remove_the_article():
     assert main_text("<p>a</p><p class=x HIDDEN>b</p><p hidden=''>c</p>", NONE) == "a"
 
 
+def test_adverts_and_hidden_parts_of_a_line():
+    html = '<article><p>One <span class="ad">BUY <b>now</b></span> two <span hidden>HID</span> three<p class="search">How search works<p class="ad">Buy</article>'
+    assert main_text(html, NONE) == "One two three\nHow search works"
+
+
+def test_broken_pages_take_no_longer():
+    began = time.process_time()
+    for broken in ("<a ", "<a '", '<a x="', "<aaaa", "<!x", "<? ", "<script ", "<p class=x"):
+        main_text(broken * (1_000_000 // len(broken)), NONE)
+    assert time.process_time() - began < 8
+
+
 def test_repeated_branches_are_learned_from_the_site(spark):
     frame = "<div class=x1><p>Free shipping this week</p></div>"
     page = lambda i: f"<body>{frame}<div class=x2><p>Story {i}<p>It ends the same way.</div></body>"
