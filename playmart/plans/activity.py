@@ -232,9 +232,12 @@ def error_rate_by_day(events: DataFrame) -> DataFrame:
 def plays_by_state_rollup(events: DataFrame) -> DataFrame:
     """Plays by listener state and level, with per-state subtotals and a grand total."""
     p = plays(events).select(state_of_location("location").alias("state"), "level")
-    return p.rollup("state", "level").agg(
-        F.grouping_id().cast("int").alias("grouping"), F.count(F.lit(1)).alias("n_plays")
-    ).select("state", "level", "grouping", "n_plays")
+    counts = p.groupBy("state", "level").agg(F.count(F.lit(1)).alias("n_plays"))
+    subtotals = counts.rollup("state", "level").agg(F.grouping_id().cast("int").alias("grouping"), F.sum("n_plays").alias("n_plays"))
+    # The total also stands when there is no play at all, which a rollup leaves out.
+    nothing = F.lit(None).cast("string")
+    total = counts.agg(F.coalesce(F.sum("n_plays"), F.lit(0)).alias("n_plays")).select(nothing.alias("state"), nothing.alias("level"), F.lit(3).alias("grouping"), "n_plays")
+    return subtotals.where("grouping < 3").select("state", "level", "grouping", "n_plays").union(total)
 
 
 def weekly_retention_cohorts(events: DataFrame) -> DataFrame:

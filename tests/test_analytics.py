@@ -255,3 +255,9 @@ def test_segments_cover_every_listener(events):
     n = events.where("userId != ''").select("userId").distinct().count()
     assert seg.count() == n
     assert {r.segment for r in seg.collect()} <= set(range(4))
+
+
+def test_rollup_has_a_total_without_plays(events):
+    from playmart.plans.activity import plays_by_state_rollup
+
+    assert [tuple(r) for r in plays_by_state_rollup(events.limit(0)).collect()] == [(None, None, 3, 0)]
