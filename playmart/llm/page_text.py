@@ -26,9 +26,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from playmart.llm.annotate import quoted
+from playmart.operators.identity import stabilize
 
 LEAST_IMPORTANCE = 0.2
 LEAST_PAGES = 5
+#: The most text of frame paths that is copied to all tasks.
+COPIED_BYTES = 32_000_000
 
 #: Elements that never hold article text.
 FRAME_TAGS = frozenset(
@@ -263,11 +266,13 @@ def extract_main_text(
     has an empty text.
     """
     low = branch_importance(pages, url, html).where((F.col("pages") >= least_pages) & (F.col("importance") < least_importance))
+    low = stabilize(low.select("host", "path"))
+    size = low.agg(F.sum(F.octet_length("path"))).first()[0] or 0
     frames = low.groupBy("host").agg(F.sort_array(F.collect_list("path")).alias("low")).withColumnRenamed("host", "of")
     row = F.struct(*[F.col(quoted(c)) for c in keep]).alias("row")
     rows = pages.select(row, site_of(quoted(url)).alias("host"), F.col(quoted(html)).cast("string").alias("html"))
-    # One row for each host on the right: Spark copies it to all tasks while it is small and splits large hosts otherwise.
-    joined = rows.join(frames, F.col("host") == F.col("of"), "left").select("row", "html", "low")
+    # One row for each host on the right.  While all paths are small they are copied to all tasks and no page moves.
+    joined = rows.join(F.broadcast(frames) if size <= COPIED_BYTES else frames, F.col("host") == F.col("of"), "left").select("row", "html", "low")
 
     def extract(batches):
         for batch in batches:
