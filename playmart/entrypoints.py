@@ -673,3 +673,9 @@ def stream_sessionize(spark, source_dir):
 def stream_dedup_lines(spark, source_dir):
     folder, pattern = _arriving(spark, source_dir, "log_lines")
     return streaming.dedup_lines_stream(spark, folder, scratch_path(spark, "stream"), pattern=pattern)
+
+
+def stream_advert_upgrades(spark, source_dir):
+    """Adverts that the same listener's upgrade followed within a week."""
+    folder, pattern = _arriving(spark, source_dir, "log_events")
+    return streaming.advert_upgrades_stream(spark, folder, scratch_path(spark, "stream"), pattern=pattern)

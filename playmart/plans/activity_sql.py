@@ -199,3 +199,11 @@ SELECT CAST(moment AS DATE) AS day, MAX(n) AS peak_streams, arg_min(moment, (-n,
 FROM counts
 GROUP BY CAST(moment AS DATE)
 """
+
+ADVERT_UPGRADES_SQL = """
+SELECT a.event_id AS advert_event_id, u.event_id AS upgrade_event_id, a.userId AS user_id,
+       make_timestamp((a.ts // 1000) * 1000000) AS advert_at,
+       make_timestamp((u.ts // 1000) * 1000000) AS upgraded_at
+FROM log_events a JOIN log_events u ON u.userId = a.userId AND u.ts - a.ts BETWEEN 0 AND 604800000
+WHERE a.page = 'Roll Advert' AND u.page = 'Submit Upgrade' AND a.userId <> ''
+"""

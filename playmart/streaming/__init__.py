@@ -1,6 +1,7 @@
 """Structured Streaming jobs over arriving log files."""
 
 from playmart.streaming.jobs import (
+    advert_upgrades_stream,
     dedup_lines_stream,
     ingest_log_stream,
     play_counts_stream,
@@ -9,6 +10,7 @@ from playmart.streaming.jobs import (
 )
 
 __all__ = [
+    "advert_upgrades_stream",
     "dedup_lines_stream",
     "ingest_log_stream",
     "play_counts_stream",

@@ -19,6 +19,9 @@ crash, resumes from the checkpoint.
 * ``sessionize_stream`` keeps each listener's session intervals in the
   streaming state store and merges arriving events into them, so late rows
   can extend, join or bridge sessions already reported.
+* ``advert_upgrades_stream`` stores adverts and upgrades as they arrive, and
+  pairs new ones with the stored ones near them in time.  It needs no state
+  in memory, so nothing expires and no pair is lost to a late row.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions import time as tf
 from playmart.operators.identity import stabilize, with_identity
+from playmart.operators.intervals import pairs_within
 from playmart.operators.ledger import Ledger, latest_per_key
 from playmart.schemas import LOG_FIELDS, QUARANTINE, STAGING_EVENTS
 from playmart.sources import json_load as jl
@@ -288,3 +292,63 @@ def sessionize_stream(
         "n_events",
         "n_plays",
     )
+
+
+# Adverts and upgrades -----------------------------------------------------------------
+
+ADVERT_PAGE, UPGRADE_PAGE = "Roll Advert", "Submit Upgrade"
+WEEK_MS = 7 * 24 * 60 * 60 * 1000
+_SEEN = "event_id bigint, user_id string, ts bigint"
+_FOLLOWED = "advert_event_id bigint, upgrade_event_id bigint, user_id string, advert_ts bigint, upgrade_ts bigint"
+
+
+def advert_upgrades_stream(
+    spark: SparkSession,
+    source: str,
+    root: str,
+    max_files: int | None = None,
+    pattern: str | None = None,
+    within_ms: int = WEEK_MS,
+) -> DataFrame:
+    """Each advert with each upgrade that its listener made within ``within_ms`` after it.
+
+    A batch commits its adverts, its upgrades and the pairs they complete
+    together.  Of the stored rows it reads those near its own in time, which
+    the files' statistics single out.  Either row of a pair may come first,
+    however late the other is.  Rows without a listener or time are left out.
+    """
+    ledger = Ledger(spark, f"{root}/advert-upgrades")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        unit = f"batch-{batch_id:012d}"
+        if ledger.is_committed(unit):
+            return
+        relevant = F.col("page").isin(ADVERT_PAGE, UPGRADE_PAGE) & (F.col("userId") != "") & F.col("ts").isNotNull()
+        new = stabilize(batch.where(relevant).select("page", "event_id", F.col("userId").alias("user_id"), "ts"))
+        first, last = new.agg(F.min("ts"), F.max("ts")).first()
+        if first is None:
+            return
+        near = F.col("ts").between(first - within_ms, last + within_ms)
+        seen = lambda table: ledger.read(table, _SEEN).where(near).select("event_id", "user_id", "ts")
+        adverts, upgrades = (new.where(F.col("page") == page).drop("page") for page in (ADVERT_PAGE, UPGRADE_PAGE))
+        pairs = pairs_within(adverts, upgrades.union(seen("upgrades")), "user_id", "ts", within_ms).union(
+            pairs_within(seen("adverts"), upgrades, "user_id", "ts", within_ms)
+        )
+        followed = pairs.select(
+            F.col("first.event_id").alias("advert_event_id"),
+            F.col("second.event_id").alias("upgrade_event_id"),
+            F.col("first.user_id").alias("user_id"),
+            F.col("first.ts").alias("advert_ts"),
+            F.col("second.ts").alias("upgrade_ts"),
+        )
+        ledger.commit(unit, batch_id, {"adverts": adverts, "upgrades": upgrades, "pairs": followed})
+
+    events = read_arriving(spark, source, STAGING_EVENTS.schema, max_files, pattern)
+    run_available(events, f"{root}/advert-upgrades-checkpoint", handle)
+    return ledger.read("pairs", _FOLLOWED).select(
+        "advert_event_id",
+        "upgrade_event_id",
+        "user_id",
+        tf.start_time("advert_ts").alias("advert_at"),
+        tf.start_time("upgrade_ts").alias("upgraded_at"),
+    )

@@ -55,6 +55,7 @@ CASES = [
     (ep.users_level_history, activity_sql.USERS_LEVEL_HISTORY_SQL, False),
     (ep.build_star, catalog_sql.BUILD_STAR_SQL, False),
     (ep.source_inventory, catalog_sql.SOURCE_INVENTORY_SQL, False),
+    (ep.stream_advert_upgrades, activity_sql.ADVERT_UPGRADES_SQL, False),
 ]
 
 

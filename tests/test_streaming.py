@@ -9,6 +9,7 @@ result must equal the batch computation over all rows.
 from __future__ import annotations
 
 import os
+import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -116,3 +117,27 @@ def test_dedup_lines_keeps_first_arrival(spark, tmp_path, sf_tiny):
     for fp, no, line in zip(*[table.column(c).to_pylist() for c in ("file_path", "line_no", "line")]):
         first.setdefault(line, (fp, no))
     assert _rows(got) == sorted(((line, fp, no) for line, (fp, no) in first.items()), key=repr)
+
+
+def test_upgrades_after_adverts_in_any_order(spark, tmp_path):
+    """A made-up log that arrives in pieces, some adverts long after their upgrade."""
+    rng = random.Random(4)
+    week = streaming.jobs.WEEK_MS
+    rows = []
+    for n in range(600):
+        ts = rng.choice([None, -week, 0, 1, week - 1, week, week + 1, 2 * week, rng.randrange(-3 * week, 6 * week)])
+        user = rng.choice(["heavy"] * 5 + ["a", "b", "", None])
+        rows.append({"event_id": n, "userId": user, "ts": ts, "page": rng.choice(["Roll Advert", "Submit Upgrade", "submit upgrade", None])})
+    fields = [("event_id", pa.int64()), ("userId", pa.string()), ("ts", pa.int64()), ("page", pa.string())]
+    table = pa.Table.from_pylist(rows, pa.schema(fields))
+    landing, root = str(tmp_path / "in"), str(tmp_path / "state")
+    got = _run_in_steps(landing, table, lambda: streaming.advert_upgrades_stream(spark, landing, root, max_files=1))
+    of_page = lambda page: [r for r in rows if r["page"] == page and r["userId"] and r["ts"] is not None]
+    expected = {
+        (a["event_id"], u["event_id"])
+        for a in of_page("Roll Advert")
+        for u in of_page("Submit Upgrade")
+        if a["userId"] == u["userId"] and 0 <= u["ts"] - a["ts"] <= week
+    }
+    pairs = [(r.advert_event_id, r.upgrade_event_id) for r in got.collect()]
+    assert len(pairs) == len(set(pairs)) and set(pairs) == expected and len(expected) > 1000
