@@ -10,6 +10,8 @@ of the library and return a DataFrame; nothing is collected.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +36,7 @@ from playmart.plans import (
     near_names,
     reports,
     sequences,
+    standing_answers,
     star,
 )
 from playmart.schemas import SONGPLAY, SONGS, STAGING_EVENTS, STAGING_SONGS
@@ -297,20 +300,43 @@ def catalog_song_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.table("song_versions")
 
 
-def nightly_update(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The fact table after the first load and every later night's delivery."""
-    ledger = Ledger(spark, scratch_path(spark, "nightly"))
+def _take_deliveries(spark: SparkSession, source_dir: str, ledger: Ledger) -> Iterator[int]:
+    """Take the first load and then each later delivery; yields 0, 1, 2, ... after each."""
     paths = src.jsonpaths(spark, source_dir)
     deliveries.take_delivery(ledger, src.log_lines(spark, source_dir), src.song_lines(spark, source_dir), paths, strict=False)
+    yield 0
     logs, songs = (src.read_table(spark, source_dir, name) for name in ("log_lines_later", "song_lines_later"))
     # One row per night, however many files it brought.
     nights = logs.select("delivered_at").union(songs.select("delivered_at")).distinct().orderBy("delivered_at").collect()
-    for night in nights:
+    for step, night in enumerate(nights, 1):
         of_night = F.col("delivered_at") == night["delivered_at"]
         deliveries.take_delivery(ledger, logs.where(of_night), songs.where(of_night), paths)
+        yield step
+
+
+def nightly_update(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact table after the first load and every later night's delivery."""
+    ledger = Ledger(spark, scratch_path(spark, "nightly"))
+    for _ in _take_deliveries(spark, source_dir, ledger):
+        pass
     return ledger.read("songplay", SONGPLAY.schema).select(*SONGPLAY.columns)
 
 
+def answers_after_each_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three main answers after each delivery, and after those who cancelled are forgotten."""
+    ledger, kept = Ledger(spark, scratch_path(spark, "nightly")), Ledger(spark, scratch_path(spark, "kept"))
+    # An answer has at most ten rows; it is stored before the tables change again.
+    as_it_stands = lambda step, tables: identity.stabilize(standing_answers.answers(tables).select(F.lit(step).alias("step"), "*"))
+    told = []
+    for step in _take_deliveries(spark, source_dir, ledger):
+        standing_answers.update_counts(ledger)
+        told.append(as_it_stands(step, ledger))
+    cancelled = erasure.cancelled_listeners(ledger.read(STAGING_EVENTS.name, STAGING_EVENTS.schema))
+    standing_answers.forget_listeners(ledger, cancelled, kept)
+    ledger.delete_written()
+    return reduce(DataFrame.unionByName, told + [as_it_stands(len(told), kept)])
+
+
 def run_etl(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw files to star tables in an empty warehouse, recording failed steps."""
     wh = scratch_warehouse(spark)
