@@ -148,15 +148,17 @@ def extract_parts(v: Column, kind: Column, data_type: T.DataType, as_sent: Colum
 
 
 def convert(parts: dict[str, Column], name: str, data_type: T.DataType) -> Converted:
-    """Value and rejection reason of column ``name`` from its extracted parts."""
+    """Value and rejection reason of column ``name`` from its extracted parts.
+
+    A text column has one more part, ``plain``: :func:`plain_decimal` of its text.
+    """
     kind = parts["kind"]
     is_null = parts["isnull"] | (kind == "VOID")
     is_number = _is_number(kind)
     if isinstance(data_type, T.StringType):
         value = (
             F.when(is_null, F.lit(None).cast("string"))
-            # Inside transform the long expression is not part of every column's generated code.
-            .when(is_double(kind), F.transform(F.array(parts["text"]), plain_decimal)[0])
+            .when(is_double(kind), parts["plain"])
             .when(is_number | kind.isin("STRING", "BOOLEAN"), parts["text"])
         )
         fits = is_null | kind.isin("STRING", "BOOLEAN") | is_number

@@ -24,6 +24,9 @@ DEFAULT_CONF = {
     # Generated methods above the JIT's size limit would run interpreted;
     # fall back to split per-expression code for those instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Looking up the calling line for every column expression takes longer
+    # than building the expression; plans here have thousands of them.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

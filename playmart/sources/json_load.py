@@ -30,6 +30,7 @@ from playmart.functions.json_values import (
     is_double,
     kind_of,
     parse_document,
+    plain_decimal,
     quoted_numbers,
     single_object_reason,
     value_at,
@@ -104,6 +105,12 @@ def _parse(lines: DataFrame, fields, paths: list[str], required: tuple[str, ...]
             refs[key] = F.col(f"__{key}{i}")
         part_refs.append(refs)
     staged = staged.select(*carried, "__why", *part_cols)
+    # One expression for the numbers of all text columns, in lines that have such a number.
+    texts = [refs for refs in part_refs if "text" in refs]
+    long_number = reduce(Column.__or__, [is_double(refs["kind"]) for refs in texts])
+    staged = staged.withColumn("__plain", F.when(long_number, F.transform(F.array(*[refs["text"] for refs in texts]), plain_decimal)))
+    for i, refs in enumerate(texts):
+        refs["plain"] = F.col("__plain")[i]
     values, reasons = [], [F.col("__why")]
     by_name = {}
     for i, (name, data_type) in enumerate(fields):
