@@ -155,6 +155,19 @@ def test_repeated_log_records_change_nothing(spark):
     )
 
 
+def test_song_under_two_names_played_at_once_gives_one_row(spark):
+    # Made-up rows: one song credited under two names, both played in the same second.
+    play = lambda artist: ("NextSong", 1000, "1", "free", 10, "Chicago", "agent", artist)
+    events = spark.createDataFrame(
+        [play("Alpha"), play("Alpha Duo"), play("Alpha")],
+        "page string, ts bigint, userId string, level string, sessionId bigint, location string, userAgent string, artist string",
+    )
+    catalog = spark.createDataFrame(
+        [("Alpha", "S1", "A1"), ("Alpha Duo", "S1", "A1"), ("Alpha", "S2", "A1")], "artist_name string, song_id string, artist_id string"
+    )
+    assert sorted(r.song_id for r in star.songplay_rows(events, catalog).collect()) == ["S1", "S2"]
+
+
 def test_null_ts_on_a_matching_play_fails(spark):
     events = _events(spark)
     bad = events.where("event_id = 0").withColumn("ts", events.ts * None).withColumn("event_id", events.event_id + 50)

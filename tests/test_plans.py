@@ -69,3 +69,9 @@ def test_listener_windows_are_split_by_time_bucket(no_adaptive, sf_tiny):
         # A window over raw rows must also partition by the bucket.
         if "row_number" in line or "lag(" in line:
             assert "__seq_b" in line
+
+
+def test_joined_fact_rows_are_not_moved(no_adaptive, sf_tiny):
+    events, catalog = src.staging_events(no_adaptive, sf_tiny), src.staging_songs(no_adaptive, sf_tiny)
+    above_join = physical(star.songplay_rows(events, catalog)).split("Join")[0]
+    assert "Exchange" not in above_join and "Aggregate" not in above_join
