@@ -59,18 +59,19 @@ def possible_thirds(name: str) -> Column:
 def near_pairs(names: DataFrame, others: DataFrame) -> DataFrame:
     """Pairs of ``name`` and ``other`` within two edits and a quarter of the name's length, with their ``distance``.
 
-    Both tables have one distinct column of that name.
+    Both tables have one distinct column of that name.  A name gives hundreds
+    of texts, so neither side's texts are ever copied to every worker, however
+    small its names look.  Texts meet by their hashes, which only adds candidates.
     """
+    hashed = lambda rows: rows.withColumn("text", F.xxhash64("text"))
     short = F.length("name") <= SHORT_NAME
-    by_deletion = (
-        names.where(short)
-        .select("name", F.explode(deletions("name")).alias("text"))
-        .join(others.where(F.length("other") <= SHORT_NAME + MOST_EDITS).select("other", F.explode(deletions("other")).alias("text")), "text")
+    by_deletion = hashed(names.where(short).select("name", F.explode(deletions("name")).alias("text"))).join(
+        hashed(others.where(F.length("other") <= SHORT_NAME + MOST_EDITS).select("other", F.explode(deletions("other")).alias("text"))).hint("merge"),
+        "text",
     )
-    by_third = (
-        names.where(~short)
-        .select("name", F.inline(possible_thirds("name")))
-        .join(others.where(F.length("other") > SHORT_NAME - MOST_EDITS).select("other", F.inline(thirds("other"))), ["length", "k", "text"])
+    by_third = hashed(names.where(~short).select("name", F.inline(possible_thirds("name"))).where("text IS NOT NULL")).join(
+        hashed(others.where(F.length("other") > SHORT_NAME - MOST_EDITS).select("other", F.inline(thirds("other")))).hint("merge"),
+        ["length", "k", "text"],
     )
     pairs = by_deletion.select("name", "other").union(by_third.select("name", "other")).distinct()
     near = pairs.withColumn("distance", F.levenshtein("name", "other", MOST_EDITS))

@@ -6,6 +6,7 @@ import pytest
 
 from playmart import entrypoints as ep
 from playmart.plans import activity, star
+from playmart.plans.near_names import near_pairs
 from playmart.sources import tables as src
 
 READ_ONLY_JOBS = [
@@ -75,3 +76,8 @@ def test_joined_fact_rows_are_not_moved(no_adaptive, sf_tiny):
     events, catalog = src.staging_events(no_adaptive, sf_tiny), src.staging_songs(no_adaptive, sf_tiny)
     above_join = physical(star.songplay_rows(events, catalog)).split("Join")[0]
     assert "Exchange" not in above_join and "Aggregate" not in above_join
+
+
+def test_texts_of_names_are_not_copied_to_every_worker(no_adaptive):
+    names, others = (no_adaptive.createDataFrame([("alpha",)], f"{column} string") for column in ("name", "other"))
+    assert "Broadcast" not in physical(near_pairs(names, others))
