@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions import time as tf
 from playmart.functions.json_values import parse_document, single_object_reason
+from playmart.operators.identity import stabilize
 from playmart.sources import json_load as jl
 
 
@@ -87,7 +88,8 @@ def file_date(file_path) -> F.Column:
 
 def late_log_records(lines: DataFrame, jsonpaths: DataFrame) -> DataFrame:
     """Per log file: accepted records, late records and the largest lateness in days."""
-    parsed = jl.parse_log_lines(lines, jl.mapping_paths(jsonpaths))
+    # Written before the filter, which would parse each line again.
+    parsed = stabilize(jl.parse_log_lines(lines, jl.mapping_paths(jsonpaths)).select("file_path", "ts", "reason"))
     ok = parsed.where(F.col("reason").isNull()).select(
         "file_path", file_date(F.col("file_path")).alias("file_date"), tf.day_of("ts").alias("d")
     )

@@ -85,3 +85,7 @@ def test_texts_of_names_are_not_copied_to_every_worker(no_adaptive):
 
 def test_level_at_play_time_parses_each_line_once(spark, sf_tiny):
     assert "parse_json" not in physical(ep.level_at_play_time(spark, sf_tiny))
+
+
+def test_late_log_records_parses_each_line_once(spark, sf_tiny):
+    assert "parse_json" not in physical(ep.late_log_records(spark, sf_tiny))
