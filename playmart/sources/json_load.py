@@ -35,6 +35,7 @@ from playmart.functions.json_values import (
     single_object_reason,
     value_at,
 )
+from playmart.operators.identity import stabilize
 from playmart.schemas import LOG_FIELDS, SONG_FIELDS
 from playmart.sources.tables import spread
 
@@ -154,9 +155,14 @@ def rejected(parsed: DataFrame, table: str) -> DataFrame:
 
 
 def load_rejects(log_lines: DataFrame, paths: list[str], song_lines: DataFrame) -> DataFrame:
-    """Every raw log or catalog line that the staging loads reject."""
-    log = rejected(parse_log_lines(log_lines, paths), "staging_events")
-    songs = rejected(parse_song_lines(song_lines), "staging_songs")
+    """Every raw log or catalog line that the staging loads reject.
+
+    The reasons are written before rows are picked by them: a filter on a
+    reason would parse each line again for the column that is returned.
+    """
+    reasons = lambda parsed: stabilize(parsed.select(*LINE_COLUMNS, "reason"))
+    log = rejected(reasons(parse_log_lines(log_lines, paths)), "staging_events")
+    songs = rejected(reasons(parse_song_lines(song_lines)), "staging_songs")
     return log.unionByName(songs)
 
 

@@ -89,3 +89,7 @@ def test_level_at_play_time_parses_each_line_once(spark, sf_tiny):
 
 def test_late_log_records_parses_each_line_once(spark, sf_tiny):
     assert "parse_json" not in physical(ep.late_log_records(spark, sf_tiny))
+
+
+def test_load_rejects_parses_each_line_once(spark, sf_tiny):
+    assert "parse_json" not in physical(ep.load_rejects(spark, sf_tiny))
