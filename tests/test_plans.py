@@ -79,17 +79,17 @@ def test_joined_fact_rows_are_not_moved(no_adaptive, sf_tiny):
 
 
 def test_texts_of_names_are_not_copied_to_every_worker(no_adaptive):
-    names, others = (no_adaptive.createDataFrame([("alpha",)], f"{column} string") for column in ("name", "other"))
+    names, others = (no_adaptive.range(2).selectExpr(f"'alpha' || id AS {column}") for column in ("name", "other"))
     assert "Broadcast" not in physical(near_pairs(names, others))
 
 
 def test_level_at_play_time_parses_each_line_once(spark, sf_tiny):
-    assert "parse_json" not in physical(ep.level_at_play_time(spark, sf_tiny))
+    assert "log_lines" not in physical(ep.level_at_play_time(spark, sf_tiny))
 
 
 def test_late_log_records_parses_each_line_once(spark, sf_tiny):
-    assert "parse_json" not in physical(ep.late_log_records(spark, sf_tiny))
+    assert "log_lines" not in physical(ep.late_log_records(spark, sf_tiny))
 
 
 def test_load_rejects_parses_each_line_once(spark, sf_tiny):
-    assert "parse_json" not in physical(ep.load_rejects(spark, sf_tiny))
+    assert "log_lines" not in physical(ep.load_rejects(spark, sf_tiny))
