@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart import entrypoints as ep
+from playmart.plans import fact_layout
 from playmart.plans.activity import paid_subscriptions, subscription_survival
 from playmart.plans.sequences import frequent_song_sequences
 
@@ -62,3 +63,11 @@ def test_filters_read_a_small_part(spark, sf_small):
         assert {(r.value, r.n_rows) for r in own.collect()} == expected
         assert own.where("n_rows_read < n_rows").count() == 0
         assert own.agg(F.avg(F.col("n_rows_read") - F.col("n_rows"))).first()[0] <= total / 4
+
+
+def test_locations_find_their_range_without_a_join(spark):
+    fact = spark.createDataFrame([(p,) for p in [None, "", "a", "a", "b", "b", "b", "c", "é", "z", "z"] for _ in range(3)], "location string")
+    places = fact_layout.location_ranges(fact, 4)
+    found = fact.select("location", fact_layout.location_range(places).alias("found")).distinct()
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(map(tuple, places.collect()), key=repr)
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
