@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from playmart import entrypoints as ep
 from playmart.operators.ledger import Ledger
 from playmart.operators.warehouse import Warehouse
-from playmart.plans import approx, etl, incremental, reports, star
+from playmart.plans import approx, deliveries, etl, incremental, reports, star
 from playmart.plans.deliveries import take_delivery
 from playmart.schemas import LOG_FIELDS, SONGPLAY, STAGING_EVENTS, STAGING_SONGS
 from playmart.sources import tables as src
@@ -143,3 +144,25 @@ def test_from_files_to_answers(spark, mapping, tmp_path):
         ("top_songs", 1, "Song", None, 3),
     ]
     assert wh.count("quarantine") == 1
+
+
+def made_up_rows(spark, rng, n):
+    """Made-up plays and credits: few values, so plays and credits repeat and songs have several names."""
+    events = [("NextSong", rng.randrange(3) * 1000, rng.choice("12"), rng.choice(["free", None]), 1, None, "agent", rng.choice(["A", "B", "C", None])) for _ in range(n)]
+    catalog = [(rng.choice(["A", "B", "C", None]), song := rng.choice("stuvw"), f"of {song}") for _ in range(n // 4)]
+    return (
+        spark.createDataFrame(events, "page string, ts bigint, userId string, level string, sessionId bigint, location string, userAgent string, artist string"),
+        spark.createDataFrame(catalog, "artist_name string, song_id string, artist_id string"),
+    )
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_new_fact_rows_are_those_that_a_rebuild_adds(spark, seed):
+    rng = random.Random(seed)
+    (old_events, old_catalog), (new_events, new_catalog) = made_up_rows(spark, rng, 12), made_up_rows(spark, rng, 16)
+    fact = lambda rows: sorted(map(tuple, rows.collect()), key=repr)
+    before = fact(star.songplay_rows(old_events, old_catalog))
+    every = old_events.union(new_events), old_catalog.union(new_catalog)
+    added = fact(deliveries.new_songplay_rows(old_events, new_events, old_catalog, new_catalog))
+    assert before and added
+    assert sorted(before + added, key=repr) == fact(star.songplay_rows(*every))
