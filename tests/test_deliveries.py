@@ -166,3 +166,7 @@ def test_new_fact_rows_are_those_that_a_rebuild_adds(spark, seed):
     added = fact(deliveries.new_songplay_rows(old_events, new_events, old_catalog, new_catalog))
     assert before and added
     assert sorted(before + added, key=repr) == fact(star.songplay_rows(*every))
+    # A stored table that lacks some rows of a play and holds others twice.
+    stored = spark.createDataFrame(before[1:] + before[1:2], star.songplay_rows(*every).schema)
+    missing = fact(incremental.missing_songplay_rows(*every, stored))
+    assert missing == sorted(set(fact(star.songplay_rows(*every))) - set(before[1:]), key=repr)
