@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playmart.operators.identity import stabilize
 from playmart.schemas import TableSpec
 
 
@@ -54,7 +55,13 @@ def key_as_text(col: Column, data_type: T.DataType) -> Column:
 
 
 def repeated_keys(df: DataFrame, table: str, key: str) -> DataFrame:
-    """Key values found in more than one row: table, key (as text), n_rows."""
+    """Key values found in more than one row: table, key (as text), n_rows.
+
+    Whole-number keys are first checked in blocks, so that unique ones are
+    not moved one by one.
+    """
+    if isinstance(df.schema[key].dataType, T.IntegralType):
+        df = _blocks_with_repeats(df, key)
     counted = df.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows")).where("n_rows > 1")
     return counted.select(
         F.lit(table).alias("table"),
@@ -63,5 +70,17 @@ def repeated_keys(df: DataFrame, table: str, key: str) -> DataFrame:
     )
 
 
+def _blocks_with_repeats(df: DataFrame, key: str) -> DataFrame:
+    """The key of all rows in blocks of 64 numbers in which some number repeats; NULLs are a block of their own."""
+    block = F.shiftright(F.col(key).cast("bigint"), 6).alias("__block")
+    # A block without repeats has as many rows as different bits set.
+    bits = F.bit_count(F.bit_or(F.expr(f"shiftleft(1L, cast(`{key}` & 63 AS int))")))
+    seen = df.groupBy(block).agg(F.count(F.lit(1)).alias("n"), F.coalesce(bits, F.lit(1)).alias("n_keys"))
+    repeats = stabilize(seen.where("n > n_keys").select("__block"))
+    if repeats.isEmpty():
+        return df.select(key).where(F.lit(False))
+    return df.select(key, block).join(repeats.withColumnRenamed("__block", "__repeats"), F.col("__block").eqNullSafe(F.col("__repeats")), "left_semi")
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)

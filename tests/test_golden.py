@@ -145,6 +145,32 @@ def test_key_audit_reports_repeated_keys(frames):
     assert got == [("artists", "A2", 2), ("users", "1", 2)]
 
 
+def test_key_audit_finds_repeated_numbers(spark):
+    # Made-up ids: repeats within a block, a negative number, NULLs, and unique numbers around them.
+    ids = [0, 1, 1, 1, 63, 64, 127, 128, -1, -1, -64, 10**15, None, None]
+    songplay = spark.createDataFrame([(i,) for i in ids], "songplay_id bigint")
+    found = audits.key_audit({"songplay": songplay}).collect()
+    assert {(r.key, r.n_rows) for r in found} == {("1", 3), ("-1", 2), (None, 2)} and len(found) == 3
+
+
+def test_key_audit_does_not_move_unique_numbers(spark):
+    unique = audits.key_audit({"songplay": spark.range(1000).withColumnRenamed("id", "songplay_id")})
+    assert unique.collect() == [] and "Range" not in unique._jdf.queryExecution().executedPlan().toString()
+
+
+def test_numbering_the_fact_stores_plays_only(spark, sf_small):
+    from playmart.sources import tables as src
+
+    events, catalog = src.staging_events(spark, sf_small), src.staging_songs(spark, sf_small)
+    fact = star.build_songplay(events, catalog)
+    stored = [f for f in fact.inputFiles() if "/stable-" in f]
+    n_rows = fact.count()
+    assert stored and spark.read.parquet(*stored).count() <= star.plays(events).count() < n_rows
+    assert tuple(fact.agg(F.min("songplay_id"), F.max("songplay_id"), F.countDistinct("songplay_id")).first()) == (0, n_rows - 1, n_rows)
+    by_row = lambda rows: sorted(map(tuple, rows.select(*star.SONGPLAY_TUPLE).collect()), key=repr)
+    assert by_row(fact) == by_row(star.songplay_rows(events, catalog))
+
+
 def test_repeated_log_records_change_nothing(spark):
     events, catalog = _events(spark), _catalog(spark)
     doubled = events.unionByName(events.withColumn("event_id", events.event_id + 100))
