@@ -242,3 +242,10 @@ def test_command_line_query(sf_tiny, tmp_path):
     )
     assert out.returncode == 0, out.stderr[-2000:]
     assert "times_listened" in out.stdout
+
+
+def test_stored_tables_are_compressed_with_zstd(spark, sf_tiny):
+    wh = ep.staged_warehouse(spark, sf_tiny)
+    etl.build_star(wh)
+    files = wh.table("songplay").inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
