@@ -194,6 +194,22 @@ def test_song_under_two_names_played_at_once_gives_one_row(spark):
     assert sorted(r.song_id for r in star.songplay_rows(events, catalog).collect()) == ["S1", "S2"]
 
 
+@pytest.mark.parametrize("columns", [["song_id"], ["artist_id"], ["start_time"], ["location", "song_id"], ["artist_id", "user_id"]], ids="-".join)
+def test_counted_fact_equals_counts_of_its_rows(spark, columns):
+    # Made-up plays: repeated ones, NULLs that trade places, a name with most plays, and a song under two names.
+    play = lambda artist, ts=1000, location="Chicago", agent="agent": ("NextSong", ts, "1", "free", 10, location, agent, artist)
+    plays = [play("Alpha", 1000 * i) for i in range(40)] * 2 + [play("Beta", 1000 * i, None) for i in range(3)]
+    plays += [play("Beta", location="x", agent=None), play("Beta", location=None, agent="x"), play("Alpha Duo"), play(None), play("Unknown")]
+    log = "page string, ts bigint, userId string, level string, sessionId bigint, location string, userAgent string, artist string"
+    events = spark.createDataFrame(plays, log)
+    credits = [("Alpha", "S1", "A1"), ("Alpha Duo", "S1", "A1"), ("Alpha", "S2", "A1"), ("Alpha", "S3", "A2"), ("Beta", "S4", "A2"), (None, "S5", "A3")]
+    catalog = spark.createDataFrame(credits + credits[:3], "artist_name string, song_id string, artist_id string")
+    counted = star.songplay_counts(events, catalog, *columns).groupBy(*columns).agg(F.sum("n_rows"))
+    expected = star.songplay_rows(events, catalog).groupBy(*columns).count()
+    in_order = lambda rows: sorted(map(tuple, rows.collect()), key=repr)
+    assert in_order(counted) == in_order(expected)
+
+
 def test_null_ts_on_a_matching_play_fails(spark):
     events = _events(spark)
     bad = events.where("event_id = 0").withColumn("ts", events.ts * None).withColumn("event_id", events.event_id + 50)

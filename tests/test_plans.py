@@ -93,3 +93,12 @@ def test_late_log_records_parses_each_line_once(spark, sf_tiny):
 
 def test_load_rejects_parses_each_line_once(spark, sf_tiny):
     assert "log_lines" not in physical(ep.load_rejects(spark, sf_tiny))
+
+
+@pytest.mark.parametrize("job", [ep.top_songs], ids=lambda j: j.__name__)
+def test_reports_count_plays_before_the_catalog_multiplies_them(no_adaptive, sf_tiny, job):
+    plan = physical(job(no_adaptive, sf_tiny))
+    below_join = plan[plan.index("n_left") :].split("Join", 1)[1]
+    assert "count(1)" in below_join and "userAgent" in below_join
+    # Neither browser strings nor session ids are moved with the plays.
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "user_agent" in line]
