@@ -210,6 +210,13 @@ def test_counted_fact_equals_counts_of_its_rows(spark, columns):
     assert in_order(counted) == in_order(expected)
 
 
+def test_like_artists_share_what_is_found_for_one(spark):
+    # Made-up credits: A1 and A2 have one song each of Alpha, A3 has two; S5 of A4 is credited under two names.
+    credits = [("Alpha", "S1", "A1"), ("Alpha", "S2", "A2"), ("Alpha", "S3", "A3"), ("Alpha", "S4", "A3"), ("Alpha", "S5", "A4"), ("Beta", "S5", "A4"), (None, "S6", "A5")]
+    catalog = spark.createDataFrame(credits, "artist_name string, song_id string, artist_id string")
+    assert {tuple(r) for r in star.artists_alike(catalog).collect()} == {("A1", "A1"), ("A2", "A1"), ("A3", "A3"), ("A4", "A4")}
+
+
 def test_null_ts_on_a_matching_play_fails(spark):
     events = _events(spark)
     bad = events.where("event_id = 0").withColumn("ts", events.ts * None).withColumn("event_id", events.event_id + 50)
