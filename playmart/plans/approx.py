@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions import time as tf
 from playmart.plans.activity import session_summary
+from playmart.plans.reports import for_each_alike
 from playmart.plans.star import plays
 
 HLL_LG_K = 14
@@ -87,13 +88,17 @@ def listeners_by_period(day_sketches: DataFrame) -> DataFrame:
     return merged.select("period", "period_start", F.hll_sketch_estimate("sketch").cast("double").alias("approx_listeners"))
 
 
-def approx_listeners_per_artist(songplay: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
-    """Estimated distinct user_id values per artist id of the fact ('' counts)."""
+def approx_listeners_per_artist(songplay: DataFrame, alike: DataFrame | None = None, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Estimated distinct user_id values per artist id of the fact ('' counts).
+
+    With ``alike`` the fact needs the rows of one of several like artists only.
+    """
     # The sketch skips empty strings, so every id gets a prefix and '' counts.
     listener = F.concat(F.lit("u:"), F.col("user_id"))
-    return songplay.groupBy("artist_id").agg(
+    found = songplay.groupBy("artist_id").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(listener, lg_k)).cast("double").alias("approx_listeners")
     )
+    return for_each_alike(found, alike).select("artist_id", "approx_listeners")
 
 
 def approx_top_artists(events: DataFrame, n: int = 20) -> DataFrame:
