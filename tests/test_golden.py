@@ -217,6 +217,20 @@ def test_like_artists_share_what_is_found_for_one(spark):
     assert {tuple(r) for r in star.artists_alike(catalog).collect()} == {("A1", "A1"), ("A2", "A1"), ("A3", "A3"), ("A4", "A4")}
 
 
+def test_listener_reports_equal_those_of_all_fact_rows(spark, sf_small):
+    from playmart import entrypoints as ep
+    from playmart.plans import approx
+    from playmart.sources import tables as src
+
+    events, catalog = src.staging_events(spark, sf_small), src.staging_songs(spark, sf_small)
+    fact, artists = star.songplay_rows(events, catalog), star.build_artists(catalog)
+    in_order = lambda rows: sorted(map(tuple, rows.collect()), key=repr)
+    assert in_order(ep.top_listener_per_artist(spark, sf_small)) == in_order(reports.top_listener_per_artist(fact, artists))
+    assert in_order(ep.approx_listeners_per_artist(spark, sf_small)) == in_order(approx.approx_listeners_per_artist(fact))
+    first = reports.artist_listener_counts(fact, artists, star.build_users(events))
+    assert in_order(ep.artist_listener_counts(spark, sf_small)) == in_order(first)
+
+
 def test_null_ts_on_a_matching_play_fails(spark):
     events = _events(spark)
     bad = events.where("event_id = 0").withColumn("ts", events.ts * None).withColumn("event_id", events.event_id + 50)

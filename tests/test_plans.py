@@ -95,7 +95,7 @@ def test_load_rejects_parses_each_line_once(spark, sf_tiny):
     assert "log_lines" not in physical(ep.load_rejects(spark, sf_tiny))
 
 
-@pytest.mark.parametrize("job", [ep.top_songs, ep.plays_per_song, ep.top_artists, ep.fact_rows_by_weekday_hour, ep.top_listener_per_artist, ep.approx_listeners_per_artist], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [ep.top_songs, ep.plays_per_song, ep.top_artists, ep.fact_rows_by_weekday_hour, ep.top_listener_per_artist, ep.approx_listeners_per_artist, ep.artist_listener_counts], ids=lambda j: j.__name__)
 def test_reports_count_plays_before_the_catalog_multiplies_them(no_adaptive, sf_tiny, job):
     plan = physical(job(no_adaptive, sf_tiny))
     below_join = plan[plan.index("n_left") :].split("Join", 1)[1]
