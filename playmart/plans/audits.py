@@ -2,9 +2,9 @@
 
 Keys and NOT NULL requirements are declared but Parquet does not enforce
 them, so these reports show where the data breaks them.  Each check is
-one aggregation per table; the integrity check first reduces the fact to
-its distinct keys with their row counts, so the anti-joins against the
-dimensions move per-key counts rather than fact rows.
+one aggregation per table; the integrity check takes the fact as row counts
+of its keys, so the anti-joins against the dimensions move per-key counts
+rather than fact rows.
 """
 
 from __future__ import annotations
@@ -39,14 +39,18 @@ _INTEGRITY_CHECKS = (
 )
 
 
-def star_integrity_check(songplay: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def star_integrity_check(counted: list[DataFrame], dims: dict[str, DataFrame]) -> DataFrame:
     """Fact rows whose key is missing from its dimension: check, n_orphans.
 
+    ``counted`` holds counts of the fact (:func:`playmart.plans.star.songplay_counts`)
+    that together have all four keys.
+
     Always four rows; builds that follow their rules give 0 everywhere.
     """
     frames = []
     for label, key, dim in _INTEGRITY_CHECKS:
-        per_key = songplay.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        songplay = next(rows for rows in counted if key in rows.columns)
+        per_key = songplay.groupBy(key).agg(F.sum("n_rows").alias("n"))
         present = dims[dim].select(F.col(key).alias("__k")).distinct()
         # A NULL key counts as present when the dimension holds a NULL too.
         orphans = per_key.join(present, per_key[key].eqNullSafe(present["__k"]), "left_anti")

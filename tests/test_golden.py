@@ -231,6 +231,17 @@ def test_listener_reports_equal_those_of_all_fact_rows(spark, sf_small):
     assert in_order(ep.artist_listener_counts(spark, sf_small)) == in_order(first)
 
 
+def test_integrity_check_stores_counts_not_fact_rows(spark, sf_small):
+    from playmart import entrypoints as ep
+    from playmart.sources import tables as src
+
+    checked = ep.star_integrity_check(spark, sf_small)
+    stored = [f for f in checked.inputFiles() if "/stable-" in f]
+    n_rows = star.songplay_rows(src.staging_events(spark, sf_small), src.staging_songs(spark, sf_small)).count()
+    assert stored and sum(spark.read.parquet(f).count() for f in stored) < n_rows / 2
+    assert {r.n_orphans for r in checked.collect()} == {0}
+
+
 def test_null_ts_on_a_matching_play_fails(spark):
     events = _events(spark)
     bad = events.where("event_id = 0").withColumn("ts", events.ts * None).withColumn("event_id", events.event_id + 50)
