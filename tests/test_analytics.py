@@ -261,3 +261,23 @@ def test_rollup_has_a_total_without_plays(events):
     from playmart.plans.activity import plays_by_state_rollup
 
     assert [tuple(r) for r in plays_by_state_rollup(events.limit(0)).collect()] == [(None, None, 3, 0)]
+
+
+def test_one_busy_listener_asks_for_no_more_candidates_for_others(spark, monkeypatch):
+    from pyspark.ml.recommendation import ALSModel
+
+    # Made-up plays: one listener played 60 songs, twenty others one each.
+    log = "event_id bigint, userId string, page string, artist string, song string, length double"
+    plays = [("busy", i) for i in range(60)] + [(f"u{i}", i) for i in range(20)]
+    events = spark.createDataFrame([(n, u, "NextSong", "Alpha", f"T{i}", 100.0 + i) for n, (u, i) in enumerate(plays)], log)
+    songs = [(f"S{i:02}", f"T{i}", "A1", "Alpha", 100.0 + i) for i in range(80)]
+    catalog = spark.createDataFrame(songs, "song_id string, title string, artist_id string, artist_name string, duration double")
+    asked = []
+    for_all, for_some = ALSModel.recommendForAllUsers, ALSModel.recommendForUserSubset
+    monkeypatch.setattr(ALSModel, "recommendForAllUsers", lambda m, n: asked.append(m.userFactors.count() * n) or for_all(m, n))
+    monkeypatch.setattr(ALSModel, "recommendForUserSubset", lambda m, users, n: asked.append(users.count() * n) or for_some(m, users, n))
+    rows = models.song_recommendations(events, catalog).collect()
+    assert sum(asked) < 21 * 20
+    played = {(u, f"S{i:02}") for u, i in plays}
+    assert not played & {(r.user_id, r.song_id) for r in rows}
+    assert all(sum(r.user_id == f"u{i}" for r in rows) == 10 for i in range(20))
