@@ -231,6 +231,20 @@ def test_listener_reports_equal_those_of_all_fact_rows(spark, sf_small):
     assert in_order(ep.artist_listener_counts(spark, sf_small)) == in_order(first)
 
 
+def test_title_reports_equal_those_of_all_fact_rows(spark, sf_small):
+    from playmart import entrypoints as ep
+    from playmart.sources import tables as src
+
+    events, catalog = src.staging_events(spark, sf_small), src.staging_songs(spark, sf_small)
+    fact, songs = star.songplay_rows(events, catalog), star.build_songs(catalog)
+    in_order = lambda rows: sorted(map(tuple, rows.collect()), key=repr)
+    for name in ("top_songs", "location_song_counts"):
+        assert in_order(getattr(ep, name)(spark, sf_small)) == in_order(getattr(reports, name)(fact, songs)), name
+    # Pairs of location and title are moved once, and not by song id before.
+    plan = ep.location_song_counts(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "location#" in line and "song_id#" in line]
+
+
 def test_integrity_check_stores_counts_not_fact_rows(spark, sf_small):
     from playmart import entrypoints as ep
     from playmart.sources import tables as src
