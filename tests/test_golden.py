@@ -238,7 +238,7 @@ def test_title_reports_equal_those_of_all_fact_rows(spark, sf_small):
     events, catalog = src.staging_events(spark, sf_small), src.staging_songs(spark, sf_small)
     fact, songs = star.songplay_rows(events, catalog), star.build_songs(catalog)
     in_order = lambda rows: sorted(map(tuple, rows.collect()), key=repr)
-    for name in ("top_songs", "location_song_counts"):
+    for name in ("top_songs", "location_song_counts", "top_songs_per_location"):
         assert in_order(getattr(ep, name)(spark, sf_small)) == in_order(getattr(reports, name)(fact, songs)), name
     # Pairs of location and title are moved once, and not by song id before.
     plan = ep.location_song_counts(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
