@@ -240,6 +240,9 @@ def test_title_reports_equal_those_of_all_fact_rows(spark, sf_small):
     in_order = lambda rows: sorted(map(tuple, rows.collect()), key=repr)
     for name in ("top_songs", "location_song_counts", "top_songs_per_location"):
         assert in_order(getattr(ep, name)(spark, sf_small)) == in_order(getattr(reports, name)(fact, songs)), name
+    place = star.plays(events).where("location <> ''").first().location[:3]
+    of_place = ep.location_prefix_song_counts(spark, sf_small, prefix=place)
+    assert in_order(of_place) == in_order(reports.top_songs_per_location(fact, songs, prefix=place)) != []
     # Pairs of location and title are moved once, and not by song id before.
     plan = ep.location_song_counts(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert not [line for line in plan.splitlines() if "Exchange" in line and "location#" in line and "song_id#" in line]
