@@ -95,10 +95,17 @@ def test_load_rejects_parses_each_line_once(spark, sf_tiny):
     assert "log_lines" not in physical(ep.load_rejects(spark, sf_tiny))
 
 
-@pytest.mark.parametrize("job", [ep.top_songs, ep.plays_per_song, ep.top_artists, ep.fact_rows_by_weekday_hour, ep.top_listener_per_artist, ep.approx_listeners_per_artist, ep.artist_listener_counts], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [ep.top_songs, ep.plays_per_song, ep.top_artists, ep.fact_rows_by_weekday_hour, ep.top_listener_per_artist, ep.artist_listener_counts], ids=lambda j: j.__name__)
 def test_reports_count_plays_before_the_catalog_multiplies_them(no_adaptive, sf_tiny, job):
     plan = physical(job(no_adaptive, sf_tiny))
     below_join = plan[plan.index("n_left") :].split("Join", 1)[1]
     assert "count(1)" in below_join and "userAgent" in below_join
     # Neither browser strings nor session ids are moved with the plays.
     assert not [line for line in plan.splitlines() if "Exchange" in line and "user_agent" in line]
+
+
+def test_sketches_take_a_listener_of_a_name_once(no_adaptive, sf_tiny):
+    plan = physical(ep.approx_listeners_per_artist(no_adaptive, sf_tiny))
+    below_join = plan.split("hll_sketch_agg")[-1].split("Join", 1)[1]
+    # Plays are reduced to artist name and listener before they meet the artists.
+    assert "__digest" in below_join and "HashAggregate(keys=[artist" in below_join
